@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,9 +11,13 @@ PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def round_half_up(col: Column, digits: int = 3) -> Column:
-    """Round to `digits` decimals with halves up: floor(v * 10^d + 0.5) / 10^d, in doubles."""
-    scale = float(10**digits)
-    return F.floor(col * scale + 0.5) / scale
+    """Round to `digits` decimals with halves up: floor(v * 10^d + 0.5) / 10^d.
+
+    The constants are decimals, so a decimal input is rounded exactly and a
+    double input is rounded in double arithmetic.
+    """
+    scale = F.lit(Decimal(10**digits))
+    return F.floor(col * scale + F.lit(Decimal("0.5"))) / scale
 
 
 def exact_int(col: Column) -> Column:

@@ -64,21 +64,32 @@ def located(df: DataFrame) -> DataFrame:
     return df.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
 
 
+def exact_mean(col: Column | str) -> Column:
+    """Mean computed in decimals, so it does not depend on the order rows are added in.
+
+    Doubles are cast to decimal(28, 10) and summed exactly; a mean that lies
+    exactly on a rounding half therefore rounds the same way on every
+    partitioning of the data.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.avg(c.cast("decimal(28,10)"))
+
+
 def figure_columns() -> list[Column]:
     """The nine headline figures, rounded half up to three decimals; NULL when a measure has no value."""
     d, p = F.col("trip_distance"), F.col("passenger_count")
     raw = [
         F.max(d),
         F.min(d),
-        F.avg(d),
+        exact_mean(d),
         F.max(p),
         F.min(p),
-        F.avg(p),
-        F.avg("tip_amount"),
-        F.avg("fare_amount"),
-        F.avg("total_amount"),
+        exact_mean(p),
+        exact_mean("tip_amount"),
+        exact_mean("fare_amount"),
+        exact_mean("total_amount"),
     ]
-    return [round_half_up(c.cast("double")).alias(name) for c, name in zip(raw, FIGURES)]
+    return [round_half_up(c).cast("double").alias(name) for c, name in zip(raw, FIGURES)]
 
 
 def kpis(detail: DataFrame) -> DataFrame:
