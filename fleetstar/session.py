@@ -32,8 +32,8 @@ def apply_recommended(spark: SparkSession) -> None:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`; raises when the cluster names none."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by `spark.checkpoint.dir` (or set with `setCheckpointDir`); raises when none is."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; name a shared folder for intermediate tables")
     return root
