@@ -40,8 +40,15 @@ GOLD_COLUMNS = {
 }
 
 
-def _unsliced(df: DataFrame) -> DataFrame:
-    return df.drop(SLICE) if SLICE in df.columns else df
+def _shaped(df: DataFrame, keep_slice: bool) -> DataFrame:
+    """Drop the slice column, or with `keep_slice` make sure there is one (NULL for an unsliced fleet)."""
+    if not keep_slice:
+        return df.drop(SLICE) if SLICE in df.columns else df
+    return df if SLICE in df.columns else df.withColumn(SLICE, F.lit(None).cast(T.DateType()))
+
+
+def _columns(name: str, keep_slice: bool) -> list[str]:
+    return GOLD_COLUMNS[name] + ([SLICE] if keep_slice else [])
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -51,44 +58,68 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def gold_events(dims: list[DataFrame], side: EventSide, zones: Zones) -> DataFrame:
+def gold_events(dims: list[DataFrame], side: EventSide, zones: Zones, keep_slice: bool = False) -> DataFrame:
     """Union of the fleets' dimensions of one side, with the zone's coordinates attached."""
     cols = [F.col(side.ts_out), F.col(side.loc_out).cast("int").alias(side.loc_out), F.col(side.key).cast("string")]
-    unioned = union_all([_unsliced(d).select(*cols) for d in dims])
-    return zones.add_coordinates(unioned, side.loc_out).select(
-        side.ts_out, side.loc_out, side.key, "longitude", "latitude"
+    cols += [F.col(SLICE)] if keep_slice else []
+    unioned = union_all([_shaped(d, keep_slice).select(*cols) for d in dims])
+    name = "pickup" if side.key == "PickUpID" else "dropoff"
+    return zones.add_coordinates(unioned, side.loc_out).select(*_columns(name, keep_slice))
+
+
+def yellow_payment_rows(yellow: DataFrame, keep_slice: bool = False) -> DataFrame:
+    """Yellow payment rows in the gold layout: no e-hail fee."""
+    y = _shaped(yellow, keep_slice).withColumn("ehail_fee", F.lit(None).cast(T.DoubleType()))
+    return y.select(*_columns("payment", keep_slice))
+
+
+def green_payment_rows(green: DataFrame, keep_slice: bool = False) -> DataFrame:
+    """Green payment rows in the gold layout: no airport fee; the e-hail fee text read as a number.
+
+    The text becomes a number after trimming spaces; text that is not a plain
+    decimal becomes NULL.
+    """
+    g = (
+        _shaped(green, keep_slice)
+        .withColumn("airport_fee", F.lit(None).cast(T.DoubleType()))
+        .withColumn("ehail_fee", parse_decimal_text(F.col("ehail_fee")))
     )
+    return g.select(*_columns("payment", keep_slice))
 
 
-def gold_payment(yellow: DataFrame, green: DataFrame, blank_fees: bool = False) -> DataFrame:
+def blank_fee_columns(payment: DataFrame) -> DataFrame:
+    """Both optional fees set to NULL in every row, as the original pipeline's gold table held them."""
+    dbl = T.DoubleType()
+    return payment.withColumn("airport_fee", F.lit(None).cast(dbl)).withColumn("ehail_fee", F.lit(None).cast(dbl))
+
+
+def gold_payment(yellow: DataFrame, green: DataFrame, blank_fees: bool = False, keep_slice: bool = False) -> DataFrame:
     """Both payment dimensions in one table, keeping both optional fees as doubles.
 
-    Green's e-hail fee text becomes a number after trimming spaces; text that is
-    not a plain decimal becomes NULL. `blank_fees=True` sets both fees to NULL
-    in every row instead.
+    `blank_fees=True` sets both fees to NULL in every row instead.
     """
-    dbl = T.DoubleType()
-    y = _unsliced(yellow).withColumn("ehail_fee", F.lit(None).cast(dbl))
-    g = _unsliced(green).withColumn("airport_fee", F.lit(None).cast(dbl)).withColumn(
-        "ehail_fee", parse_decimal_text(F.col("ehail_fee"))
-    )
-    cols = GOLD_COLUMNS["payment"]
-    out = y.select(*cols).unionByName(g.select(*cols))
+    out = yellow_payment_rows(yellow, keep_slice).unionByName(green_payment_rows(green, keep_slice))
     if blank_fees:
-        out = out.withColumn("airport_fee", F.lit(None).cast(dbl)).withColumn("ehail_fee", F.lit(None).cast(dbl))
-    return out.select(*cols)
+        out = blank_fee_columns(out)
+    return out.select(*_columns("payment", keep_slice))
+
+
+def info_rows(fact: DataFrame, keep_slice: bool = False) -> DataFrame:
+    """A metered fact in the gold layout; trip_type is NULL for a fleet without it."""
+    f = _shaped(fact, keep_slice)
+    if "trip_type" not in f.columns:
+        f = f.withColumn("trip_type", F.lit(None).cast(T.DoubleType()))
+    return f.select(*_columns("info", keep_slice))
 
 
-def gold_info(yellow: DataFrame, green: DataFrame) -> DataFrame:
+def gold_info(yellow: DataFrame, green: DataFrame, keep_slice: bool = False) -> DataFrame:
     """Both metered facts in one table; trip_type is NULL for yellow."""
-    cols = GOLD_COLUMNS["info"]
-    y = _unsliced(yellow).withColumn("trip_type", F.lit(None).cast(T.DoubleType()))
-    return y.select(*cols).unionByName(_unsliced(green).select(*cols))
+    return info_rows(yellow, keep_slice).unionByName(info_rows(green, keep_slice))
 
 
-def gold_fhv_info(fhv: DataFrame) -> DataFrame:
+def gold_fhv_info(fhv: DataFrame, keep_slice: bool = False) -> DataFrame:
     """All slices of the for-hire fact as one table."""
-    return _unsliced(fhv).select(*GOLD_COLUMNS["fhv_info"])
+    return _shaped(fhv, keep_slice).select(*_columns("fhv_info", keep_slice))
 
 
 @dataclass

@@ -76,3 +76,13 @@ SELECT 'info', (SELECT count(*) {_Y} AND VendorID IS NOT NULL AND passenger_coun
                  AND trip_distance IS NOT NULL AND store_and_fwd_flag IS NOT NULL AND trip_type IS NOT NULL), 8
 UNION ALL
 SELECT 'fhv_info', (SELECT count(*) {_F} AND dispatching_base_num IS NOT NULL AND Affiliated_base_number IS NOT NULL), 5"""
+
+
+# Publishing copies the gold tables unchanged, so the warehouse holds the star's sizes.
+PUBLISH_STAR_SQL = STAR_SIZES_SQL
+
+# A merge of an unchanged week leaves the star as a full build makes it.
+MERGE_WEEK_INTO_GOLD_SQL = f"SELECT table_name, row_count FROM ({STAR_SIZES_SQL})"
+
+EXTRACT_BY_QUERY_SQL = """SELECT * FROM yellow_record
+WHERE tpep_pickup_datetime >= TIMESTAMP '2023-01-08 00:00:00' AND tpep_pickup_datetime < TIMESTAMP '2023-01-15 00:00:00'"""

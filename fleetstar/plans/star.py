@@ -88,14 +88,20 @@ def build_silver(
     return out
 
 
-def build_gold(silver: dict[str, DataFrame], zones: Zones, blank_fees: bool = False) -> Star:
-    """The five gold tables from the silver tables."""
+def build_gold(
+    silver: dict[str, DataFrame], zones: Zones, blank_fees: bool = False, keep_slice: bool = False
+) -> Star:
+    """The five gold tables from the silver tables.
+
+    With `keep_slice` every table also carries `slice_start` (NULL for rows of
+    an unsliced fleet), so it can be stored by slice and merged one week at a time.
+    """
     return Star(
-        pickup=gold_events([silver[f"{f.name}_pickup"] for f in FLEETS], PICKUP, zones),
-        dropoff=gold_events([silver[f"{f.name}_dropoff"] for f in FLEETS], DROPOFF, zones),
-        payment=gold_payment(silver["yellow_payment"], silver["green_payment"], blank_fees),
-        info=gold_info(silver["yellow_tripinfo"], silver["green_tripinfo"]),
-        fhv_info=gold_fhv_info(silver["fhv_info"]),
+        pickup=gold_events([silver[f"{f.name}_pickup"] for f in FLEETS], PICKUP, zones, keep_slice),
+        dropoff=gold_events([silver[f"{f.name}_dropoff"] for f in FLEETS], DROPOFF, zones, keep_slice),
+        payment=gold_payment(silver["yellow_payment"], silver["green_payment"], blank_fees, keep_slice),
+        info=gold_info(silver["yellow_tripinfo"], silver["green_tripinfo"], keep_slice),
+        fhv_info=gold_fhv_info(silver["fhv_info"], keep_slice),
     )
 
 

@@ -62,6 +62,17 @@ class Lake:
         got = obs.get
         return {s: int(got[s.isoformat()]) for s in starts}
 
+    def write_partitioned(self, df: DataFrame, layer: str, table: str, column: str) -> int:
+        """Replace a whole table stored with one folder per value of `column` (NULL in a folder of its own)."""
+        obs = Observation(f"{layer}.{table}")
+        (
+            df.observe(obs, F.count(F.lit(1)).alias("rows"))
+            .write.mode("overwrite")
+            .partitionBy(column)
+            .parquet(self.path(layer, table))
+        )
+        return int(obs.get["rows"])
+
     def replace_slice(self, df: DataFrame, layer: str, table: str, start: dt.date | str) -> int:
         """Replace one slice's folder with `df` (with or without its slice column).
 

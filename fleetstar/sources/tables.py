@@ -56,3 +56,20 @@ class Sources:
         frames = dict(self._frames)
         frames[table] = frame
         return Sources(frames)
+
+
+TRIP_DATABASE = ("yellow_record", "green_record", "fhv_record", "long_lat")
+
+
+def query_sources(
+    spark: SparkSession, base_dir: str, sql: str, tables: tuple[str, ...] = TRIP_DATABASE
+) -> DataFrame:
+    """Run a SQL text against the source tables, each visible under its own name.
+
+    The tables are registered as temporary views of this session, read with
+    their declared schemas, so the text is planned by Catalyst like any query:
+    its filters reach the Parquet scans and only the columns it uses are read.
+    """
+    for t in tables:
+        read_table(spark, base_dir, t).createOrReplaceTempView(t)
+    return spark.sql(sql)

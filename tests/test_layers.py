@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetstar.plans import layer_sql as S
 from fleetstar.plans import layers as P
+from fleetstar.plans import merge, publish
 from fleetstar.plans.star import CALENDAR, land_bronze, run_lake
 from fleetstar.schemas import YELLOW_SCHEMA
 from fleetstar.sources.tables import Sources
@@ -20,6 +21,10 @@ CASES = [
     (P.ingest_month, S.INGEST_MONTH_SQL),
     (P.rerun_week_slice, S.RERUN_WEEK_SLICE_SQL),
     (P.star_schema_month, S.STAR_SIZES_SQL),
+    (publish.publish_star, S.PUBLISH_STAR_SQL),
+    (merge.merge_week_into_gold, S.MERGE_WEEK_INTO_GOLD_SQL),
+    (publish.export_csv, S.EXPORT_CSV_SQL),
+    (publish.extract_by_query, S.EXTRACT_BY_QUERY_SQL),
 ]
 
 
