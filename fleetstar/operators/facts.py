@@ -40,21 +40,31 @@ def _all_not_null(cols) -> Column:
     return cond
 
 
-def computed_event_key(fleet: Fleet, side: EventSide, null_safe: bool = False) -> Column:
+def event_found(fleet: Fleet, side: EventSide, null_safe: bool = False) -> Column:
+    """True when a lookup of the trip's event finds its dimension row."""
     ts = F.col(side.source_ts(fleet))
     loc = F.col(side.source_loc(fleet))
     if null_safe:
-        found = ts.isNotNull() if side.drops_null_time(fleet) else F.lit(True)
-    else:
-        found = ts.isNotNull() & loc.isNotNull()
-    return F.when(found, event_key(fleet, side, ts, loc))
+        return ts.isNotNull() if side.drops_null_time(fleet) else F.lit(True)
+    return ts.isNotNull() & loc.isNotNull()
 
 
-def computed_payment_key(fleet: Fleet, null_safe: bool = False) -> Column:
+def computed_event_key(fleet: Fleet, side: EventSide, null_safe: bool = False) -> Column:
+    ts = F.col(side.source_ts(fleet))
+    loc = F.col(side.source_loc(fleet))
+    return F.when(event_found(fleet, side, null_safe), event_key(fleet, side, ts, loc))
+
+
+def payment_found(fleet: Fleet, null_safe: bool = False) -> Column:
+    """True when a lookup of the trip's charges finds their payment row."""
     spec = payment_columns(fleet)
     required = [expr for name, expr, _ in spec if name in REQUIRED_CHARGES]
-    found = _all_not_null(required if null_safe else required + [F.col(fleet.optional_charge)])
-    return F.when(found, payment_key(fleet, [(expr, t) for _, expr, t in spec]))
+    return _all_not_null(required if null_safe else required + [F.col(fleet.optional_charge)])
+
+
+def computed_payment_key(fleet: Fleet, null_safe: bool = False) -> Column:
+    spec = payment_columns(fleet)
+    return F.when(payment_found(fleet, null_safe), payment_key(fleet, [(expr, t) for _, expr, t in spec]))
 
 
 def _lookup_event(trips: DataFrame, dim: DataFrame, fleet: Fleet, side: EventSide, null_safe: bool) -> DataFrame:

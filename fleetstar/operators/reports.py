@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 
 from fleetstar.functions.calendar import in_dates
 from fleetstar.functions.numeric import min_max_scale, round_half_up
-from fleetstar.operators.dimensions import SIDES
+from fleetstar.operators.cleaning import require
+from fleetstar.operators.dimensions import SIDES, payment_columns
+from fleetstar.operators.facts import event_found, payment_found
 from fleetstar.operators.gold import Star
+from fleetstar.operators.zones import Zones
+from fleetstar.schemas import Fleet
 
 CHARGES = ["mta_tax", "fare_amount", "payment_type", "tip_amount", "total_amount"]
 TRIP_MEASURES = ["passenger_count", "trip_distance"]
@@ -59,6 +63,48 @@ def event_detail(
     return joined.select(*cols, *([s.key] if keep_key else []))
 
 
+def trip_detail(
+    trips: dict[Fleet, DataFrame],
+    zones: Zones,
+    side: str,
+    start: dt.date | str,
+    end: dt.date | str,
+    null_safe: bool = False,
+    with_fleet: bool = False,
+) -> DataFrame:
+    """The rows `event_detail` gives over a star built from `trips`, computed from the trips themselves.
+
+    A fact's keys are digests of its own values, so the event row and payment
+    row it joins to hold exactly the trip's own time, zone and charges: the
+    star's two joins are the identity wherever a key is found, and a trip whose
+    key is NULL is left out (event) or gets NULL charges (payment). That makes
+    the detail one map-only pass over the trips, with the date filter pushed to
+    the scan and only the zone table broadcast, instead of three aggregations
+    and two shuffled joins. `with_fleet` adds the fleet's name.
+    """
+    s = SIDES[side]
+    parts = []
+    for fleet, rows in trips.items():
+        ts = F.col(s.source_ts(fleet))
+        kept = require(rows, fleet.fact_required).where(event_found(fleet, s, null_safe) & in_dates(ts, start, end))
+        pay = {name: expr for name, expr, _ in payment_columns(fleet)}
+        paid = payment_found(fleet, null_safe)
+        parts.append(
+            kept.select(
+                ts.alias(s.ts_out),
+                F.col(s.source_loc(fleet)).cast("int").alias(s.loc_out),
+                *[F.when(paid, pay[c]).alias(c) for c in CHARGES],
+                *[F.col(m).cast("double").alias(m) for m in TRIP_MEASURES],
+                *([F.lit(fleet.name).alias("fleet")] if with_fleet else []),
+            )
+        )
+    unioned = parts[0]
+    for p in parts[1:]:
+        unioned = unioned.unionByName(p)
+    cols = [s.ts_out, s.loc_out, "longitude", "latitude", *CHARGES, *TRIP_MEASURES]
+    return zones.add_coordinates(unioned, s.loc_out).select(*cols, *(["fleet"] if with_fleet else []))
+
+
 def located(df: DataFrame) -> DataFrame:
     """Rows that have both coordinates."""
     return df.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())

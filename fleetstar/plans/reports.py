@@ -1,8 +1,11 @@
 """Dashboard reports for a date range, from the raw sources or from a published star.
 
-Each public `(spark, source_dir, ...)` function builds the star lazily from the
-source tables and runs one report; the `*_over` functions take a `Star`, such
-as one read back from the warehouse, and do the same work on it.
+The `*_over` functions take a `Star`, such as one read back from the
+warehouse, and join its fact to its event and payment tables. The public
+`(spark, source_dir, ...)` functions give the same rows straight from the
+source trips (`operators.reports.trip_detail`): with content-derived keys the
+star's joins only hand each trip its own values back, so the report reads the
+trips once, filtered at the scan, with no shuffle before its own aggregation.
 """
 
 from __future__ import annotations
@@ -17,7 +20,10 @@ from pyspark.sql import types as T
 from fleetstar.functions.calendar import WeekCalendar, as_date
 from fleetstar.operators import reports as R
 from fleetstar.operators.gold import Star
+from fleetstar.operators.slicing import fleet_trips
+from fleetstar.operators.zones import Zones
 from fleetstar.plans.star import CALENDAR, build_star
+from fleetstar.schemas import METERED
 from fleetstar.sources.tables import Sources, read_table
 
 DEFAULT_START = dt.date(2023, 1, 1)
@@ -29,6 +35,22 @@ def source_star(spark: SparkSession, source_dir: str, null_safe: bool = False) -
     return build_star(Sources.parquet(spark, source_dir), null_safe=null_safe)
 
 
+def source_detail(
+    spark: SparkSession,
+    source_dir: str,
+    side: str,
+    start,
+    end,
+    null_safe: bool = False,
+    with_fleet: bool = False,
+    calendar: WeekCalendar = CALENDAR,
+) -> DataFrame:
+    """Metered trip detail for a date range, as the star gives it, read from the source tables."""
+    sources = Sources.parquet(spark, source_dir, ("yellow_record", "green_record", "long_lat"))
+    trips = {f: fleet_trips(sources[f.table], f, calendar) for f in METERED}
+    return R.trip_detail(trips, Zones(sources["long_lat"]), side, start, end, null_safe, with_fleet)
+
+
 # ---------------------------------------------------------------- over a star
 
 
@@ -36,22 +58,31 @@ def kept_rows_over(star: Star, side: str, start, end) -> DataFrame:
     return R.first_per_location(R.event_detail(star, side, start, end), side)
 
 
+def weekly_figures(detail: DataFrame, calendar: WeekCalendar = CALENDAR) -> DataFrame:
+    """Headline figures per pickup week and fleet of pickup detail carrying a `fleet` column."""
+    keyed = R.located(detail).select("*", calendar.slice_start(F.col("pickup_datetime")).alias("slice_start"))
+    return R.grouped_kpis(keyed, ["slice_start", "fleet"]).select("slice_start", "fleet", "trips", *R.FIGURES)
+
+
 def weekly_kpis_over(star: Star, calendar: WeekCalendar = CALENDAR) -> DataFrame:
     """Headline pickup figures per week and metered fleet; a week's range is [W, W + days - 1]."""
     last = calendar.end - dt.timedelta(days=1)
-    detail = R.located(R.event_detail(star, "pickup", calendar.anchor, last, keep_key=True))
+    detail = R.event_detail(star, "pickup", calendar.anchor, last, keep_key=True)
     fleet = F.when(F.col("PickUpID").startswith("Y"), F.lit("yellow")).when(
         F.col("PickUpID").startswith("G"), F.lit("green")
     )
-    keyed = detail.select("*", calendar.slice_start(F.col("pickup_datetime")).alias("slice_start"), fleet.alias("fleet"))
-    return R.grouped_kpis(keyed, ["slice_start", "fleet"]).select("slice_start", "fleet", "trips", *R.FIGURES)
+    return weekly_figures(detail.withColumn("fleet", fleet), calendar)
 
 
-def zone_kpis_over(star: Star, start, end) -> DataFrame:
-    detail = R.event_detail(star, "pickup", start, end)
+def zone_figures(detail: DataFrame) -> DataFrame:
+    """Headline figures and trip count per pickup zone."""
     return R.grouped_kpis(detail, ["PULocationID"]).select("PULocationID", "trips", *R.FIGURES)
 
 
+def zone_kpis_over(star: Star, start, end) -> DataFrame:
+    return zone_figures(R.event_detail(star, "pickup", start, end))
+
+
 @dataclass
 class Dashboard:
     """Everything the dashboard page shows for one side and date range."""
@@ -113,8 +144,12 @@ class Dashboard:
 
 
 def dashboard_over(star: Star, side: str = "pickup", start=DEFAULT_START, end=DEFAULT_END) -> Dashboard:
-    """The dashboard for `side`: figures over all located trips, the rest over one kept trip per pair."""
-    detail = R.event_detail(star, side, start, end)
+    """The dashboard for `side` over a star."""
+    return dashboard_of(R.event_detail(star, side, start, end), side)
+
+
+def dashboard_of(detail: DataFrame, side: str) -> Dashboard:
+    """The dashboard from one side's detail: figures over all located trips, the rest over one kept trip per pair."""
     kept = R.first_per_location(detail, side)
     return Dashboard(
         side=side,
@@ -131,67 +166,69 @@ def dashboard_over(star: Star, side: str = "pickup", start=DEFAULT_START, end=DE
 
 def pickup_detail(spark: SparkSession, source_dir: str, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
     """Metered trips picked up in [start_date, end_date] with place, coordinates and charges."""
-    return R.event_detail(source_star(spark, source_dir), "pickup", start_date, end_date)
+    return source_detail(spark, source_dir, "pickup", start_date, end_date)
 
 
 def dropoff_detail(spark: SparkSession, source_dir: str, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
     """Metered trips dropped off in [start_date, end_date] with place, coordinates and charges."""
-    return R.event_detail(source_star(spark, source_dir), "dropoff", start_date, end_date)
+    return source_detail(spark, source_dir, "dropoff", start_date, end_date)
 
 
 def pickup_kpis(spark: SparkSession, source_dir: str, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
     """Headline figures (distance, passengers, tip, fare, total) of located pickups in the range."""
-    return R.kpis(R.event_detail(source_star(spark, source_dir), "pickup", start_date, end_date))
+    return R.kpis(source_detail(spark, source_dir, "pickup", start_date, end_date))
 
 
 def dropoff_kpis(spark: SparkSession, source_dir: str, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
     """Headline figures of located dropoffs in the range."""
-    return R.kpis(R.event_detail(source_star(spark, source_dir), "dropoff", start_date, end_date))
+    return R.kpis(source_detail(spark, source_dir, "dropoff", start_date, end_date))
 
 
 def pickup_kpis_null_safe(
     spark: SparkSession, source_dir: str, start_date=DEFAULT_START, end_date=DEFAULT_END
 ) -> DataFrame:
     """Headline pickup figures over the star whose key lookups let NULL match NULL."""
-    star = source_star(spark, source_dir, null_safe=True)
-    return R.kpis(R.event_detail(star, "pickup", start_date, end_date))
+    return R.kpis(source_detail(spark, source_dir, "pickup", start_date, end_date, null_safe=True))
+
+
+def _kept(spark: SparkSession, source_dir: str, side: str, start, end) -> DataFrame:
+    return R.first_per_location(source_detail(spark, source_dir, side, start, end), side)
 
 
 def pickup_zone_markers(
     spark: SparkSession, source_dir: str, start_date=DEFAULT_START, end_date=DEFAULT_END
 ) -> DataFrame:
     """One marker per pickup coordinate pair, radius scaled from the zone id."""
-    return R.zone_markers(kept_rows_over(source_star(spark, source_dir), "pickup", start_date, end_date), "pickup")
+    return R.zone_markers(_kept(spark, source_dir, "pickup", start_date, end_date), "pickup")
 
 
 def dropoff_zone_markers(
     spark: SparkSession, source_dir: str, start_date=DEFAULT_START, end_date=DEFAULT_END
 ) -> DataFrame:
     """One marker per dropoff coordinate pair, radius scaled from the zone id."""
-    return R.zone_markers(kept_rows_over(source_star(spark, source_dir), "dropoff", start_date, end_date), "dropoff")
+    return R.zone_markers(_kept(spark, source_dir, "dropoff", start_date, end_date), "dropoff")
 
 
 def zone_markers_by_trip_count(
     spark: SparkSession, source_dir: str, start_date=DEFAULT_START, end_date=DEFAULT_END
 ) -> DataFrame:
     """Pickup markers with radius scaled from the number of trips at each pair."""
-    detail = R.event_detail(source_star(spark, source_dir), "pickup", start_date, end_date)
-    return R.markers_by_trip_count(detail, "pickup")
+    return R.markers_by_trip_count(source_detail(spark, source_dir, "pickup", start_date, end_date), "pickup")
 
 
 def tip_vs_fare(spark: SparkSession, source_dir: str, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
     """Tip and fare of the one pickup kept per coordinate pair."""
-    return R.tip_vs_fare(kept_rows_over(source_star(spark, source_dir), "pickup", start_date, end_date))
+    return R.tip_vs_fare(_kept(spark, source_dir, "pickup", start_date, end_date))
 
 
 def tax_by_fare(spark: SparkSession, source_dir: str, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
     """MTA tax summed per fare value over the kept pickups."""
-    return R.tax_by_fare(kept_rows_over(source_star(spark, source_dir), "pickup", start_date, end_date))
+    return R.tax_by_fare(_kept(spark, source_dir, "pickup", start_date, end_date))
 
 
 def measure_series(spark: SparkSession, source_dir: str, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
     """Six measures of the kept pickups in long form."""
-    return R.measure_series(kept_rows_over(source_star(spark, source_dir), "pickup", start_date, end_date), "pickup")
+    return R.measure_series(_kept(spark, source_dir, "pickup", start_date, end_date), "pickup")
 
 
 def all_zone_markers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -201,16 +238,18 @@ def all_zone_markers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weekly_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline pickup figures per week and metered fleet."""
-    return weekly_kpis_over(source_star(spark, source_dir))
+    last = CALENDAR.end - dt.timedelta(days=1)
+    return weekly_figures(source_detail(spark, source_dir, "pickup", CALENDAR.anchor, last, with_fleet=True))
 
 
 def pickup_zone_kpis(spark: SparkSession, source_dir: str, start_date=DEFAULT_START, end_date=MONTH_END) -> DataFrame:
     """Headline pickup figures per pickup zone, coordinates not required."""
-    return zone_kpis_over(source_star(spark, source_dir), start_date, end_date)
+    return zone_figures(source_detail(spark, source_dir, "pickup", start_date, end_date))
 
 
 def dashboard_report(
     spark: SparkSession, source_dir: str, side: str = "pickup", start_date=DEFAULT_START, end_date=DEFAULT_END
 ) -> DataFrame:
     """Figures, markers and chart series of the dashboard page for one side, in long form."""
-    return dashboard_over(source_star(spark, source_dir), side, as_date(start_date), as_date(end_date)).long_form()
+    detail = source_detail(spark, source_dir, side, as_date(start_date), as_date(end_date))
+    return dashboard_of(detail, side).long_form()
