@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetstar.schemas import SOURCE_SCHEMAS
@@ -43,6 +44,35 @@ class Sources:
         names = tables or ("yellow_record", "green_record", "fhv_record", "long_lat")
         return cls({t: read_table(spark, base_dir, t) for t in names})
 
+    @classmethod
+    def jdbc(
+        cls,
+        spark: SparkSession,
+        url: str,
+        calendar,
+        properties: dict[str, str] | None = None,
+        starts=None,
+        quote: str = '"',
+    ) -> "Sources":
+        """The four raw tables from a source database: the sliced fleets read one Spark task per slice
+        (all slices, or those in `starts`), green trips and zones whole, each conformed to its declared schema.
+        """
+        from fleetstar.schemas import FHV, YELLOW
+        from fleetstar.sources.jdbc import read_slices, read_whole_table
+
+        def typed(df: DataFrame, table: str) -> DataFrame:
+            schema = SOURCE_SCHEMAS[table]
+            by_lower = {c.lower(): c for c in df.columns}
+            return df.select(*[F.col(by_lower[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+        frames = {}
+        for fleet in (YELLOW, FHV):
+            raw = read_slices(spark, url, fleet.table, fleet.pickup_ts, calendar, starts, properties, quote)
+            frames[fleet.table] = typed(raw, fleet.table)
+        for table in ("green_record", "long_lat"):
+            frames[table] = typed(read_whole_table(spark, url, table, properties), table)
+        return cls(frames)
+
     def __getitem__(self, table: str) -> DataFrame:
         return self._frames[table]
 

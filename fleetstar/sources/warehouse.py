@@ -10,8 +10,10 @@ A relational warehouse reached over JDBC is published with
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 class Warehouse:
@@ -37,3 +39,20 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
+
+    def exists(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(table, self.database)
+
+    def create_table(self, table: str, schema: T.StructType, replace: bool = False) -> DataFrame:
+        """A typed table with no rows. With `replace` an existing table is dropped and created again
+        (its old files stay where they were, unreferenced); otherwise an existing table is kept as it is.
+        """
+        if self.exists(table):
+            if not replace:
+                return self.read(table)
+            self.spark.sql(f"DROP TABLE {self.qualified(table)}")
+        path = os.path.join(self.location, f"{table}-{uuid.uuid4().hex[:12]}")
+        self.spark.createDataFrame([], schema).write.format("parquet").option("path", path).saveAsTable(
+            self.qualified(table)
+        )
+        return self.read(table)
