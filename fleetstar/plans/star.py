@@ -10,7 +10,10 @@ recompute.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -129,16 +132,33 @@ class LayerReport:
     schemas: dict[str, T.StructType] = field(default_factory=dict)
 
 
+# Independent table writes of one layer run as concurrent Spark jobs, so a small table's few
+# tasks do not leave the cluster idle while a large one runs.
+CONCURRENT_WRITES = 4
+
+
+def run_concurrently(jobs: dict[str, Callable[[], object]], workers: int = CONCURRENT_WRITES) -> dict[str, object]:
+    """Run independent Spark actions from a few threads; returns each result by name, raising the first error."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def land_bronze(sources: Sources, lake: Lake, calendar: WeekCalendar = CALENDAR) -> LayerReport:
     """Land the four raw tables unchanged: yellow and for-hire by weekly slice, green and zones whole."""
     report = LayerReport()
+    jobs: dict[str, Callable[[], object]] = {}
     for fleet in (YELLOW, FHV):
         df = sliced_trips(sources[fleet.table], fleet, calendar)
-        report.slices[fleet.table] = lake.write_sliced(df, "bronze", fleet.table, calendar)
-        report.rows[fleet.table] = sum(report.slices[fleet.table].values())
-        report.schemas[fleet.table] = sources[fleet.table].schema
+        jobs[fleet.table] = partial(lake.write_sliced, df, "bronze", fleet.table, calendar)
     for table in ("green_record", "long_lat"):
-        report.rows[table] = lake.write(sources[table], "bronze", table)
+        jobs[table] = partial(lake.write, sources[table], "bronze", table)
+    for table, result in run_concurrently(jobs).items():
+        if isinstance(result, dict):
+            report.slices[table] = result
+            report.rows[table] = sum(result.values())
+        else:
+            report.rows[table] = result
         report.schemas[table] = sources[table].schema
     return report
 
@@ -158,15 +178,21 @@ def read_bronze(lake: Lake) -> Sources:
 def write_silver(bronze: Sources, lake: Lake, method: str = "computed") -> LayerReport:
     """Silver tables from landed bronze; the sliced fleets' tables are written by slice."""
     report = LayerReport()
+    jobs: dict[str, Callable[[], object]] = {}
     for fleet in FLEETS:
         trips = bronze[fleet.table]
         for name, df in build_fleet_silver(trips, fleet, method).items():
             if fleet.sliced:
-                report.slices[name] = lake.write_sliced(df, "silver", name, CALENDAR)
-                report.rows[name] = sum(report.slices[name].values())
+                jobs[name] = partial(lake.write_sliced, df, "silver", name, CALENDAR)
             else:
-                report.rows[name] = lake.write(df, "silver", name)
+                jobs[name] = partial(lake.write, df, "silver", name)
             report.schemas[name] = df.schema
+    for name, result in run_concurrently(jobs).items():
+        if isinstance(result, dict):
+            report.slices[name] = result
+            report.rows[name] = sum(result.values())
+        else:
+            report.rows[name] = result
     return report
 
 
@@ -186,9 +212,9 @@ def read_silver(lake: Lake, report: LayerReport) -> dict[str, DataFrame]:
 
 def write_gold(star: Star, lake: Lake) -> LayerReport:
     report = LayerReport()
-    for name, df in star.tables().items():
-        report.rows[name] = lake.write(df, "gold", name)
-        report.schemas[name] = df.schema
+    tables = star.tables()
+    report.rows = run_concurrently({name: partial(lake.write, df, "gold", name) for name, df in tables.items()})
+    report.schemas = {name: df.schema for name, df in tables.items()}
     return report
 
 
