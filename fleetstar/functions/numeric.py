@@ -21,7 +21,10 @@ def round_half_up(col: Column, digits: int = 3) -> Column:
 
 
 def exact_int(col: Column) -> Column:
-    """A double as int when it is a whole number in int range; NULL for NaN, infinities and fractions."""
+    """A double as int when it is a whole number in int range; NULL for NaN, infinities and fractions.
+
+    NaN compares greater than every number, so the range test already excludes it.
+    """
     in_range = (col >= -2147483648.0) & (col <= 2147483647.0)
     return F.when(in_range & (col == F.floor(col)), col.cast("int"))
 

@@ -34,16 +34,6 @@ def blank(df: DataFrame, name: str, dtype: T.DataType) -> DataFrame:
     return df.withColumn(name, F.lit(None).cast(dtype))
 
 
-INT_MIN = -(2**31)
-INT_MAX = 2**31 - 1
-
-
-def whole_int(col: Column) -> Column:
-    """An int for a whole number within int range; NULL for NULL, NaN, infinities, fractions and larger values."""
-    ok = ~F.isnan(col) & (col >= F.lit(float(INT_MIN))) & (col <= F.lit(float(INT_MAX))) & (col == F.floor(col))
-    return F.when(ok, col.try_cast("int"))
-
-
 def first_missing(cols: Iterable[str]) -> Column:
     """Name of the first of `cols` that is NULL in the row, or NULL when none is."""
     return F.coalesce(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols])

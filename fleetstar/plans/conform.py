@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetstar.operators.cleaning import whole_int
+from fleetstar.functions.numeric import exact_int
 
 # Source column, then its name in the star, in the conformed column order.
 FHV_CONFORMED = [
@@ -34,6 +34,6 @@ def conform_fhv(trips: DataFrame) -> DataFrame:
     for source, name in FHV_CONFORMED:
         col = F.col(source)
         if source in ZONE_IDS:
-            col = whole_int(col.cast("double"))
+            col = exact_int(col.cast("double"))
         cols.append(col.alias(name))
     return trips.select(*cols)

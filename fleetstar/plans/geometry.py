@@ -56,5 +56,5 @@ def zone_points(spark: SparkSession, source_dir: str, lake_root: str | None = No
     """Build the zone coordinate table from the shapes, write it, and return it read back."""
     df = zone_point_table(read_table(spark, source_dir, "zone_shapes"))
     lake = run_lake(spark, "zone-points", lake_root)
-    lake.write(df, "reference", "zone_points")
-    return lake.read("reference", "zone_points", df.schema)
+    lake.write(df, "lookup", "zone_points")
+    return lake.read("lookup", "zone_points", df.schema)

@@ -205,6 +205,26 @@ def fhv_base_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def trip_duration_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per fleet and pickup week: trips, and those whose dropoff is NULL, before, equal to, or over a day after the pickup."""
+    parts = []
+    for fleet in FLEETS:
+        pu, do = F.col(fleet.pickup_ts), F.col(fleet.dropoff_ts)
+        trips = sliced_trips(read_table(spark, source_dir, fleet.table), fleet, CALENDAR)
+        parts.append(
+            trips.groupBy(SLICE)
+            .agg(
+                F.count(F.lit(1)).alias("trips"),
+                F.count_if(do.isNull()).alias("null_dropoff"),
+                F.count_if(do < pu).alias("before_pickup"),
+                F.count_if(do == pu).alias("same_time"),
+                F.count_if(do > pu + F.expr("INTERVAL 1 DAY")).alias("over_a_day"),
+            )
+            .select(F.lit(fleet.name).alias("fleet"), SLICE, "trips", "null_dropoff", "before_pickup", "same_time", "over_a_day")
+        )
+    return _union(parts)
+
+
 STATS_TABLES = ("yellow_record", "green_record", "fhv_record", "long_lat", "zone_shapes")
 
 

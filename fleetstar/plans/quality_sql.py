@@ -119,3 +119,22 @@ _ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in ["tpep_pickup_datetime"] + [c
 TRIP_PREVIEW_SQL = f"""SELECT * FROM (
   SELECT CAST(row_number() OVER (ORDER BY {_ORDER}) AS INTEGER) AS rank, {", ".join(_YCOLS)} FROM yellow_record
 ) WHERE rank <= 5"""
+
+
+_DURATIONS = " UNION ALL ".join(
+    f"""SELECT '{fleet}' AS fleet, {SLICE_OF.format(ts=pu)} AS slice_start, {pu} AS pu, {do} AS do_ FROM {table}
+  WHERE {IN_CALENDAR.format(ts=pu)}"""
+    for fleet, table, pu, do in (
+        ("yellow", "yellow_record", "tpep_pickup_datetime", "tpep_dropoff_datetime"),
+        ("green", "green_record", "lpep_pickup_datetime", "lpep_dropoff_datetime"),
+        ("fhv", "fhv_record", "pickup_datetime", "dropOff_datetime"),
+    )
+)
+
+TRIP_DURATION_CHECKS_SQL = f"""SELECT fleet, slice_start, count(*) AS trips,
+  count(*) FILTER (WHERE do_ IS NULL) AS null_dropoff,
+  count(*) FILTER (WHERE do_ < pu) AS before_pickup,
+  count(*) FILTER (WHERE do_ = pu) AS same_time,
+  count(*) FILTER (WHERE do_ > pu + INTERVAL 1 DAY) AS over_a_day
+FROM ({_DURATIONS}) t
+GROUP BY fleet, slice_start"""

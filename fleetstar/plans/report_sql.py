@@ -183,3 +183,19 @@ PICKUP_ZONE_KPIS_SQL = f"""{detail_ctes("pickup", "2023-01-01", "2023-01-31")}
 SELECT PULocationID, count(*) AS trips,
   {FIGURES_SQL}
 FROM detail GROUP BY PULocationID"""
+
+
+_HOURLY = " UNION ALL ".join(
+    f"""SELECT '{fleet}' AS fleet, {loc} AS zone, hour({ts}) AS h, {d} AS d, {f} AS f FROM {table}
+  WHERE {ts} >= TIMESTAMP '2023-01-01 00:00:00' AND {ts} < TIMESTAMP '2023-02-05 00:00:00'"""
+    for fleet, table, ts, loc, d, f in (
+        ("yellow", "yellow_record", "tpep_pickup_datetime", "PULocationID", "trip_distance", "fare_amount"),
+        ("green", "green_record", "lpep_pickup_datetime", "PULocationID", "trip_distance", "fare_amount"),
+        ("fhv", "fhv_record", "pickup_datetime", "PUlocationID", "CAST(NULL AS DOUBLE)", "CAST(NULL AS DOUBLE)"),
+    )
+)
+
+HOURLY_DEMAND_SQL = f"""SELECT fleet, zone AS PULocationID, h AS pickup_hour, count(*) AS trips,
+  {_exact_mean("d")} AS avg_distance, {_exact_mean("f")} AS avg_fare
+FROM ({_HOURLY}) t
+GROUP BY fleet, zone, h"""

@@ -61,3 +61,18 @@ def test_star_integrity_has_no_orphans(spark, odd):
     }
     assert all(r.orphan_keys == 0 for r in rows.values())
     assert rows[("fhv_info", "PickUpID")].null_keys > 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_trip_duration_checks(spark, request, which):
+    source = request.getfixturevalue(which)
+    assert_same_rows(P.trip_duration_checks(spark, source), source, S.TRIP_DURATION_CHECKS_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_hourly_demand(spark, request, which):
+    from fleetstar.plans import demand
+    from fleetstar.plans import report_sql
+
+    source = request.getfixturevalue(which)
+    assert_same_rows(demand.hourly_demand(spark, source), source, report_sql.HOURLY_DEMAND_SQL)
