@@ -15,7 +15,7 @@ from fleetstar.operators.slicing import SLICE, fleet_trips, sliced_trips
 from fleetstar.operators.zones import bounded_broadcast
 from fleetstar.plans.reports import source_star
 from fleetstar.plans.star import CALENDAR, run_lake
-from fleetstar.schemas import FHV, FLEETS, SOURCE_SCHEMAS, YELLOW
+from fleetstar.schemas import FHV, FLEETS, GREEN, SOURCE_SCHEMAS, YELLOW
 from fleetstar.sources.tables import found_schema, read_table
 
 
@@ -225,6 +225,51 @@ def trip_duration_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     return _union(parts)
 
 
+# The columns that identify a trip, which a refund repeats unchanged.
+TRIP_IDENTITY = ("VendorID", "pickup", "dropoff", "PULocationID", "DOLocationID")
+
+
+def refund_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per metered fleet and pickup week: refunds (negative total), those matching the trip they refund, and the amount.
+
+    A refund matches when a trip of the same fleet has the same vendor, times
+    and zones and exactly the opposite positive total and fare. Each refund is
+    looked up against the distinct matching keys, so repeated originals never
+    multiply a refund, and no group of trips is paired with itself.
+    """
+    parts = []
+    for fleet in (YELLOW, GREEN):
+        trips = sliced_trips(read_table(spark, source_dir, fleet.table), fleet, CALENDAR).select(
+            SLICE,
+            "VendorID",
+            F.col(fleet.pickup_ts).alias("pickup"),
+            F.col(fleet.dropoff_ts).alias("dropoff"),
+            "PULocationID",
+            "DOLocationID",
+            "fare_amount",
+            "total_amount",
+        )
+        originals = (
+            trips.where(F.col("total_amount") > 0)
+            .select(*TRIP_IDENTITY, (-F.col("total_amount")).alias("total_amount"), (-F.col("fare_amount")).alias("fare_amount"))
+            .distinct()
+            .withColumn("_matched", F.lit(True))
+        )
+        refunds = trips.where(F.col("total_amount") < 0)
+        keys = [*TRIP_IDENTITY, "total_amount", "fare_amount"]
+        flagged = refunds.join(originals, keys, "left")
+        parts.append(
+            flagged.groupBy(SLICE)
+            .agg(
+                F.count(F.lit(1)).alias("refunds"),
+                F.count_if(F.col("_matched")).alias("matched_refunds"),
+                F.sum(-F.col("total_amount")).alias("refunded_total"),
+            )
+            .select(F.lit(fleet.name).alias("fleet"), SLICE, "refunds", "matched_refunds", "refunded_total")
+        )
+    return _union(parts)
+
+
 STATS_TABLES = ("yellow_record", "green_record", "fhv_record", "long_lat", "zone_shapes")
 
 

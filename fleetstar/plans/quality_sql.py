@@ -138,3 +138,23 @@ TRIP_DURATION_CHECKS_SQL = f"""SELECT fleet, slice_start, count(*) AS trips,
   count(*) FILTER (WHERE do_ > pu + INTERVAL 1 DAY) AS over_a_day
 FROM ({_DURATIONS}) t
 GROUP BY fleet, slice_start"""
+
+
+_REFUND_TRIPS = " UNION ALL ".join(
+    f"""SELECT '{fleet}' AS fleet, {SLICE_OF.format(ts=pu)} AS slice_start, VendorID AS v, {pu} AS pu, {do} AS do_,
+    PULocationID AS pl, DOLocationID AS dl, fare_amount AS f, total_amount AS tot FROM {table}
+  WHERE {IN_CALENDAR.format(ts=pu)}"""
+    for fleet, table, pu, do in (
+        ("yellow", "yellow_record", "tpep_pickup_datetime", "tpep_dropoff_datetime"),
+        ("green", "green_record", "lpep_pickup_datetime", "lpep_dropoff_datetime"),
+    )
+)
+
+REFUND_TRIPS_SQL = f"""WITH t AS ({_REFUND_TRIPS})
+SELECT fleet, slice_start, count(*) AS refunds,
+  count(*) FILTER (WHERE EXISTS (
+    SELECT 1 FROM t o WHERE o.fleet = r.fleet AND o.v = r.v AND o.pu = r.pu AND o.do_ = r.do_
+      AND o.pl = r.pl AND o.dl = r.dl AND o.tot > 0 AND o.tot = -r.tot AND o.f = -r.f)) AS matched_refunds,
+  sum(-tot) AS refunded_total
+FROM t r WHERE tot < 0
+GROUP BY fleet, slice_start"""

@@ -76,3 +76,10 @@ def test_hourly_demand(spark, request, which):
 
     source = request.getfixturevalue(which)
     assert_same_rows(demand.hourly_demand(spark, source), source, report_sql.HOURLY_DEMAND_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_refund_trips(spark, request, which):
+    source = request.getfixturevalue(which)
+    n = assert_same_rows(P.refund_trips(spark, source), source, S.REFUND_TRIPS_SQL)
+    assert n > 0
