@@ -13,8 +13,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings worth having on a large cluster: adaptive re-planning, splitting of
-# skewed join partitions, and coalescing of small shuffle partitions.
+# skewed join partitions, coalescing of small shuffle partitions, and state of
+# streaming de-duplication kept in RocksDB on local disk rather than the heap
+# (set before a streaming query first starts; a checkpoint keeps its provider).
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
