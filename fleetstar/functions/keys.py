@@ -1,15 +1,18 @@
 """Stable content-derived surrogate keys.
 
 A key is the fleet letter, the slice's first day as yyyyMMdd when the fleet is
-loaded by slice, and the MD5 of a canonical text of the natural key. The
-canonical text writes every value with an explicit NULL marker and a length
-prefix for strings, so (1, NULL) and (NULL, 1) differ and no separator inside a
-string can make two rows collide. Timestamps print in a fixed format and -0.0
-prints as 0.0, matching how equality treats them.
+loaded by slice, and a 128-bit digest of the natural key written as 32 hex
+digits. The digest is two 64-bit xxHash values of the typed column values,
+computed with different seeds. Each value is hashed together with a flag
+saying whether it is NULL, so (1, NULL) and (NULL, 1) differ, and values are
+hashed one after another rather than concatenated, so no text inside a string
+can make two rows collide. Equal values hash equally: -0.0 as 0.0, and every
+NaN alike, just as equality and grouping treat them.
 
 Because the key depends only on the row's values, the same trip gets the same
 key in every run, order and partitioning, and a fact can compute the key of its
-dimension row without joining to it.
+dimension row without joining to it. Hashing typed values needs no formatting
+of numbers or timestamps as text, so a key costs little CPU per row.
 """
 
 from __future__ import annotations
@@ -20,25 +23,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SEPARATOR = "|"
-NULL_MARK = "~"
+# Seeds of the two 64-bit halves of a digest.
+SEEDS = (1, 2)
 
 
-def canonical_text(col: Column, dtype: T.DataType) -> Column:
-    """Unambiguous text for one value; never NULL."""
-    if isinstance(dtype, T.StringType):
-        text = F.concat(F.length(col).cast("string"), F.lit(":"), col)
-    elif isinstance(dtype, (T.DoubleType, T.FloatType)):
-        text = F.when(col == 0, F.lit("0.0")).otherwise(col.cast("string"))
-    else:
-        # Integers, dates and TIMESTAMP_NTZ print the same in every session time zone.
-        text = col.cast("string")
-    return F.coalesce(text, F.lit(NULL_MARK))
+def _half(seed: int, values: list[Column]) -> Column:
+    return F.lpad(F.lower(F.hex(F.xxhash64(F.lit(seed), *values))), 16, "0")
 
 
 def content_hash(cols: Sequence[tuple[Column, T.DataType]]) -> Column:
-    """MD5 hex of the canonical text of several values."""
-    return F.md5(F.concat_ws(SEPARATOR, *[canonical_text(c, t) for c, t in cols]))
+    """32 hex digits identifying several typed values; never NULL."""
+    values: list[Column] = []
+    for col, dtype in cols:
+        typed = col.cast(dtype)
+        values += [typed, typed.isNull()]
+    return F.concat(*[_half(seed, values) for seed in SEEDS])
 
 
 def scoped_key(letter: str, slice_start: Column | None, digest: Column) -> Column:
