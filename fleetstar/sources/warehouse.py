@@ -41,7 +41,7 @@ class Warehouse:
         return self.spark.table(self.qualified(table))
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def create_table(self, table: str, schema: T.StructType, replace: bool = False) -> DataFrame:
         """A typed table with no rows. With `replace` an existing table is dropped and created again
