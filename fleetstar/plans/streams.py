@@ -22,6 +22,10 @@ from fleetstar.session import new_run_folder
 from fleetstar.streaming.dimension import start_dimension
 from fleetstar.streaming.landing import read_landed, start_landing, trip_stream
 
+# Files read per micro-batch: a backlog of many files is worked off in bounded batches, each one
+# committed to the checkpoint, instead of one batch as large as the whole backlog.
+MAX_FILES_PER_TRIGGER = 1000
+
 DIM_SCHEMA = T.StructType(
     [
         T.StructField("pickup_datetime", T.TimestampNTZType(), True),
@@ -41,7 +45,7 @@ def land_trips_stream(
     state_dir: str,
     fleet: Fleet = YELLOW,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Run (or resume) the streamed landing of a sliced fleet; returns the landed table read back."""
     table = os.path.join(state_dir, "bronze", fleet.table)
@@ -63,7 +67,7 @@ def pickup_dim_stream(
     source_dir: str,
     state_dir: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Run (or resume) the streamed yellow pickup dimension; returns the stored dimension."""
     table = os.path.join(state_dir, "silver", "yellow_pickup")
