@@ -28,6 +28,7 @@ from fleetstar.plans.star import (
 from fleetstar.schemas import FHV, FLEETS, GREEN, SOURCE_SCHEMAS, YELLOW, Fleet
 from fleetstar.sources.lake import Lake, with_slice_column
 from fleetstar.sources.tables import Sources, read_table
+from fleetstar.sources.validation import require_valid_sources
 
 
 def materialize(lake: Lake, df: DataFrame, layer: str, name: str, sliced: bool) -> DataFrame:
@@ -45,6 +46,7 @@ def materialize(lake: Lake, df: DataFrame, layer: str, name: str, sliced: bool)
 
 
 def _bronze_one(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    require_valid_sources(spark, source_dir, (table,))
     lake = run_lake(spark, f"bronze-{table}")
     src = read_table(spark, source_dir, table)
     fleet = {f.table: f for f in FLEETS}.get(table)
@@ -74,7 +76,11 @@ def bronze_long_lat(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_month(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Land all four sources; one row per landed table and week with rows written and source columns."""
+    """Land all four sources; one row per landed table and week with rows written and source columns.
+
+    Nothing is landed when a source does not have its declared schema.
+    """
+    require_valid_sources(spark, source_dir)
     lake = run_lake(spark, "ingest", lake_root)
     report = land_bronze(Sources.parquet(spark, source_dir), lake)
     rows = []
@@ -109,6 +115,7 @@ def rerun_week_slice(
 
     Returns, per fleet, the rows now stored for that week (read back from the lake).
     """
+    require_valid_sources(spark, source_dir, ("yellow_record", "fhv_record"))
     lake = run_lake(spark, "rerun", lake_root)
     sources = Sources.parquet(spark, source_dir)
     start = CALENDAR.check_start(week_start)
@@ -268,7 +275,11 @@ def gold_fhv_info_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def star_schema_month(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Raw, silver and gold layers for the whole month; one row per gold table with its size."""
+    """Raw, silver and gold layers for the whole month; one row per gold table with its size.
+
+    Nothing is built when a source does not have its declared schema.
+    """
+    require_valid_sources(spark, source_dir)
     run = run_month(spark, Sources.parquet(spark, source_dir), run_lake(spark, "month", lake_root))
     return month_summary(spark, run)
 

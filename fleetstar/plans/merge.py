@@ -27,6 +27,7 @@ from fleetstar.plans.star import CALENDAR, GOLD_TABLES, build_fleet_silver, buil
 from fleetstar.schemas import FHV, YELLOW
 from fleetstar.sources.lake import Lake
 from fleetstar.sources.tables import Sources
+from fleetstar.sources.validation import require_valid_sources
 
 # The rows of week W in each gold table come from these sliced fleets.
 WEEKLY_FLEETS = (YELLOW, FHV)
@@ -110,6 +111,7 @@ def merge_week_into_gold(
 
     Returns the size of each gold table after the merge.
     """
+    require_valid_sources(spark, source_dir)
     sources = Sources.parquet(spark, source_dir)
     store = build_store(sources, run_lake(spark, "merge", lake_root))
     merge_week(store, sources, week_start)

@@ -14,6 +14,7 @@ from fleetstar.session import new_run_folder
 from fleetstar.sources.files import export_csv as write_csv
 from fleetstar.sources.files import read_csv
 from fleetstar.sources.tables import Sources, query_sources, read_table
+from fleetstar.sources.validation import require_valid_sources
 from fleetstar.sources.warehouse import Warehouse
 
 # One pickup week of yellow trips, as the weekly extraction asks the source database for it.
@@ -48,6 +49,7 @@ def publish_tables(star: Star, warehouse: Warehouse) -> DataFrame:
 
 def publish_star(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the star from the sources and load it into the warehouse, reporting what was loaded."""
+    require_valid_sources(spark, source_dir)
     star = build_star(Sources.parquet(spark, source_dir))
     warehouse = Warehouse(spark, warehouse_dir or new_run_folder(spark, "warehouse"))
     return publish_tables(star, warehouse)

@@ -16,7 +16,8 @@ from fleetstar.operators.zones import bounded_broadcast
 from fleetstar.plans.reports import source_star
 from fleetstar.plans.star import CALENDAR, run_lake
 from fleetstar.schemas import FHV, FLEETS, GREEN, SOURCE_SCHEMAS, YELLOW
-from fleetstar.sources.tables import found_schema, read_table
+from fleetstar.sources.tables import read_table
+from fleetstar.sources.validation import SCHEMA_REPORT, check_sources, require_valid_sources, schema_report
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -290,49 +291,6 @@ def table_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return _union(parts)
 
 
-def schema_report(declared: T.StructType, found: T.StructType, table: str) -> list[tuple]:
-    """(table, column, declared type, found type, status) for every column on either side; names match without case."""
-    d = {f.name.lower(): f for f in declared.fields}
-    g = {f.name.lower(): f for f in found.fields}
-    rows = []
-    for f in declared.fields:
-        other = g.get(f.name.lower())
-        if other is None:
-            rows.append((table, f.name, f.dataType.simpleString(), None, "missing"))
-        else:
-            same = other.dataType == f.dataType
-            rows.append(
-                (table, f.name, f.dataType.simpleString(), other.dataType.simpleString(), "ok" if same else "type_mismatch")
-            )
-    for f in found.fields:
-        if f.name.lower() not in d:
-            rows.append((table, f.name, None, f.dataType.simpleString(), "extra"))
-    return rows
-
-
-VALIDATED_TABLES = ("yellow_record", "green_record", "fhv_record", "long_lat")
-SCHEMA_REPORT = "table_name string, column_name string, declared_type string, found_type string, status string"
-
-
-class SchemaMismatch(ValueError):
-    """A landed source does not have its declared schema."""
-
-
-def check_sources(spark: SparkSession, source_dir: str, tables=VALIDATED_TABLES) -> list[tuple]:
-    """Compare every source's stored schema with its declared one (file footers only; no data is read)."""
-    rows = []
-    for table in tables:
-        rows += schema_report(SOURCE_SCHEMAS[table], found_schema(spark, source_dir, table), table)
-    return rows
-
-
-def require_valid_sources(spark: SparkSession, source_dir: str, tables=VALIDATED_TABLES) -> None:
-    """Stop the load when any source column is missing, extra or of another type."""
-    bad = [r for r in check_sources(spark, source_dir, tables) if r[4] != "ok"]
-    if bad:
-        raise SchemaMismatch(f"source schema check failed: {bad}")
-
-
 def validate_source_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Declared against found schema of each source, column by column."""
     return spark.createDataFrame(check_sources(spark, source_dir), SCHEMA_REPORT)

@@ -66,3 +66,20 @@ def test_silver_tables_write_by_week(spark, sf001):
     assert weeks <= set(CALENDAR.starts())
     keys = df.select("PickUpID").collect()
     assert len({k.PickUpID for k in keys}) == len(keys)
+
+
+def test_load_stops_on_a_drifted_source(spark, sf001):
+    import tempfile
+
+    from fleetstar.sources.tables import read_table
+    from fleetstar.sources.validation import SchemaMismatch
+
+    drifted = tempfile.mkdtemp(prefix="drifted-")
+    for table in ("green_record", "fhv_record", "long_lat"):
+        read_table(spark, sf001, table).write.parquet(f"{drifted}/{table}.parquet")
+    yellow = read_table(spark, sf001, "yellow_record").withColumn("PULocationID", F.col("PULocationID").cast("double"))
+    yellow.write.parquet(f"{drifted}/yellow_record.parquet")
+    for job in (P.ingest_month, P.star_schema_month, P.bronze_yellow_record):
+        with pytest.raises(SchemaMismatch):
+            job(spark, drifted)
+    assert P.bronze_green_record(spark, drifted).count() > 0
