@@ -21,6 +21,19 @@ from fleetstar.functions.calendar import WeekCalendar, as_date, date_lit
 
 SLICE = "slice_start"
 
+# Surrogate key columns hold (nearly) unique 41-character digests, for which a
+# Parquet dictionary never pays off; encoding them plainly saves the writer the
+# attempt.
+KEY_COLUMNS = ("PickUpID", "DropOffID", "PaymentID")
+
+
+def _writer(df: DataFrame):
+    writer = df.write
+    for c in KEY_COLUMNS:
+        if c in df.columns:
+            writer = writer.option(f"parquet.enable.dictionary#{c}", "false")
+    return writer
+
 
 def with_slice_column(schema: T.StructType) -> T.StructType:
     if SLICE in schema.fieldNames():
@@ -41,7 +54,7 @@ class Lake:
     def write(self, df: DataFrame, layer: str, table: str) -> int:
         """Replace a whole table; returns the rows written."""
         obs = Observation(f"{layer}.{table}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(self.path(layer, table))
+        _writer(df.observe(obs, F.count(F.lit(1)).alias("rows"))).mode("overwrite").parquet(self.path(layer, table))
         return int(obs.get["rows"])
 
     def write_sliced(self, df: DataFrame, layer: str, table: str, calendar: WeekCalendar) -> dict[dt.date, int]:
@@ -53,23 +66,15 @@ class Lake:
         starts = calendar.starts()
         counts = [F.count_if(F.col(SLICE) == date_lit(s)).alias(s.isoformat()) for s in starts]
         obs = Observation(f"{layer}.{table}")
-        (
-            df.observe(obs, *counts)
-            .write.mode("overwrite")
-            .partitionBy(SLICE)
-            .parquet(self.path(layer, table))
-        )
+        _writer(df.observe(obs, *counts)).mode("overwrite").partitionBy(SLICE).parquet(self.path(layer, table))
         got = obs.get
         return {s: int(got[s.isoformat()]) for s in starts}
 
     def write_partitioned(self, df: DataFrame, layer: str, table: str, column: str) -> int:
         """Replace a whole table stored with one folder per value of `column` (NULL in a folder of its own)."""
         obs = Observation(f"{layer}.{table}")
-        (
-            df.observe(obs, F.count(F.lit(1)).alias("rows"))
-            .write.mode("overwrite")
-            .partitionBy(column)
-            .parquet(self.path(layer, table))
+        _writer(df.observe(obs, F.count(F.lit(1)).alias("rows"))).mode("overwrite").partitionBy(column).parquet(
+            self.path(layer, table)
         )
         return int(obs.get["rows"])
 
@@ -84,7 +89,7 @@ class Lake:
         body = df.drop(SLICE) if SLICE in df.columns else df
         obs = Observation(f"{layer}.{table}.{start}")
         folder = os.path.join(self.path(layer, table), f"{SLICE}={start.isoformat()}")
-        body.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(folder)
+        _writer(body.observe(obs, F.count(F.lit(1)).alias("rows"))).mode("overwrite").parquet(folder)
         return int(obs.get["rows"])
 
     def read(self, layer: str, table: str, schema: T.StructType) -> DataFrame:
