@@ -14,6 +14,7 @@ merge stopped half-way is completed by running it again.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,15 @@ from fleetstar.operators.dimensions import DROPOFF, PICKUP
 from fleetstar.operators.gold import GOLD_COLUMNS, Star, gold_events, gold_fhv_info, info_rows, yellow_payment_rows
 from fleetstar.operators.slicing import SLICE, slice_rows
 from fleetstar.operators.zones import Zones
-from fleetstar.plans.star import CALENDAR, GOLD_TABLES, build_fleet_silver, build_gold, build_silver, run_lake
+from fleetstar.plans.star import (
+    CALENDAR,
+    GOLD_TABLES,
+    build_fleet_silver,
+    build_gold,
+    build_silver,
+    run_concurrently,
+    run_lake,
+)
 from fleetstar.schemas import FHV, YELLOW
 from fleetstar.sources.lake import Lake
 from fleetstar.sources.tables import Sources
@@ -43,15 +52,18 @@ class GoldStore:
 
     def write_all(self, star: Star) -> dict[str, int]:
         """Replace all five tables with a star built with `keep_slice=True`; returns rows written."""
-        out = {}
-        for name, df in star.tables().items():
+        tables = star.tables()
+        for name, df in tables.items():
             self.schemas[name] = df.select(*GOLD_COLUMNS[name]).schema
-            out[name] = self.lake.write_partitioned(df, "gold", name, SLICE)
-        return out
+        return run_concurrently(
+            {name: partial(self.lake.write_partitioned, df, "gold", name, SLICE) for name, df in tables.items()}
+        )
 
     def replace_week(self, week: dict[str, DataFrame], start: dt.date) -> dict[str, int]:
         """Replace the folder of week `start` in each table with that week's rows, also when there are none."""
-        return {name: self.lake.replace_slice(df, "gold", name, start) for name, df in week.items()}
+        return run_concurrently(
+            {name: partial(self.lake.replace_slice, df, "gold", name, start) for name, df in week.items()}
+        )
 
     def read(self, name: str) -> DataFrame:
         """One gold table, all slices, in its published column order."""
