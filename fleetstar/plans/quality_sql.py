@@ -158,3 +158,85 @@ SELECT fleet, slice_start, count(*) AS refunds,
   sum(-tot) AS refunded_total
 FROM t r WHERE tot < 0
 GROUP BY fleet, slice_start"""
+
+
+# Star integrity stated on natural keys: a fact's key is NULL exactly when one of its values is,
+# orphan keys cannot occur, and a dimension row is unused when no kept fact holds its values.
+_Y_KEPT = (
+    "VendorID IS NOT NULL AND passenger_count IS NOT NULL AND trip_distance IS NOT NULL"
+    " AND store_and_fwd_flag IS NOT NULL"
+)
+_G_KEPT = _Y_KEPT + " AND trip_type IS NOT NULL"
+_F_KEPT = "dispatching_base_num IS NOT NULL AND Affiliated_base_number IS NOT NULL"
+_Y_IN = IN_CALENDAR.format(ts="tpep_pickup_datetime")
+_F_IN = IN_CALENDAR.format(ts="pickup_datetime")
+_Y_SLICE = SLICE_OF.format(ts="tpep_pickup_datetime")
+_F_SLICE = SLICE_OF.format(ts="pickup_datetime")
+_CHARGES = (
+    "fare_amount, mta_tax, improvement_surcharge, {pt} AS payment_type, RatecodeID, extra, tip_amount,"
+    " tolls_amount, total_amount, congestion_surcharge, {fee} AS fee"
+)
+_CHARGES_KNOWN = " AND ".join(
+    f"{c} IS NOT NULL"
+    for c in (
+        "fare_amount", "mta_tax", "improvement_surcharge", "payment_type", "RatecodeID", "extra",
+        "tip_amount", "tolls_amount", "total_amount", "congestion_surcharge",
+    )
+)
+_CHARGE_MATCH = " AND ".join(
+    f"f.{c} = d.{c}"
+    for c in (
+        "fare_amount", "mta_tax", "improvement_surcharge", "payment_type", "RatecodeID", "extra",
+        "tip_amount", "tolls_amount", "total_amount", "congestion_surcharge", "fee",
+    )
+)
+
+
+def _event_check(side: str) -> str:
+    y_ts, y_loc = ("tpep_pickup_datetime", "PULocationID") if side == "pickup" else ("tpep_dropoff_datetime", "DOLocationID")
+    g_ts, g_loc = ("lpep_pickup_datetime", "PULocationID") if side == "pickup" else ("lpep_dropoff_datetime", "DOLocationID")
+    f_ts, f_loc = ("pickup_datetime", "PUlocationID") if side == "pickup" else ("dropOff_datetime", "DOlocationID")
+    key = "PickUpID" if side == "pickup" else "DropOffID"
+    return f"""(WITH dims AS (
+    SELECT DISTINCT 'Y' AS fl, {_Y_SLICE} AS s, {y_ts} AS ts, {y_loc} AS loc FROM yellow_record
+      WHERE {_Y_IN} AND {y_ts} IS NOT NULL
+    UNION ALL SELECT DISTINCT 'G', NULL, {g_ts}, {g_loc} FROM green_record WHERE {g_ts} IS NOT NULL
+    UNION ALL SELECT DISTINCT 'F', {_F_SLICE}, {f_ts}, {f_loc} FROM fhv_record WHERE {_F_IN}
+  ),
+  facts AS (
+    SELECT 'info' AS fact, 'Y' AS fl, {_Y_SLICE} AS s, {y_ts} AS ts, {y_loc} AS loc FROM yellow_record
+      WHERE {_Y_IN} AND {_Y_KEPT}
+    UNION ALL SELECT 'info', 'G', NULL, {g_ts}, {g_loc} FROM green_record WHERE {_G_KEPT}
+    UNION ALL SELECT 'fhv_info', 'F', {_F_SLICE}, {f_ts}, {f_loc} FROM fhv_record WHERE {_F_IN} AND {_F_KEPT}
+  )
+  SELECT k.fact, '{key}' AS key_column,
+    (SELECT count(*) FROM facts f WHERE f.fact = k.fact AND (f.ts IS NULL OR f.loc IS NULL)) AS null_keys,
+    CAST(0 AS BIGINT) AS orphan_keys,
+    (SELECT count(*) FROM dims d WHERE d.fl IN (SELECT fl FROM facts f2 WHERE f2.fact = k.fact)
+       AND NOT EXISTS (SELECT 1 FROM facts f WHERE f.fl = d.fl AND f.s IS NOT DISTINCT FROM d.s
+                         AND f.ts = d.ts AND f.loc = d.loc)) AS unused_dim_rows
+  FROM (VALUES ('info'), ('fhv_info')) k(fact))"""
+
+
+_PAYMENT_CHECK = f"""(WITH dims AS (
+    SELECT DISTINCT 'Y' AS fl, {_Y_SLICE} AS s, {_CHARGES.format(pt="payment_type", fee="CAST(airport_fee AS VARCHAR)")}
+      FROM yellow_record WHERE {_Y_IN} AND {_CHARGES_KNOWN}
+    UNION ALL SELECT DISTINCT 'G', NULL, {_CHARGES.format(pt="CAST(trunc(payment_type) AS INTEGER)", fee="ehail_fee")}
+      FROM green_record WHERE {_CHARGES_KNOWN}
+  ),
+  facts AS (
+    SELECT 'Y' AS fl, {_Y_SLICE} AS s, {_CHARGES.format(pt="payment_type", fee="CAST(airport_fee AS VARCHAR)")}
+      FROM yellow_record WHERE {_Y_IN} AND {_Y_KEPT}
+    UNION ALL SELECT 'G', NULL, {_CHARGES.format(pt="CAST(trunc(payment_type) AS INTEGER)", fee="ehail_fee")}
+      FROM green_record WHERE {_G_KEPT}
+  )
+  SELECT 'info' AS fact, 'PaymentID' AS key_column,
+    (SELECT count(*) FROM facts f WHERE NOT ({_CHARGES_KNOWN.replace("payment_type", "f.payment_type")} AND f.fee IS NOT NULL))
+      AS null_keys,
+    CAST(0 AS BIGINT) AS orphan_keys,
+    (SELECT count(*) FROM dims d WHERE NOT EXISTS (
+       SELECT 1 FROM facts f WHERE f.fl = d.fl AND f.s IS NOT DISTINCT FROM d.s AND {_CHARGE_MATCH})) AS unused_dim_rows)"""
+
+STAR_INTEGRITY_SQL = f"""SELECT * FROM {_event_check("pickup")}
+UNION ALL SELECT * FROM {_event_check("dropoff")}
+UNION ALL SELECT * FROM {_PAYMENT_CHECK}"""

@@ -83,3 +83,9 @@ def test_refund_trips(spark, request, which):
     source = request.getfixturevalue(which)
     n = assert_same_rows(P.refund_trips(spark, source), source, S.REFUND_TRIPS_SQL)
     assert n > 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_star_integrity_matches_sql(spark, request, which):
+    source = request.getfixturevalue(which)
+    assert assert_same_rows(P.star_integrity(spark, source), source, S.STAR_INTEGRITY_SQL) == 5
