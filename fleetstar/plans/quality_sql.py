@@ -240,3 +240,38 @@ _PAYMENT_CHECK = f"""(WITH dims AS (
 STAR_INTEGRITY_SQL = f"""SELECT * FROM {_event_check("pickup")}
 UNION ALL SELECT * FROM {_event_check("dropoff")}
 UNION ALL SELECT * FROM {_PAYMENT_CHECK}"""
+
+
+# Parquet column types as DuckDB names them, and the Spark simple type string of each.
+_DUCK_TO_SPARK = {
+    "INTEGER": "int",
+    "BIGINT": "bigint",
+    "DOUBLE": "double",
+    "FLOAT": "float",
+    "VARCHAR": "string",
+    "BOOLEAN": "boolean",
+    "DATE": "date",
+    "TIMESTAMP": "timestamp_ntz",
+    "TIMESTAMP WITH TIME ZONE": "timestamp",
+}
+_VALIDATED = ("yellow_record", "green_record", "fhv_record", "long_lat")
+_DECLARED = ", ".join(
+    f"('{t}', '{f.name}', '{f.dataType.simpleString()}')" for t in _VALIDATED for f in SOURCE_SCHEMAS[t].fields
+)
+_FOUND = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, column_name, column_type FROM (DESCRIBE {t})" for t in _VALIDATED
+)
+_TYPE_CASE = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in _DUCK_TO_SPARK.items())
+
+VALIDATE_SOURCE_SCHEMA_SQL = f"""WITH declared(table_name, column_name, declared_type) AS (VALUES {_DECLARED}),
+found AS (
+  SELECT table_name, column_name,
+         CASE column_type {_TYPE_CASE} ELSE lower(column_type) END AS found_type
+  FROM ({_FOUND}) t
+)
+SELECT coalesce(d.table_name, f.table_name) AS table_name, coalesce(d.column_name, f.column_name) AS column_name,
+  d.declared_type, f.found_type,
+  CASE WHEN f.column_name IS NULL THEN 'missing' WHEN d.column_name IS NULL THEN 'extra'
+       WHEN d.declared_type = f.found_type THEN 'ok' ELSE 'type_mismatch' END AS status
+FROM declared d FULL OUTER JOIN found f
+  ON d.table_name = f.table_name AND lower(d.column_name) = lower(f.column_name)"""

@@ -89,3 +89,9 @@ def test_refund_trips(spark, request, which):
 def test_star_integrity_matches_sql(spark, request, which):
     source = request.getfixturevalue(which)
     assert assert_same_rows(P.star_integrity(spark, source), source, S.STAR_INTEGRITY_SQL) == 5
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_schema_validation_matches_sql(spark, request, which):
+    source = request.getfixturevalue(which)
+    assert assert_same_rows(P.validate_source_schema(spark, source), source, S.VALIDATE_SOURCE_SCHEMA_SQL) > 0

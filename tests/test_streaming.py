@@ -72,3 +72,11 @@ def test_dimension_adds_only_new_pairs_across_restarts(spark, sf001):
         key = (r.pickup_datetime, r.PULocationID)
         if key in issued:
             assert issued[key] == r.PickUpID
+
+
+def test_streamed_landing_matches_sql(spark, odd):
+    from fleetstar.plans.layer_sql import BRONZE_YELLOW_RECORD_SQL
+    from fleetstar.plans.streams import stream_bronze_trips
+    from support import assert_same_rows
+
+    assert assert_same_rows(stream_bronze_trips(spark, odd), odd, BRONZE_YELLOW_RECORD_SQL) > 0
