@@ -86,3 +86,57 @@ MERGE_WEEK_INTO_GOLD_SQL = f"SELECT table_name, row_count FROM ({STAR_SIZES_SQL}
 
 EXTRACT_BY_QUERY_SQL = """SELECT * FROM yellow_record
 WHERE tpep_pickup_datetime >= TIMESTAMP '2023-01-08 00:00:00' AND tpep_pickup_datetime < TIMESTAMP '2023-01-15 00:00:00'"""
+
+
+# The star's tables without their key values: the natural columns of every row, and for facts
+# whether each key is NULL. Key values are digests only Spark computes; these state the rest.
+_GREEN_TEN_NAMED = _TEN.replace("payment_type", "CAST(trunc(payment_type) AS INTEGER) AS payment_type")
+_PLAIN_DECIMAL = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'"
+
+SILVER_YELLOW_PICKUP_NATURAL_SQL = f"""SELECT DISTINCT {_YS} AS slice_start, tpep_pickup_datetime AS pickup_datetime,
+  PULocationID {_Y} AND tpep_pickup_datetime IS NOT NULL"""
+
+SILVER_GREEN_PAYMENT_NATURAL_SQL = f"""SELECT DISTINCT {_GREEN_TEN_NAMED}, ehail_fee FROM green_record
+WHERE {_TEN_NOT_NULL}"""
+
+GOLD_PICKUP_NATURAL_SQL = f"""WITH pickups AS (
+  SELECT DISTINCT {_YS} AS s, tpep_pickup_datetime AS ts, PULocationID AS loc, 'Y' AS fl {_Y}
+  UNION ALL SELECT DISTINCT NULL, lpep_pickup_datetime, PULocationID, 'G' FROM green_record WHERE lpep_pickup_datetime IS NOT NULL
+  UNION ALL SELECT DISTINCT {_FS}, pickup_datetime, PUlocationID, 'F' {_F}
+)
+SELECT p.ts AS pickup_datetime, p.loc AS PULocationID, z.longitude, z.latitude
+FROM pickups p LEFT JOIN long_lat z ON z.LocationID = p.loc"""
+
+GOLD_PAYMENT_NATURAL_SQL = f"""SELECT {_TEN}, airport_fee, CAST(NULL AS DOUBLE) AS ehail_fee
+FROM (SELECT DISTINCT {_YS}, {_TEN}, airport_fee {_Y} AND {_TEN_NOT_NULL})
+UNION ALL
+SELECT {_TEN}, CAST(NULL AS DOUBLE),
+  CASE WHEN regexp_full_match(trim(ehail_fee), {_PLAIN_DECIMAL}) THEN CAST(trim(ehail_fee) AS DOUBLE) END
+FROM (SELECT DISTINCT {_GREEN_TEN_NAMED}, ehail_fee FROM green_record WHERE {_TEN_NOT_NULL})"""
+
+_Y_KEPT = "VendorID IS NOT NULL AND passenger_count IS NOT NULL AND trip_distance IS NOT NULL AND store_and_fwd_flag IS NOT NULL"
+
+
+def gold_info_key_nulls_sql(null_safe: bool = False) -> str:
+    """Metered facts with, per key, whether it is NULL (plain SQL equality, or NULL matching NULL)."""
+    def flags(pu_ts, pu_loc, do_ts, do_loc, fee):
+        if null_safe:
+            return (f"{pu_ts} IS NULL", f"{do_ts} IS NULL", f"NOT ({_TEN_NOT_NULL})")
+        return (
+            f"({pu_ts} IS NULL OR {pu_loc} IS NULL)",
+            f"({do_ts} IS NULL OR {do_loc} IS NULL)",
+            f"NOT ({_TEN_NOT_NULL} AND {fee} IS NOT NULL)",
+        )
+
+    y = flags("tpep_pickup_datetime", "PULocationID", "tpep_dropoff_datetime", "DOLocationID", "airport_fee")
+    g = flags("lpep_pickup_datetime", "PULocationID", "lpep_dropoff_datetime", "DOLocationID", "ehail_fee")
+    return f"""SELECT VendorID, {y[0]} AS pickup_key_null, {y[1]} AS dropoff_key_null, {y[2]} AS payment_key_null,
+  passenger_count, trip_distance, store_and_fwd_flag, CAST(NULL AS DOUBLE) AS trip_type
+{_Y} AND {_Y_KEPT}
+UNION ALL
+SELECT VendorID, {g[0]}, {g[1]}, {g[2]}, passenger_count, trip_distance, store_and_fwd_flag, trip_type
+FROM green_record WHERE {_Y_KEPT} AND trip_type IS NOT NULL"""
+
+
+GOLD_INFO_KEY_NULLS_SQL = gold_info_key_nulls_sql()
+GOLD_INFO_NULL_SAFE_KEY_NULLS_SQL = gold_info_key_nulls_sql(null_safe=True)
