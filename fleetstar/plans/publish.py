@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstar.operators.gold import Star
-from fleetstar.plans.star import GOLD_TABLES, build_star, run_lake
+from fleetstar.plans.star import GOLD_TABLES, build_star
 from fleetstar.schemas import YELLOW_SCHEMA
 from fleetstar.session import new_run_folder
 from fleetstar.sources.files import export_csv as write_csv

@@ -15,9 +15,9 @@ from fleetstar.operators.slicing import SLICE, fleet_trips, sliced_trips
 from fleetstar.operators.zones import bounded_broadcast
 from fleetstar.plans.reports import source_star
 from fleetstar.plans.star import CALENDAR, run_lake
-from fleetstar.schemas import FHV, FLEETS, GREEN, SOURCE_SCHEMAS, YELLOW
+from fleetstar.schemas import FHV, FLEETS, GREEN, YELLOW
 from fleetstar.sources.tables import read_table
-from fleetstar.sources.validation import SCHEMA_REPORT, check_sources, require_valid_sources, schema_report
+from fleetstar.sources.validation import SCHEMA_REPORT, check_sources
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from fleetstar.plans import quality as P
 from fleetstar.plans import quality_sql as S
+from fleetstar.sources import validation as V
 from support import assert_same_rows
 
 CASES = [
@@ -33,7 +34,7 @@ def test_check_matches_sql(spark, request, which, query, sql):
 def test_schema_validation_accepts_the_sources(spark, sf001):
     rows = P.validate_source_schema(spark, sf001).collect()
     assert rows and all(r.status == "ok" for r in rows)
-    P.require_valid_sources(spark, sf001)
+    V.require_valid_sources(spark, sf001)
 
 
 def test_schema_report_flags_each_kind_of_drift():
@@ -47,9 +48,9 @@ def test_schema_report_flags_each_kind_of_drift():
         [T.StructField("A", T.IntegerType()), T.StructField("dropoff_datetime", T.TimestampNTZType()),
          T.StructField("c", T.StringType()), T.StructField("d", T.LongType())]
     )
-    rows = {r[1]: r[4] for r in P.schema_report(declared, found, "t")}
+    rows = {r[1]: r[4] for r in V.schema_report(declared, found, "t")}
     assert rows == {"a": "ok", "dropOff_datetime": "ok", "c": "type_mismatch", "d": "extra"}
-    missing = P.schema_report(declared, T.StructType(found.fields[:2]), "t")
+    missing = V.schema_report(declared, T.StructType(found.fields[:2]), "t")
     assert ("t", "c", "double", None, "missing") in missing
 
 
