@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetstar.functions.calendar import in_dates
@@ -185,11 +185,78 @@ def first_per_location(detail: DataFrame, side: str) -> DataFrame:
     )
 
 
+# Measures of the headline figures: (column, figures taken from it).
+_PAIR_MEASURES = {
+    "trip_distance": ("max", "min", "mean"),
+    "passenger_count": ("max", "min", "mean"),
+    "tip_amount": ("mean",),
+    "fare_amount": ("mean",),
+    "total_amount": ("mean",),
+}
+EXACT = "decimal(28,10)"
+
+
+def pair_summary(detail: DataFrame, side: str) -> DataFrame:
+    """One row per located coordinate pair: the kept trip (as `first_per_location`) and partial
+    aggregates of every headline figure, from a single pass over the detail.
+
+    Sums are exact decimals, so combining them over pairs gives exactly the
+    figures `kpis` computes over the rows.
+    """
+    s = SIDES[side]
+    order = [s.ts_out, s.loc_out, *KEEP_ORDER]
+    aggs = [F.min(F.struct(*order)).alias("_kept"), F.count(F.lit(1)).alias("_rows")]
+    for col, parts in _PAIR_MEASURES.items():
+        c = F.col(col)
+        if "max" in parts:
+            aggs += [F.max(c).alias(f"_max_{col}"), F.min(c).alias(f"_min_{col}")]
+        aggs += [F.sum(c.cast(EXACT)).alias(f"_sum_{col}"), F.count(c).alias(f"_n_{col}")]
+    return located(detail).groupBy("longitude", "latitude").agg(*aggs)
+
+
+def kept_from_pairs(pairs: DataFrame) -> DataFrame:
+    """The kept trip of every pair, as `first_per_location` gives it."""
+    return pairs.select("longitude", "latitude", "_kept.*")
+
+
+def _combined_mean(col: str) -> Column:
+    """The mean over all pairs' rows, divided exactly as `avg` divides a decimal sum by its count."""
+    n = F.sum(f"_n_{col}")
+    mean = (F.sum(f"_sum_{col}") / n.cast("decimal(20,0)")).cast("decimal(32,14)")
+    return F.when(n > 0, mean)
+
+
+def kpis_from_pairs(pairs: DataFrame) -> DataFrame:
+    """`kpis` of the detail, from its pair summary; no row when no located row qualifies."""
+    raw = [
+        F.max("_max_trip_distance"),
+        F.min("_min_trip_distance"),
+        _combined_mean("trip_distance"),
+        F.max("_max_passenger_count"),
+        F.min("_min_passenger_count"),
+        _combined_mean("passenger_count"),
+        _combined_mean("tip_amount"),
+        _combined_mean("fare_amount"),
+        _combined_mean("total_amount"),
+    ]
+    figures = [round_half_up(c).cast("double").alias(name) for c, name in zip(raw, FIGURES)]
+    return (
+        pairs.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("_rows"), *figures)
+        .where(F.col("_rows") > 0)
+        .select(*FIGURES)
+    )
+
+
 def scaled(df: DataFrame, value: str, span: float = 30.0) -> Column:
-    """min_max_scale of `value` against its least and greatest over `df` (scalar subqueries)."""
-    lo = df.select(F.min(value)).scalar()
-    hi = df.select(F.max(value)).scalar()
-    return min_max_scale(F.col(value), lo, hi, span)
+    """min_max_scale of `value` against its least and greatest over all rows of `df`.
+
+    Only used on marker tables, which hold at most one row per zone coordinate
+    pair (bounded by the size-checked zone table), so the window over all rows
+    is small. Keeping it in the same plan, rather than in scalar subqueries
+    that would each read the trips again, lets the whole page share one scan.
+    """
+    every = Window.partitionBy()
+    return min_max_scale(F.col(value), F.min(value).over(every), F.max(value).over(every), span)
 
 
 def zone_markers(kept: DataFrame, side: str) -> DataFrame:

@@ -149,11 +149,19 @@ def dashboard_over(star: Star, side: str = "pickup", start=DEFAULT_START, end=DE
 
 
 def dashboard_of(detail: DataFrame, side: str) -> Dashboard:
-    """The dashboard from one side's detail: figures over all located trips, the rest over one kept trip per pair."""
-    kept = R.first_per_location(detail, side)
+    """The dashboard from one side's detail: figures over all located trips, the rest over one kept trip per pair.
+
+    Everything derives from one aggregation of the detail by coordinate pair,
+    checkpointed to the shared checkpoint folder: the trips are read once for
+    the whole page, and the page's parts read a table of at most one row per
+    zone coordinate pair. (Left lazy, each part would prune the aggregation to
+    its own columns and read the trips again.)
+    """
+    pairs = R.pair_summary(detail, side).checkpoint(eager=True)
+    kept = R.kept_from_pairs(pairs)
     return Dashboard(
         side=side,
-        kpis=R.kpis(detail),
+        kpis=R.kpis_from_pairs(pairs),
         markers=R.zone_markers(kept, side),
         tip_vs_fare=R.tip_vs_fare(kept),
         tax_by_fare=R.tax_by_fare(kept),

@@ -34,3 +34,22 @@ def test_detail_plan_has_no_shuffle(spark, sf001):
     assert "Exchange hashpartitioning" not in plan
     assert "BroadcastHashJoin" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+@pytest.mark.parametrize("side", ["pickup", "dropoff"])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_dashboard_parts_equal_the_separate_reports(spark, request, which, side):
+    source = request.getfixturevalue(which)
+    detail = P.source_detail(spark, source, side, "2023-01-01", "2023-01-31")
+    page = P.dashboard_of(detail, side)
+    kept = R.first_per_location(detail, side)
+    _same(page.kpis, R.kpis(detail))
+    _same(page.markers, R.zone_markers(kept, side))
+    _same(page.tip_vs_fare, R.tip_vs_fare(kept))
+    _same(page.tax_by_fare, R.tax_by_fare(kept))
+    _same(page.series, R.measure_series(kept, side))
+
+
+def test_no_figures_for_an_empty_range(spark, sf001):
+    detail = P.source_detail(spark, sf001, "pickup", "2030-01-01", "2030-01-02")
+    assert P.dashboard_of(detail, "pickup").kpis.count() == 0
