@@ -150,22 +150,26 @@ def star_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unmatched_zones(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Zone ids used by trips (either side, all rows) that the coordinate table lacks, with trip counts."""
+    """Zone ids used by trips (either side, all rows) that the coordinate table lacks, with trip counts.
+
+    Each trip table is read once: its two zone columns are unpivoted into
+    (side, location_id) rows and counted in one aggregation.
+    """
     known = bounded_broadcast(read_table(spark, source_dir, "long_lat").select(F.col("LocationID").alias("location_id")))
     parts = []
     for fleet in FLEETS:
-        trips = read_table(spark, source_dir, fleet.table)
-        for side, col in (("pickup", fleet.pickup_loc), ("dropoff", fleet.dropoff_loc)):
-            used = (
-                trips.where(F.col(col).isNotNull())
-                .groupBy(F.col(col).alias("location_id"))
-                .agg(F.count(F.lit(1)).alias("trips"))
-            )
-            parts.append(
-                used.join(known, "location_id", "left_anti").select(
-                    F.lit(fleet.name).alias("fleet"), F.lit(side).alias("side"), "location_id", "trips"
-                )
-            )
+        trips = read_table(spark, source_dir, fleet.table).select(
+            F.col(fleet.pickup_loc).alias("pickup"), F.col(fleet.dropoff_loc).alias("dropoff")
+        )
+        used = (
+            trips.unpivot([], ["pickup", "dropoff"], "side", "location_id")
+            .where(F.col("location_id").isNotNull())
+            .groupBy("side", "location_id")
+            .agg(F.count(F.lit(1)).alias("trips"))
+        )
+        parts.append(
+            used.join(known, "location_id", "left_anti").select(F.lit(fleet.name).alias("fleet"), "side", "location_id", "trips")
+        )
     return _union(parts)
 
 
@@ -234,9 +238,10 @@ def refund_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per metered fleet and pickup week: refunds (negative total), those matching the trip they refund, and the amount.
 
     A refund matches when a trip of the same fleet has the same vendor, times
-    and zones and exactly the opposite positive total and fare. Each refund is
-    looked up against the distinct matching keys, so repeated originals never
-    multiply a refund, and no group of trips is paired with itself.
+    and zones and exactly the opposite positive total and fare. Refunds and
+    trips are brought together by one aggregation keyed on the identity and the
+    amounts with the refund's sign removed, so each table is read once and no
+    rows are paired; a key with a NULL part matches nothing, as in SQL equality.
     """
     parts = []
     for fleet in (YELLOW, GREEN):
@@ -250,21 +255,34 @@ def refund_trips(spark: SparkSession, source_dir: str) -> DataFrame:
             "fare_amount",
             "total_amount",
         )
-        originals = (
-            trips.where(F.col("total_amount") > 0)
-            .select(*TRIP_IDENTITY, (-F.col("total_amount")).alias("total_amount"), (-F.col("fare_amount")).alias("fare_amount"))
-            .distinct()
-            .withColumn("_matched", F.lit(True))
+        refund = F.col("total_amount") < 0
+        trip = F.col("total_amount") > 0
+        sign = F.when(refund, F.lit(-1.0)).otherwise(F.lit(1.0))
+        groups = (
+            trips.where(refund | trip)
+            .groupBy(
+                SLICE,
+                *TRIP_IDENTITY,
+                (F.col("total_amount") * sign).alias("_total"),
+                (F.col("fare_amount") * sign).alias("_fare"),
+            )
+            .agg(
+                F.count_if(refund).alias("_refunds"),
+                F.count_if(trip).alias("_trips"),
+                F.sum(F.when(refund, -F.col("total_amount"))).alias("_amount"),
+            )
+            .where(F.col("_refunds") > 0)
         )
-        refunds = trips.where(F.col("total_amount") < 0)
-        keys = [*TRIP_IDENTITY, "total_amount", "fare_amount"]
-        flagged = refunds.join(originals, keys, "left")
+        complete = F.lit(True)
+        for c in (*TRIP_IDENTITY, "_total", "_fare"):
+            complete = complete & F.col(c).isNotNull()
+        matched = F.when(complete & (F.col("_trips") > 0), F.col("_refunds")).otherwise(F.lit(0))
         parts.append(
-            flagged.groupBy(SLICE)
+            groups.groupBy(SLICE)
             .agg(
-                F.count(F.lit(1)).alias("refunds"),
-                F.count_if(F.col("_matched")).alias("matched_refunds"),
-                F.sum(-F.col("total_amount")).alias("refunded_total"),
+                F.sum("_refunds").alias("refunds"),
+                F.sum(matched).alias("matched_refunds"),
+                F.sum("_amount").alias("refunded_total"),
             )
             .select(F.lit(fleet.name).alias("fleet"), SLICE, "refunds", "matched_refunds", "refunded_total")
         )
