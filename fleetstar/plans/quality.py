@@ -105,43 +105,63 @@ def fact_rejects(spark: SparkSession, source_dir: str, lake_root: str | None = N
     return _union(counts)
 
 
+INTEGRITY_CHECKS = [
+    ("info", "PickUpID"),
+    ("info", "DropOffID"),
+    ("info", "PaymentID"),
+    ("fhv_info", "PickUpID"),
+    ("fhv_info", "DropOffID"),
+]
+
+
+def _keys_long(df: DataFrame, keys: list[str]) -> DataFrame:
+    """(key_column, k) rows: every key of every row of `df`, one row per key column."""
+    return df.select(*[F.col(c) for c in keys]).unpivot([], keys, "key_column", "k")
+
+
 def integrity_over(star: Star) -> DataFrame:
     """NULL keys, unresolved keys and unused dimension keys per fact and key column.
 
-    Each check is one full outer join of the fact's key counts with the
-    dimension's distinct keys, then one aggregation.
+    All five checks run in one plan: each fact and each dimension is read once,
+    its keys unpivoted into (key column, key) rows; fact keys are counted, the
+    dimensions' keys made distinct, the two full-outer joined on (fact, key
+    column, key) and aggregated per check. A dimension key belongs to the fact
+    of its fleet family: for-hire keys (letter F) to fhv_info, the others to info.
     """
-    checks = [
-        ("info", "PickUpID", star.info, star.pickup, ("Y", "G")),
-        ("info", "DropOffID", star.info, star.dropoff, ("Y", "G")),
-        ("info", "PaymentID", star.info, star.payment, ("Y", "G")),
-        ("fhv_info", "PickUpID", star.fhv_info, star.pickup, ("F",)),
-        ("fhv_info", "DropOffID", star.fhv_info, star.dropoff, ("F",)),
-    ]
-    parts = []
-    for fact_name, key, fact, dim, letters in checks:
-        fact_keys = fact.groupBy(F.col(key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
-        dim_keys = dim.select(F.col(key).alias("k")).distinct().withColumn("in_dim", F.lit(True))
-        family = F.lit(False)
-        for letter in letters:
-            family = family | F.col("k").startswith(letter)
-        both = fact_keys.join(dim_keys, "k", "full_outer")
-        parts.append(
-            both.agg(
-                F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_keys"),
-                F.coalesce(
-                    F.sum(F.when(F.col("k").isNotNull() & F.col("in_dim").isNull(), F.col("n"))), F.lit(0)
-                ).cast("bigint").alias("orphan_keys"),
-                F.count_if(F.col("n").isNull() & F.col("in_dim") & family).alias("unused_dim_rows"),
-            ).select(
-                F.lit(fact_name).alias("fact"),
-                F.lit(key).alias("key_column"),
-                "null_keys",
-                "orphan_keys",
-                "unused_dim_rows",
-            )
+    fact_keys = (
+        _keys_long(star.info, ["PickUpID", "DropOffID", "PaymentID"])
+        .withColumn("fact", F.lit("info"))
+        .unionByName(_keys_long(star.fhv_info, ["PickUpID", "DropOffID"]).withColumn("fact", F.lit("fhv_info")))
+        .groupBy("fact", "key_column", "k")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    dims = (
+        _keys_long(star.pickup, ["PickUpID"])
+        .unionByName(_keys_long(star.dropoff, ["DropOffID"]))
+        .unionByName(_keys_long(star.payment, ["PaymentID"]))
+        .where(F.col("k").isNotNull())
+    )
+    dim_keys = (
+        dims.select(
+            F.when(F.col("k").startswith("F"), F.lit("fhv_info")).otherwise(F.lit("info")).alias("fact"),
+            "key_column",
+            "k",
         )
-    return _union(parts)
+        .distinct()
+        .withColumn("in_dim", F.lit(True))
+    )
+    both = fact_keys.join(dim_keys, ["fact", "key_column", "k"], "full_outer")
+    checked = both.groupBy("fact", "key_column").agg(
+        F.sum(F.when(F.col("k").isNull(), F.col("n"))).alias("null_keys"),
+        F.sum(F.when(F.col("k").isNotNull() & F.col("in_dim").isNull(), F.col("n"))).alias("orphan_keys"),
+        F.count_if(F.col("n").isNull() & F.col("in_dim")).alias("unused_dim_rows"),
+    )
+    spec = star.info.sparkSession.createDataFrame(INTEGRITY_CHECKS, "fact string, key_column string")
+    return spec.join(checked, ["fact", "key_column"], "left").select(
+        "fact",
+        "key_column",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("null_keys", "orphan_keys", "unused_dim_rows")],
+    )
 
 
 def star_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
