@@ -21,7 +21,7 @@ def _in_week(ts: str):
 
 
 def _reloaded(sources: Sources) -> Sources:
-    """The sources after week two was reloaded: some trips gone, some fares corrected."""
+    """The sources after week two was reloaded: some trips gone, some fares corrected (a change made up for the test)."""
     y = sources["yellow_record"]
     in_w = _in_week("tpep_pickup_datetime")
     y = y.where(~(in_w & (F.hour("tpep_pickup_datetime") < 6))).withColumn(
