@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
-def round_half_up(col: Column, digits: int = 3) -> Column:
+def rounding_constants(digits: int = 3) -> tuple[Column, Column]:
+    """(10^digits, 0.5) as decimal literals, for `round_half_up`."""
+    return F.lit(Decimal(10**digits)), F.lit(Decimal("0.5"))
+
+
+def round_half_up(col: Column, digits: int = 3, constants: tuple[Column, Column] | None = None) -> Column:
     """Round to `digits` decimals with halves up: floor(v * 10^d + 0.5) / 10^d.
 
     The constants are decimals, so a decimal input is rounded exactly and a
-    double input is rounded in double arithmetic.
+    double input is rounded in double arithmetic. Pass `rounding_constants()`
+    when rounding many columns, to build the literals once.
     """
-    scale = F.lit(Decimal(10**digits))
-    return F.floor(col * scale + F.lit(Decimal("0.5"))) / scale
+    scale, half = constants or rounding_constants(digits)
+    return F.floor(col * scale + half) / scale
 
 
 def exact_int(col: Column) -> Column:

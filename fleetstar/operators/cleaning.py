@@ -10,12 +10,14 @@ from pyspark.sql import types as T
 
 
 def require(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Keep rows in which none of `cols` is NULL; empty strings stay."""
-    cond = None
-    for c in cols:
-        term = F.col(c).isNotNull()
-        cond = term if cond is None else cond & term
-    return df if cond is None else df.where(cond)
+    """Keep rows in which none of `cols` is NULL; empty strings stay.
+
+    The condition is one SQL predicate, built in a single call.
+    """
+    names = list(cols)
+    if not names:
+        return df
+    return df.where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in names)))
 
 
 def conform_names(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:

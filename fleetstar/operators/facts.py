@@ -55,9 +55,9 @@ def computed_event_key(fleet: Fleet, side: EventSide, null_safe: bool = False) -
     return F.when(event_found(fleet, side, null_safe), event_key(fleet, side, ts, loc))
 
 
-def payment_found(fleet: Fleet, null_safe: bool = False) -> Column:
-    """True when a lookup of the trip's charges finds their payment row."""
-    spec = payment_columns(fleet)
+def payment_found(fleet: Fleet, null_safe: bool = False, spec=None) -> Column:
+    """True when a lookup of the trip's charges finds their payment row (`spec` from `payment_columns`)."""
+    spec = spec or payment_columns(fleet)
     required = [expr for name, expr, _ in spec if name in REQUIRED_CHARGES]
     return _all_not_null(required if null_safe else required + [F.col(fleet.optional_charge)])
 

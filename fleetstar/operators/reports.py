@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetstar.functions.calendar import in_dates
-from fleetstar.functions.numeric import min_max_scale, round_half_up
+from fleetstar.functions.numeric import min_max_scale, round_half_up, rounding_constants
 from fleetstar.operators.cleaning import require
 from fleetstar.operators.dimensions import SIDES, payment_columns
 from fleetstar.operators.facts import event_found, payment_found
@@ -102,8 +102,9 @@ def trip_detail(
     for fleet, rows in trips.items():
         ts = F.col(s.source_ts(fleet))
         kept = require(rows, fleet.fact_required).where(event_found(fleet, s, null_safe) & in_dates(ts, start, end))
-        pay = {name: expr for name, expr, _ in payment_columns(fleet)}
-        paid = payment_found(fleet, null_safe)
+        spec = payment_columns(fleet)
+        pay = {name: expr for name, expr, _ in spec}
+        paid = payment_found(fleet, null_safe, spec)
         parts.append(
             kept.select(
                 ts.alias(s.ts_out),
@@ -150,7 +151,8 @@ def figure_columns() -> list[Column]:
         exact_mean("fare_amount"),
         exact_mean("total_amount"),
     ]
-    return [round_half_up(c).cast("double").alias(name) for c, name in zip(raw, FIGURES)]
+    constants = rounding_constants()
+    return [round_half_up(c, constants=constants).cast("double").alias(name) for c, name in zip(raw, FIGURES)]
 
 
 def kpis(detail: DataFrame) -> DataFrame:
@@ -239,7 +241,8 @@ def kpis_from_pairs(pairs: DataFrame) -> DataFrame:
         _combined_mean("fare_amount"),
         _combined_mean("total_amount"),
     ]
-    figures = [round_half_up(c).cast("double").alias(name) for c, name in zip(raw, FIGURES)]
+    constants = rounding_constants()
+    figures = [round_half_up(c, constants=constants).cast("double").alias(name) for c, name in zip(raw, FIGURES)]
     return (
         pairs.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("_rows"), *figures)
         .where(F.col("_rows") > 0)

@@ -30,6 +30,14 @@ RECOMMENDED_CONF = {
 }
 
 
+# Set when building the session (PySpark reads it once per process): without recording the
+# Python call site of every column expression, building a report's plan takes a quarter of the
+# round trips to the JVM. Only error messages lose the Python line they point to.
+BUILD_TIME_CONF = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
 def apply_recommended(spark: SparkSession) -> None:
     """Set the recommended options on a running session (runtime SQL settings only)."""
     for key, value in RECOMMENDED_CONF.items():
