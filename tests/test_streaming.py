@@ -80,3 +80,11 @@ def test_streamed_landing_matches_sql(spark, odd):
     from support import assert_same_rows
 
     assert assert_same_rows(stream_bronze_trips(spark, odd), odd, BRONZE_YELLOW_RECORD_SQL) > 0
+
+
+def test_for_hire_landing_streams_too(spark, odd):
+    from fleetstar.schemas import FHV
+
+    state = tempfile.mkdtemp(prefix="stream-state-")
+    landed = land_trips_stream(spark, odd, state, fleet=FHV)
+    _same(landed, sliced_trips(read_table(spark, odd, "fhv_record"), FHV, CALENDAR))
