@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetstar.operators.cleaning import require
+from fleetstar.operators.joins import left_join_matchable
 from fleetstar.operators.dimensions import (
     DROPOFF,
     PICKUP,
@@ -78,7 +79,8 @@ def _lookup_event(trips: DataFrame, dim: DataFrame, fleet: Fleet, side: EventSid
     cond = eq(F.col(side.source_ts(fleet)), F.col("_d_ts")) & eq(F.col(side.source_loc(fleet)), F.col("_d_loc"))
     if fleet.sliced:
         cond = cond & (F.col(SLICE) == F.col("_d_slice"))
-    return trips.join(d, cond, "left").drop("_d_slice", "_d_ts", "_d_loc")
+    joined = left_join_matchable(trips, d, cond, event_found(fleet, side, null_safe))
+    return joined.drop("_d_slice", "_d_ts", "_d_loc")
 
 
 def _lookup_payment(trips: DataFrame, dim: DataFrame, fleet: Fleet, null_safe: bool) -> DataFrame:
@@ -96,7 +98,7 @@ def _lookup_payment(trips: DataFrame, dim: DataFrame, fleet: Fleet, null_safe: b
         else:
             cond = cond & (expr == other)
     drop = ["_d_slice"] + [f"_d_{name}" for name, _, _ in spec]
-    return trips.join(d, cond, "left").drop(*drop)
+    return left_join_matchable(trips, d, cond, payment_found(fleet, null_safe, spec)).drop(*drop)
 
 
 METERED_MEASURES = ["passenger_count", "trip_distance", "store_and_fwd_flag"]

@@ -19,6 +19,7 @@ from fleetstar.operators.cleaning import require
 from fleetstar.operators.dimensions import SIDES, payment_columns
 from fleetstar.operators.facts import event_found, payment_found
 from fleetstar.operators.gold import Star
+from fleetstar.operators.joins import left_join_nonnull
 from fleetstar.operators.zones import Zones
 from fleetstar.schemas import Fleet
 
@@ -44,21 +45,6 @@ FIGURES = [
 ]
 
 
-def left_join_nonnull(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """`left.join(right, key, "left")`, with the rows whose key is NULL kept out of the shuffle.
-
-    A NULL key matches nothing, but a shuffled join would still send every such
-    row to the one partition NULL hashes to; here they skip the join and get
-    NULL right-hand columns, and only rows that can match are shuffled.
-    """
-    extra = [f for f in right.schema.fields if f.name != key]
-    matched = left.where(F.col(key).isNotNull()).join(right, key, "left")
-    unmatched = left.where(F.col(key).isNull()).select(
-        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra]
-    )
-    return matched.unionByName(unmatched.select(*matched.columns))
-
-
 def event_detail(
     star: Star, side: str, start: dt.date | str, end: dt.date | str, keep_key: bool = False
 ) -> DataFrame:
