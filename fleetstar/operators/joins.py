@@ -1,10 +1,11 @@
 """Left joins that keep rows which cannot match out of the shuffle.
 
 A row whose join key holds a NULL (under plain equality) matches nothing, yet
-a shuffled join still sends all such rows to the one partition their hash
-lands in; if a third of a table lacks a zone or a charge, that is one task
-holding a third of the data. These joins route such rows around the join and
-give them NULL right-hand columns, so only rows that can match are shuffled.
+a shuffled join still sends it to the partition its key hashes to, and rows
+whose key is entirely NULL all hash alike: if a third of a table lacks its
+payment key, that is one task holding a third of the data. These joins route
+rows that cannot match around the join and give them NULL right-hand
+columns, so only rows that can match are shuffled.
 """
 
 from __future__ import annotations
