@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetstar.functions.numeric import round_half_up
 from fleetstar.operators.reports import exact_mean
+from fleetstar.operators.slicing import SLICE, sliced_trips
 from fleetstar.plans.star import CALENDAR
 from fleetstar.schemas import FLEETS
 from fleetstar.sources.tables import read_table
@@ -45,3 +46,34 @@ def hourly_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def zone_pair_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips per fleet, pickup week and (pickup zone, dropoff zone) pair, with mean distance and fare.
+
+    Trips of every fleet picked up in the calendar count, repeats included; a
+    NULL zone on either side is a value of its own. Means are rounded half up
+    to three decimals and are NULL for the for-hire fleet. Partial aggregation
+    in every task collapses busy pairs, such as those leaving the airport,
+    before the shuffle.
+    """
+    parts = []
+    for fleet in FLEETS:
+        trips = sliced_trips(read_table(spark, source_dir, fleet.table), fleet, CALENDAR)
+        if fleet.metered:
+            means = [_mean3("trip_distance").alias("avg_distance"), _mean3("fare_amount").alias("avg_fare")]
+        else:
+            means = [F.lit(None).cast("double").alias("avg_distance"), F.lit(None).cast("double").alias("avg_fare")]
+        parts.append(
+            trips.groupBy(
+                SLICE, F.col(fleet.pickup_loc).alias("PULocationID"), F.col(fleet.dropoff_loc).alias("DOLocationID")
+            )
+            .agg(F.count(F.lit(1)).alias("trips"), *means)
+            .select(
+                F.lit(fleet.name).alias("fleet"), SLICE, "PULocationID", "DOLocationID", "trips", "avg_distance", "avg_fare"
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -199,3 +199,21 @@ HOURLY_DEMAND_SQL = f"""SELECT fleet, zone AS PULocationID, h AS pickup_hour, co
   {_exact_mean("d")} AS avg_distance, {_exact_mean("f")} AS avg_fare
 FROM ({_HOURLY}) t
 GROUP BY fleet, zone, h"""
+
+
+_FLOWS = " UNION ALL ".join(
+    f"""SELECT '{fleet}' AS fleet,
+    DATE '2023-01-01' + CAST(7 * floor(date_diff('day', DATE '2023-01-01', CAST({ts} AS DATE)) / 7) AS INTEGER) AS slice_start,
+    {pu} AS pu, {do} AS do_, {d} AS d, {f} AS f FROM {table}
+  WHERE {ts} >= TIMESTAMP '2023-01-01 00:00:00' AND {ts} < TIMESTAMP '2023-02-05 00:00:00'"""
+    for fleet, table, ts, pu, do, d, f in (
+        ("yellow", "yellow_record", "tpep_pickup_datetime", "PULocationID", "DOLocationID", "trip_distance", "fare_amount"),
+        ("green", "green_record", "lpep_pickup_datetime", "PULocationID", "DOLocationID", "trip_distance", "fare_amount"),
+        ("fhv", "fhv_record", "pickup_datetime", "PUlocationID", "DOlocationID", "CAST(NULL AS DOUBLE)", "CAST(NULL AS DOUBLE)"),
+    )
+)
+
+ZONE_PAIR_FLOWS_SQL = f"""SELECT fleet, slice_start, pu AS PULocationID, do_ AS DOLocationID, count(*) AS trips,
+  {_exact_mean("d")} AS avg_distance, {_exact_mean("f")} AS avg_fare
+FROM ({_FLOWS}) t
+GROUP BY fleet, slice_start, pu, do_"""

@@ -96,3 +96,12 @@ def test_star_integrity_matches_sql(spark, request, which):
 def test_schema_validation_matches_sql(spark, request, which):
     source = request.getfixturevalue(which)
     assert assert_same_rows(P.validate_source_schema(spark, source), source, S.VALIDATE_SOURCE_SCHEMA_SQL) > 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_zone_pair_flows(spark, request, which):
+    from fleetstar.plans import demand
+    from fleetstar.plans import report_sql
+
+    source = request.getfixturevalue(which)
+    assert assert_same_rows(demand.zone_pair_flows(spark, source), source, report_sql.ZONE_PAIR_FLOWS_SQL) > 0
