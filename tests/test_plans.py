@@ -35,6 +35,7 @@ READ_ONLY = [
     quality.trip_duration_checks,
     quality.refund_trips,
     demand.hourly_demand,
+    demand.zone_pair_flows,
     sequential.fhv_fact_sequential,
 ]
 
