@@ -140,3 +140,55 @@ FROM green_record WHERE {_Y_KEPT} AND trip_type IS NOT NULL"""
 
 GOLD_INFO_KEY_NULLS_SQL = gold_info_key_nulls_sql()
 GOLD_INFO_NULL_SAFE_KEY_NULLS_SQL = gold_info_key_nulls_sql(null_safe=True)
+
+
+SILVER_YELLOW_DROPOFF_NATURAL_SQL = f"""SELECT DISTINCT {_YS} AS slice_start, tpep_dropoff_datetime AS dropoff_datetime,
+  DOLocationID {_Y} AND tpep_dropoff_datetime IS NOT NULL"""
+
+SILVER_YELLOW_PAYMENT_NATURAL_SQL = f"""SELECT DISTINCT {_YS} AS slice_start, {_TEN}, airport_fee {_Y} AND {_TEN_NOT_NULL}"""
+
+SILVER_GREEN_PICKUP_NATURAL_SQL = """SELECT DISTINCT lpep_pickup_datetime AS pickup_datetime, PULocationID
+FROM green_record WHERE lpep_pickup_datetime IS NOT NULL"""
+
+SILVER_GREEN_DROPOFF_NATURAL_SQL = """SELECT DISTINCT lpep_dropoff_datetime AS dropoff_datetime, DOLocationID
+FROM green_record WHERE lpep_dropoff_datetime IS NOT NULL"""
+
+SILVER_FHV_PICKUP_NATURAL_SQL = f"""SELECT DISTINCT {_FS} AS slice_start, pickup_datetime, PUlocationID AS PULocationID {_F}"""
+
+SILVER_FHV_DROPOFF_NATURAL_SQL = f"""SELECT DISTINCT {_FS} AS slice_start, dropOff_datetime AS dropoff_datetime,
+  DOlocationID AS DOLocationID {_F}"""
+
+_FHV_KEPT = "dispatching_base_num IS NOT NULL AND Affiliated_base_number IS NOT NULL"
+_FHV_FLAGS = """(pickup_datetime IS NULL OR PUlocationID IS NULL) AS pickup_key_null,
+  (dropOff_datetime IS NULL OR DOlocationID IS NULL) AS dropoff_key_null,
+  dispatching_base_num, Affiliated_base_number AS affiliated_base_number, SR_Flag AS sr_flag"""
+
+SILVER_FHV_INFO_KEY_NULLS_SQL = f"""SELECT {_FS} AS slice_start, {_FHV_FLAGS} {_F} AND {_FHV_KEPT}"""
+
+GOLD_FHV_INFO_KEY_NULLS_SQL = f"""SELECT {_FHV_FLAGS} {_F} AND {_FHV_KEPT}"""
+
+_TRIP_FLAGS_Y = f"""(tpep_pickup_datetime IS NULL OR PULocationID IS NULL) AS pickup_key_null,
+  (tpep_dropoff_datetime IS NULL OR DOLocationID IS NULL) AS dropoff_key_null,
+  NOT ({_TEN_NOT_NULL} AND airport_fee IS NOT NULL) AS payment_key_null"""
+
+SILVER_YELLOW_TRIPINFO_KEY_NULLS_SQL = f"""SELECT {_YS} AS slice_start, VendorID, {_TRIP_FLAGS_Y},
+  passenger_count, trip_distance, store_and_fwd_flag
+{_Y} AND {_Y_KEPT}"""
+
+SILVER_GREEN_TRIPINFO_KEY_NULLS_SQL = f"""SELECT VendorID,
+  (lpep_pickup_datetime IS NULL OR PULocationID IS NULL) AS pickup_key_null,
+  (lpep_dropoff_datetime IS NULL OR DOLocationID IS NULL) AS dropoff_key_null,
+  NOT ({_TEN_NOT_NULL} AND ehail_fee IS NOT NULL) AS payment_key_null,
+  passenger_count, trip_distance, store_and_fwd_flag, trip_type
+FROM green_record WHERE {_Y_KEPT} AND trip_type IS NOT NULL"""
+
+GOLD_DROPOFF_NATURAL_SQL = f"""WITH dropoffs AS (
+  SELECT DISTINCT {_YS} AS s, tpep_dropoff_datetime AS ts, DOLocationID AS loc, 'Y' AS fl {_Y} AND tpep_dropoff_datetime IS NOT NULL
+  UNION ALL SELECT DISTINCT NULL, lpep_dropoff_datetime, DOLocationID, 'G' FROM green_record WHERE lpep_dropoff_datetime IS NOT NULL
+  UNION ALL SELECT DISTINCT {_FS}, dropOff_datetime, DOlocationID, 'F' {_F}
+)
+SELECT d.ts AS dropoff_datetime, d.loc AS DOLocationID, z.longitude, z.latitude
+FROM dropoffs d LEFT JOIN long_lat z ON z.LocationID = d.loc"""
+
+GOLD_PAYMENT_BLANK_FEES_NATURAL_SQL = f"""SELECT {_TEN}, CAST(NULL AS DOUBLE) AS airport_fee, CAST(NULL AS DOUBLE) AS ehail_fee
+FROM ({GOLD_PAYMENT_NATURAL_SQL})"""

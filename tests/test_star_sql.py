@@ -31,6 +31,18 @@ CASES = [
     (P.gold_payment_table, S.GOLD_PAYMENT_NATURAL_SQL, "drop"),
     (P.gold_info_table, S.GOLD_INFO_KEY_NULLS_SQL, "flags"),
     (P.gold_info_null_safe, S.GOLD_INFO_NULL_SAFE_KEY_NULLS_SQL, "flags"),
+    (P.silver_yellow_dropoff, S.SILVER_YELLOW_DROPOFF_NATURAL_SQL, "drop"),
+    (P.silver_yellow_payment, S.SILVER_YELLOW_PAYMENT_NATURAL_SQL, "drop"),
+    (P.silver_yellow_tripinfo, S.SILVER_YELLOW_TRIPINFO_KEY_NULLS_SQL, "flags"),
+    (P.silver_green_pickup, S.SILVER_GREEN_PICKUP_NATURAL_SQL, "drop"),
+    (P.silver_green_dropoff, S.SILVER_GREEN_DROPOFF_NATURAL_SQL, "drop"),
+    (P.silver_green_tripinfo, S.SILVER_GREEN_TRIPINFO_KEY_NULLS_SQL, "flags"),
+    (P.silver_fhv_pickup, S.SILVER_FHV_PICKUP_NATURAL_SQL, "drop"),
+    (P.silver_fhv_dropoff, S.SILVER_FHV_DROPOFF_NATURAL_SQL, "drop"),
+    (P.silver_fhv_info, S.SILVER_FHV_INFO_KEY_NULLS_SQL, "flags"),
+    (P.gold_dropoff, S.GOLD_DROPOFF_NATURAL_SQL, "drop"),
+    (P.gold_fhv_info_table, S.GOLD_FHV_INFO_KEY_NULLS_SQL, "flags"),
+    (P.gold_payment_blank_fees, S.GOLD_PAYMENT_BLANK_FEES_NATURAL_SQL, "drop"),
 ]
 
 
