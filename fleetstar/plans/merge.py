@@ -66,8 +66,14 @@ class GoldStore:
         )
 
     def read(self, name: str) -> DataFrame:
-        """One gold table, all slices, in its published column order."""
-        return self.lake.read_sliced("gold", name, self.schemas[name]).select(*GOLD_COLUMNS[name])
+        """One gold table, all slices, in its published column order.
+
+        A store opened on tables an earlier run wrote takes their schema from
+        the stored files.
+        """
+        if name in self.schemas:
+            return self.lake.read_sliced("gold", name, self.schemas[name]).select(*GOLD_COLUMNS[name])
+        return self.lake.spark.read.parquet(self.lake.path("gold", name)).select(*GOLD_COLUMNS[name])
 
     def star(self) -> Star:
         return Star(**{name: self.read(name) for name in GOLD_TABLES})

@@ -60,3 +60,19 @@ def test_merge_of_unchanged_sources_changes_nothing(spark, sf001):
     merge_week(store, sources, WEEK)
     for name in GOLD_TABLES:
         assert sorted(map(tuple, store.read(name).collect()), key=str) == sorted(map(tuple, snapshot[name]), key=str)
+
+
+def test_merge_resumes_on_a_store_opened_later(spark, sf001):
+    from fleetstar.plans.merge import GoldStore
+
+    sources = Sources.parquet(spark, sf001)
+    lake = run_lake(spark, "test-merge-reopen")
+    first = build_store(sources, lake)
+    expected = {name: first.read(name).count() for name in GOLD_TABLES}
+    reopened = GoldStore(lake)
+    changed = _reloaded(sources)
+    merge_week(reopened, changed, WEEK)
+    rebuilt = build_gold(build_silver(changed, CALENDAR), Zones(changed["long_lat"])).tables()
+    for name in GOLD_TABLES:
+        _same(reopened.read(name), rebuilt[name])
+    assert reopened.read("fhv_info").count() <= expected["fhv_info"]
