@@ -47,6 +47,11 @@ def publish_tables(star: Star, warehouse: Warehouse) -> DataFrame:
     return out
 
 
+def read_star(warehouse: Warehouse) -> Star:
+    """The five published tables as a star, for the `*_over` reports."""
+    return Star(**{name: warehouse.read(name) for name in GOLD_TABLES})
+
+
 def publish_star(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the star from the sources and load it into the warehouse, reporting what was loaded."""
     require_valid_sources(spark, source_dir)

@@ -38,3 +38,19 @@ def test_csv_round_trip_keeps_nulls_and_blanks(spark, odd):
     assert back.exceptAll(trips).count() == 0 and trips.exceptAll(back).count() == 0
     with open(next(p for p in __import__("glob").glob(target + "/part-*.csv")), encoding="utf-8") as fh:
         assert fh.readline().strip().split(",") == trips.columns
+
+
+def test_reports_over_the_published_star_equal_the_source_reports(spark, odd):
+    from fleetstar.operators import reports as R
+    from fleetstar.plans import publish
+    from fleetstar.plans import reports as P
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), database="wh_reports")
+    publish.publish_tables(P.source_star(spark, odd), wh).collect()
+    star = publish.read_star(wh)
+    for side in ("pickup", "dropoff"):
+        over = R.kpis(R.event_detail(star, side, "2023-01-01", "2023-01-10"))
+        direct = P.pickup_kpis(spark, odd) if side == "pickup" else P.dropoff_kpis(spark, odd)
+        assert sorted(map(tuple, over.collect())) == sorted(map(tuple, direct.collect()))
+    weekly_over = sorted(map(tuple, P.weekly_kpis_over(star).collect()), key=str)
+    assert weekly_over == sorted(map(tuple, P.weekly_kpis(spark, odd).collect()), key=str)
