@@ -38,6 +38,14 @@ BUILD_TIME_CONF = {
 }
 
 
+def recommended_builder(builder: SparkSession.Builder | None = None) -> SparkSession.Builder:
+    """A session builder carrying the recommended and build-time settings."""
+    builder = builder or SparkSession.builder
+    for key, value in {**RECOMMENDED_CONF, **BUILD_TIME_CONF}.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def apply_recommended(spark: SparkSession) -> None:
     """Set the recommended options on a running session (runtime SQL settings only)."""
     for key, value in RECOMMENDED_CONF.items():
