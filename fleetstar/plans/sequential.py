@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstar.operators.joins import left_join_matchable
 from fleetstar.operators.sequence import checked_rank, number_groups
 from fleetstar.schemas import FHV
 from fleetstar.sources.tables import read_table
@@ -21,8 +20,10 @@ def _with_key(trips: DataFrame, ts: str, loc: str, key: str) -> DataFrame:
     ranks = number_groups(trips, ts, loc, "_r").select(
         F.col(ts).alias("_k_ts"), F.col(loc).alias("_k_loc"), "_r"
     )
-    cond = (F.col(ts) == F.col("_k_ts")) & (F.col(loc) == F.col("_k_loc"))
-    joined = left_join_matchable(trips, ranks, cond, F.col(ts).isNotNull() & F.col(loc).isNotNull())
+    # A trip lacking its zone still spreads over partitions by its time; only the few lacking both
+    # share one, which adaptive execution splits as a skewed left side. Routing them around the join
+    # would read the trips a second time.
+    joined = trips.join(ranks, (F.col(ts) == F.col("_k_ts")) & (F.col(loc) == F.col("_k_loc")), "left")
     label = F.concat(F.lit("F"), F.date_format(F.col(ts), "yyyyMM"), checked_rank(F.col("_r")))
     return joined.withColumn(key, F.when(F.col("_r").isNotNull(), label)).drop("_k_ts", "_k_loc", "_r")
 
