@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetstar.operators.cleaning import first_missing
+from fleetstar.operators.cleaning import first_missing, preview
 from fleetstar.operators.gold import Star
 from fleetstar.operators.profiling import duplicate_summary, null_profile as profile_nulls
 from fleetstar.operators.slicing import SLICE, fleet_trips, sliced_trips
@@ -336,9 +336,4 @@ def validate_source_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def trip_preview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     """The first n yellow trips by pickup time then every other column, ascending with NULLs first, ranked."""
-    trips = read_table(spark, source_dir, YELLOW.table)
-    order = [F.col(YELLOW.pickup_ts).asc_nulls_first()] + [
-        F.col(c).asc_nulls_first() for c in trips.columns if c != YELLOW.pickup_ts
-    ]
-    top = trips.orderBy(*order).limit(n)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), *trips.columns)
+    return preview(read_table(spark, source_dir, YELLOW.table), n, first=YELLOW.pickup_ts)

@@ -41,3 +41,4 @@ def test_calendar_spine_is_its_slice_starts(spark):
     assert cal.end == dt.date(2023, 2, 5)
     with pytest.raises(ValueError):
         cal.check_start("2023-01-02")
+
