@@ -25,7 +25,7 @@ from heapq import merge
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -47,6 +47,10 @@ class Rule:
         """Shingles that two sets of sizes a and b must share to link."""
         return -(-self.like * (a + b) // (self.like + self.of))
 
+    def may_lack(self) -> Column:
+        """Shingles of a set of `size` that a linked one may not hold."""
+        return F.expr(f"size * {self.of - self.like} div {self.of}")
+
     def first_sizes(self, up_to: int = 2**31) -> np.ndarray:
         """First size of each size class; sizes that can link lie in the same class or the next."""
         starts = [1]
@@ -125,10 +129,10 @@ def _numbers(column) -> Iterator[np.ndarray]:
         yield np.asarray(value.values).view(np.uint64)
 
 
-def _shared_counts(held: DataFrame) -> DataFrame:
-    """key, own: how many of the tokens (key, token) of each set no other set holds (sets without any are left out)."""
-    holders = held.groupBy("token").agg(F.min("key").alias("key"), F.max("key").alias("last"))
-    return holders.where("key = last").groupBy("key").agg(F.count("*").alias("own"))
+def _own_counts(held: DataFrame, *group: str) -> DataFrame:
+    """key, own: how many tokens (key, token) of each set no other set of its group holds; sets without any are left out."""
+    holders = held.groupBy(*group, "token").agg(F.min("key").alias("key"), F.max("key").alias("last"))
+    return holders.where("key = last").groupBy(*group, "key").agg(F.count("*").alias("own"))
 
 
 def shingle_sets(docs: DataFrame, rule: Rule) -> DataFrame:
@@ -160,17 +164,15 @@ def possible_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
     """key, size, shared, tokens: one row for each distinct set that may have a link."""
     distinct = sets.where("size > 0").groupBy("key").agg(F.first("size").alias("size"), F.min("doc_id").alias("doc_id"))
     sampled = _tokens(ids_and_bytes(docs), rule, 4).select("key", F.explode("tokens").alias("token"))
-    # A linked set holds at least like/of of this one's shingles.
-    may_lack = F.expr(f"size * {rule.of - rule.like} div {rule.of}")
     own = F.coalesce("own", F.lit(0))
-    left = distinct.join(_shared_counts(sampled), "key", "left").where(own <= may_lack).select("doc_id", "key")
+    left = distinct.join(_own_counts(sampled), "key", "left").where(own <= rule.may_lack()).select("doc_id", "key")
     texts = ids_and_bytes(docs).join(left, "doc_id")
     # Read several times below; a row repeated under one id counts once.
     tokens = _tokens(texts, rule).dropDuplicates(["key"]).checkpoint()
-    counts = _shared_counts(tokens.select("key", F.explode("tokens").alias("token")))
+    counts = _own_counts(tokens.select("key", F.explode("tokens").alias("token")))
     return (
         tokens.join(counts, "key", "left")
-        .where(own <= may_lack)
+        .where(own <= rule.may_lack())
         .select("key", "size", (F.col("size") - own).alias("shared"), "tokens")
     )
 
@@ -250,17 +252,27 @@ def link_sets(sets: DataFrame, rule: Rule) -> DataFrame:
     edges = linked(stars, sets, rule).checkpoint()
     known = components(edges)
     label = F.coalesce("label", "key")
-    rows = every.join(known, "key", "left").select("part", "key", "size", "shared", label.alias("label"))
+    rows = every.join(known, "key", "left").select("part", "centre", "key", "size", label.alias("label"))
     open_parts = rows.groupBy("part").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b").select("part")
     rows = rows.join(open_parts, "part")
-    other = rows.select("part", *[F.col(c).alias(f"{c}_2") for c in ("key", "size", "shared", "label")])
+    # Sets with a part in common have its centre in common, so what counts now is sharing among sets of one centre.
+    members = rows.select("centre", "key").distinct().join(sets.select("key", F.explode("tokens").alias("token")), "key")
+    own = F.coalesce("own", F.lit(0))
+    rows = (
+        rows.join(_own_counts(members, "centre"), ["centre", "key"], "left")
+        .where(own <= rule.may_lack())
+        .select("part", "key", "size", "label", (F.col("size") - own).alias("shared"))
+    )
+    # Sets that share several parts are paired in the first of them only.
+    rows = rows.join(rows.groupBy("key").agg(F.collect_set("part").alias("parts")), "key").checkpoint()
+    first = F.array_min(F.array_intersect("parts", "parts_2")) == F.col("part")
+    other = rows.select("part", *[F.col(c).alias(f"{c}_2") for c in ("key", "size", "shared", "label", "parts")])
     # Both must share enough shingles with anyone at all to share them with each other.
     enough = rule.like * (F.col("size") + F.col("size_2")) <= (rule.like + rule.of) * F.least("shared", "shared_2")
     pairs = (
         rows.join(other, "part")
-        .where((F.col("key") < F.col("key_2")) & (F.col("label") != F.col("label_2")) & enough)
+        .where((F.col("key") < F.col("key_2")) & (F.col("label") != F.col("label_2")) & enough & first)
         .select(F.col("key").alias("query"), F.col("key_2").alias("member"))
-        .distinct()
     )
     return components(edges.union(linked(pairs, sets, rule)))
 
