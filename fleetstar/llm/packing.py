@@ -23,7 +23,7 @@ WINDOW = 2048
 # A source waits until it may send this many tokens, so windows aren't cut into crumbs.
 MIN_PIECE = 256
 BIN_TOKENS = 4_000_000
-MAX_CACHED = 600_000
+MAX_CACHED = 1_000_000
 
 
 class WordTokenizer:
@@ -38,10 +38,15 @@ class WordTokenizer:
         """Ids as little-endian 16-bit numbers, each text closed by the end id."""
         cut, known = [t.split() for t in texts], self.known
         fresh = list({w for words in cut for w in words if w not in known})
-        for at in range(0, len(fresh), 20_000):
-            part = fresh[at : at + 20_000]
-            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
-            known.update((w, np.array(e.ids, "<u2").tobytes()) for w, e in zip(part, found))
+        # One call for many words costs far less than a call for each.
+        for at in range(0, len(fresh), 1000):
+            part = fresh[at : at + 1000]
+            letters = [w.decode("utf-8", "replace") for w in part]
+            found = self.tokenizer.encode(" ".join(letters), add_special_tokens=False)
+            begins = np.cumsum([0] + [len(w) + 1 for w in letters])
+            edges = np.searchsorted([start for start, _ in found.offsets], begins).tolist()
+            ids = np.array(found.ids, "<u2").tobytes()
+            known.update((w, ids[2 * a : 2 * b]) for w, a, b in zip(part, edges, edges[1:]))
         out = [b"".join([known[w] for w in words]) + self.end for words in cut]
         if len(known) > MAX_CACHED:
             known.clear()
