@@ -230,6 +230,45 @@ def fhv_base_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def base_affiliation_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips that for-hire bases dispatched for another base, per week and pair, beside those of the week before.
+
+    Base numbers are compared in upper case without outer spaces. A pair is listed in every week it has
+    trips in and in the one after, so an affiliation that ended shows once with 0 trips. The first week
+    has no week before (NULL). base_trips counts all trips of the dispatching base in the week.
+    """
+    base, other = (
+        F.nullif(F.upper(F.trim(F.col(c))), F.lit("")) for c in ("dispatching_base_num", "Affiliated_base_number")
+    )
+    # Few bases and weeks: one row per pair and week is all that is left after this.
+    counts = (
+        sliced_trips(read_table(spark, source_dir, FHV.table), FHV, CALENDAR)
+        .groupBy(SLICE, base.alias("dispatching_base_num"), other.alias("affiliated_base_number"))
+        .agg(F.count(F.lit(1)).alias("trips"))
+        .where("dispatching_base_num IS NOT NULL")
+    )
+    totals = counts.groupBy(SLICE, "dispatching_base_num").agg(F.sum("trips").alias("base_trips"))
+    elsewhere = counts.where("affiliated_base_number <> dispatching_base_num")
+    names, starts = ["dispatching_base_num", "affiliated_base_number"], CALENDAR.starts()
+    following = elsewhere.where(F.col(SLICE) < F.lit(starts[-1])).select(
+        F.date_add(SLICE, CALENDAR.days).alias(SLICE), *names, F.lit(0).alias("trips"), F.col("trips").alias("previous")
+    )
+    return (
+        elsewhere.select(SLICE, *names, "trips", F.lit(0).alias("previous"))
+        .union(following)
+        .groupBy(SLICE, *names)
+        .agg(F.sum("trips").alias("trips"), F.sum("previous").alias("previous"))
+        .join(totals, [SLICE, "dispatching_base_num"], "left")
+        .select(
+            SLICE,
+            *names,
+            "trips",
+            F.when(F.col(SLICE) > F.lit(starts[0]), F.col("previous")).alias("previous_trips"),
+            F.coalesce("base_trips", F.lit(0)).alias("base_trips"),
+        )
+    )
+
+
 def trip_duration_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per fleet and pickup week: trips, and those whose dropoff is NULL, before, equal to, or over a day after the pickup."""
     parts = []

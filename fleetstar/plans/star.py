@@ -175,7 +175,9 @@ def read_bronze(lake: Lake) -> Sources:
     return Sources(frames)
 
 
-def write_silver(bronze: Sources, lake: Lake, method: str = "computed") -> LayerReport:
+def write_silver(
+    bronze: Sources, lake: Lake, method: str = "computed", calendar: WeekCalendar = CALENDAR
+) -> LayerReport:
     """Silver tables from landed bronze; the sliced fleets' tables are written by slice."""
     report = LayerReport()
     jobs: dict[str, Callable[[], object]] = {}
@@ -183,7 +185,7 @@ def write_silver(bronze: Sources, lake: Lake, method: str = "computed") -> Layer
         trips = bronze[fleet.table]
         for name, df in build_fleet_silver(trips, fleet, method).items():
             if fleet.sliced:
-                jobs[name] = partial(lake.write_sliced, df, "silver", name, CALENDAR)
+                jobs[name] = partial(lake.write_sliced, df, "silver", name, calendar)
             else:
                 jobs[name] = partial(lake.write, df, "silver", name)
             report.schemas[name] = df.schema
@@ -237,7 +239,7 @@ def run_month(
     """Raw to silver to gold for the whole month, each layer written and then read back."""
     bronze = land_bronze(sources, lake, calendar)
     landed = read_bronze(lake)
-    silver = write_silver(landed, lake)
+    silver = write_silver(landed, lake, calendar=calendar)
     star = build_gold(read_silver(lake, silver), Zones(landed["long_lat"]))
     gold = write_gold(star, lake)
     return MonthRun(lake, bronze, silver, gold, read_gold(lake, gold))

@@ -36,6 +36,11 @@ def read_whole_table(
     return _reader(spark, url, properties).option("dbtable", table).load()
 
 
+def quote_for(url: str) -> str:
+    """The mark around column names: MySQL and MariaDB read a double-quoted name as a text."""
+    return "`" if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
+
+
 def slice_predicates(
     ts_column: str, calendar: WeekCalendar, starts: Iterable | None = None, quote: str = '"'
 ) -> list[str]:
@@ -58,11 +63,11 @@ def read_slices(
     calendar: WeekCalendar,
     starts: Iterable | None = None,
     properties: Mapping[str, str] | None = None,
-    quote: str = '"',
+    quote: str | None = None,
 ) -> DataFrame:
     """The rows of the chosen slices (all of them by default), one Spark task per slice."""
     props = dict(properties or {})
-    predicates = slice_predicates(ts_column, calendar, starts, quote)
+    predicates = slice_predicates(ts_column, calendar, starts, quote or quote_for(url))
     return spark.read.jdbc(url, table, predicates=predicates, properties=props)
 
 

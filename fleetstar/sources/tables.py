@@ -10,6 +10,7 @@ silently re-typed, and Parquet reads only the columns a plan uses.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,10 @@ from pyspark.sql import types as T
 from fleetstar.schemas import SOURCE_SCHEMAS
 
 
+# Footers read at the same time; each is a small Spark job.
+FOOTER_READERS = 16
+
+
 def table_path(base_dir: str, table: str) -> str:
     return os.path.join(base_dir, f"{table}.parquet")
 
@@ -28,9 +33,15 @@ def read_table(spark: SparkSession, base_dir: str, table: str, schema: T.StructT
     return spark.read.schema(schema).parquet(table_path(base_dir, table))
 
 
-def found_schema(spark: SparkSession, base_dir: str, table: str) -> T.StructType:
-    """The schema the stored files carry, read from the Parquet footers only."""
-    return spark.read.parquet(table_path(base_dir, table)).schema
+def found_schemas(spark: SparkSession, base_dir: str, table: str) -> list[T.StructType]:
+    """Every distinct schema among the table's files, read from the footer of each.
+
+    A merged schema would hide a column that only some files lack, so each file is asked.
+    """
+    files = sorted(spark.read.parquet(table_path(base_dir, table)).inputFiles())
+    with ThreadPoolExecutor(max_workers=FOOTER_READERS) as pool:
+        found = pool.map(lambda file: spark.read.parquet(file).schema, files)
+        return list({schema.json(): schema for schema in found}.values())
 
 
 class Sources:
@@ -52,7 +63,7 @@ class Sources:
         calendar,
         properties: dict[str, str] | None = None,
         starts=None,
-        quote: str = '"',
+        quote: str | None = None,
     ) -> "Sources":
         """The four raw tables from a source database: the sliced fleets read one Spark task per slice
         (all slices, or those in `starts`), green trips and zones whole, each conformed to its declared schema.

@@ -1,7 +1,7 @@
 """Checking landed sources against their declared schemas before anything is built from them.
 
-Only the Parquet footers are read, so the check costs the same whatever the
-size of the tables. Names match without regard to case, as Spark resolves them.
+Only the Parquet footers are read, those of all files, so the check's cost follows
+the number of files and not their size. Names match without regard to case, as Spark resolves them.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from fleetstar.schemas import SOURCE_SCHEMAS
-from fleetstar.sources.tables import found_schema
+from fleetstar.sources.tables import found_schemas
 
 
 def schema_report(declared: T.StructType, found: T.StructType, table: str) -> list[tuple]:
@@ -42,11 +42,18 @@ class SchemaMismatch(ValueError):
 
 
 def check_sources(spark: SparkSession, source_dir: str, tables=VALIDATED_TABLES) -> list[tuple]:
-    """Compare every source's stored schema with its declared one (file footers only; no data is read)."""
-    rows = []
+    """Compare the schema of every file of every source with the declared one (footers only; no data is read).
+
+    One row per column; where files differ, it tells of one that departs from the declaration.
+    """
+    rows: dict[tuple, tuple] = {}
     for table in tables:
-        rows += schema_report(SOURCE_SCHEMAS[table], found_schema(spark, source_dir, table), table)
-    return rows
+        for found in found_schemas(spark, source_dir, table):
+            for row in schema_report(SOURCE_SCHEMAS[table], found, table):
+                key = table, row[1].lower()
+                if key not in rows or rows[key][4] == "ok":
+                    rows[key] = row
+    return list(rows.values())
 
 
 def require_valid_sources(spark: SparkSession, source_dir: str, tables=VALIDATED_TABLES) -> None:
