@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from fleetstar.operators.zones import bounded_broadcast
 from fleetstar.llm.texts import columns_of, follow, hash_words, ids_and_bytes, mix
 
 # Sets compared with one other set by one task.
@@ -165,8 +166,8 @@ def possible_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
     distinct = sets.where("size > 0").groupBy("key").agg(F.first("size").alias("size"), F.min("doc_id").alias("doc_id"))
     sampled = _tokens(ids_and_bytes(docs), rule, 4).select("key", F.explode("tokens").alias("token"))
     own = F.coalesce("own", F.lit(0))
-    left = distinct.join(_own_counts(sampled), "key", "left").where(own <= rule.may_lack()).select("doc_id", "key")
-    texts = ids_and_bytes(docs).join(left, "doc_id")
+    left = distinct.join(_own_counts(sampled), "key", "left").where(own <= rule.may_lack()).select("doc_id").checkpoint()
+    texts = ids_and_bytes(docs).join(bounded_broadcast(left), "doc_id")
     # Read several times below; a row repeated under one id counts once.
     tokens = _tokens(texts, rule).dropDuplicates(["key"]).checkpoint()
     counts = _own_counts(tokens.select("key", F.explode("tokens").alias("token")))
@@ -228,9 +229,25 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def with_labels(every: DataFrame, known: DataFrame) -> DataFrame:
+    """part, centre, key, size, label, around: the labels of the set and of its part's centre, their own keys if they have none."""
+    named = known.select(F.col("key").alias("centre"), F.col("label").alias("around"))
+    return (
+        every.select("part", F.col("centre.key").alias("centre"), "key", "size")
+        .join(known, "key", "left")
+        .join(named, "centre", "left")
+        .withColumns({"label": F.coalesce("label", "key"), "around": F.coalesce("around", "centre")})
+    )
+
+
+def still_open(rows: DataFrame) -> DataFrame:
+    """The rows of those parts whose sets don't all have the same label yet."""
+    parts = rows.groupBy("part").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b")
+    return rows.join(parts.select("part"), "part")
+
+
 def link_sets(sets: DataFrame, rule: Rule) -> DataFrame:
     """key, label for every set of `possible_sets` that has a link."""
-
     first_sizes = rule.first_sizes()
 
     def parts(batches):
@@ -247,21 +264,28 @@ def link_sets(sets: DataFrame, rule: Rule) -> DataFrame:
     rank = F.struct((F.col("size") - F.col("shared")).alias("own"), "key")
     groups = every.groupBy("part").agg(F.min(rank).alias("low"), F.max(rank).alias("high")).where("low < high")
     # Rows of groups with several members, read again below.
-    every = every.join(groups.select("part", F.col("low.key").alias("centre")), "part").checkpoint()
-    stars = every.where("key <> centre").select(F.col("centre").alias("query"), F.col("key").alias("member")).distinct()
+    every = every.join(groups.select("part", F.col("low").alias("centre")), "part").checkpoint()
+    # Each set against one centre, the most ordinary of those it meets; then against the centres it isn't connected with.
+    stars = (
+        every.groupBy("key")
+        .agg(F.min("centre").alias("centre"))
+        .select(F.col("centre.key").alias("query"), F.col("key").alias("member"))
+        .where("query <> member")
+    )
     edges = linked(stars, sets, rule).checkpoint()
-    known = components(edges)
-    label = F.coalesce("label", "key")
-    rows = every.join(known, "key", "left").select("part", "centre", "key", "size", label.alias("label"))
-    open_parts = rows.groupBy("part").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b").select("part")
-    rows = rows.join(open_parts, "part")
-    # Sets with a part in common have its centre in common, so what counts now is sharing among sets of one centre.
-    members = rows.select("centre", "key").distinct().join(sets.select("key", F.explode("tokens").alias("token")), "key")
+    rows = with_labels(every, components(edges))
+    others = rows.where("label <> around").select(F.col("centre").alias("query"), F.col("key").alias("member")).distinct()
+    edges = edges.union(linked(others, sets, rule)).checkpoint()
+    rows = still_open(with_labels(every, components(edges)))
+    # Sets with a part in common have its centre in common, so what counts now is sharing among the sets around one
+    # centre or others linked to it.
+    members = rows.select("around", "key").distinct().join(sets.select("key", F.explode("tokens").alias("token")), "key")
     own = F.coalesce("own", F.lit(0))
-    rows = (
-        rows.join(_own_counts(members, "centre"), ["centre", "key"], "left")
+    rows = still_open(
+        rows.join(_own_counts(members, "around"), ["around", "key"], "left")
         .where(own <= rule.may_lack())
         .select("part", "key", "size", "label", (F.col("size") - own).alias("shared"))
+        .checkpoint()
     )
     # Sets that share several parts are paired in the first of them only.
     rows = rows.join(rows.groupBy("key").agg(F.collect_set("part").alias("parts")), "key").checkpoint()
