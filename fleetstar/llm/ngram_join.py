@@ -52,6 +52,10 @@ class Rule:
         """Shingles of a set of `size` that a linked one may not hold."""
         return F.expr(f"size * {self.of - self.like} div {self.of}")
 
+    def enough(self, size, other_size, shared) -> Column:
+        """Whether a set that shares `shared` shingles with anyone can link with one of `other_size`."""
+        return self.like * (F.col(size) + F.col(other_size)) <= (self.like + self.of) * shared
+
     def first_sizes(self, up_to: int = 2**31) -> np.ndarray:
         """First size of each size class; sizes that can link lie in the same class or the next."""
         starts = [1]
@@ -230,10 +234,10 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def with_labels(every: DataFrame, known: DataFrame) -> DataFrame:
-    """part, centre, key, size, label, around: the labels of the set and of its part's centre, their own keys if they have none."""
+    """part, centre, key, size, smallest, label, around: the labels of the set and of its part's centre, their own keys if they have none."""
     named = known.select(F.col("key").alias("centre"), F.col("label").alias("around"))
     return (
-        every.select("part", F.col("centre.key").alias("centre"), "key", "size")
+        every.select("part", F.col("centre.key").alias("centre"), "key", "size", "smallest")
         .join(known, "key", "left")
         .join(named, "centre", "left")
         .withColumns({"label": F.coalesce("label", "key"), "around": F.coalesce("around", "centre")})
@@ -262,9 +266,14 @@ def link_sets(sets: DataFrame, rule: Rule) -> DataFrame:
     every = sets.mapInArrow(parts, "part long, key long, size long, shared long")
     # The most ordinary member shares most of its shingles; found without gathering the group.
     rank = F.struct((F.col("size") - F.col("shared")).alias("own"), "key")
-    groups = every.groupBy("part").agg(F.min(rank).alias("low"), F.max(rank).alias("high")).where("low < high")
-    # Rows of groups with several members, read again below.
-    every = every.join(groups.select("part", F.col("low").alias("centre")), "part").checkpoint()
+    groups = (
+        every.groupBy("part")
+        .agg(F.min(rank).alias("centre"), F.max(rank).alias("last"), F.min("size").alias("smallest"))
+        .where("centre < last")
+        .drop("last")
+    )
+    # Rows of groups with several members, less those that even the smallest member is too large for.
+    every = every.join(groups, "part").where(rule.enough("size", "smallest", F.col("shared"))).checkpoint()
     # Each set against one centre, the most ordinary of those it meets; then against the centres it isn't connected with.
     stars = (
         every.groupBy("key")
@@ -283,8 +292,9 @@ def link_sets(sets: DataFrame, rule: Rule) -> DataFrame:
     own = F.coalesce("own", F.lit(0))
     rows = still_open(
         rows.join(_own_counts(members, "around"), ["around", "key"], "left")
-        .where(own <= rule.may_lack())
-        .select("part", "key", "size", "label", (F.col("size") - own).alias("shared"))
+        .withColumn("shared", F.col("size") - own)
+        .where(rule.enough("size", "smallest", F.col("shared")))
+        .select("part", "key", "size", "label", "shared")
         .checkpoint()
     )
     # Sets that share several parts are paired in the first of them only.
@@ -292,7 +302,7 @@ def link_sets(sets: DataFrame, rule: Rule) -> DataFrame:
     first = F.array_min(F.array_intersect("parts", "parts_2")) == F.col("part")
     other = rows.select("part", *[F.col(c).alias(f"{c}_2") for c in ("key", "size", "shared", "label", "parts")])
     # Both must share enough shingles with anyone at all to share them with each other.
-    enough = rule.like * (F.col("size") + F.col("size_2")) <= (rule.like + rule.of) * F.least("shared", "shared_2")
+    enough = rule.enough("size", "size_2", F.least("shared", "shared_2"))
     pairs = (
         rows.join(other, "part")
         .where((F.col("key") < F.col("key_2")) & (F.col("label") != F.col("label_2")) & enough & first)
