@@ -192,6 +192,7 @@ def linked(pairs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
         a = queries.column("centre").slice(0, 1).to_pylist() * len(found)
         return pa.table({"a": pa.array(a, pa.int64()), "b": members.column("member").take(pa.array(found, pa.int64()))})
 
+    pairs = pairs.checkpoint()  # read twice
     blocks = pairs.groupBy("query").agg((1 + F.floor(F.count("*") / BLOCK)).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int").alias("block")
     members = (
