@@ -116,10 +116,10 @@ def _ring_sums(ring: Column, ox: Column, oy: Column) -> Column:
     a = sum(c), sx = sum((x0 + x1) * c), sy = sum((y0 + y1) * c) with
     c = x0 * y1 - x1 * y0 over consecutive vertices; a is twice the signed area.
     """
-    n = F.size(ring)
+    edge_count = F.greatest(F.size(ring) - 1, F.lit(0))
     edges = F.zip_with(
-        F.slice(ring, 1, n - 1),
-        F.slice(ring, 2, n - 1),
+        F.slice(ring, 1, edge_count),
+        F.slice(ring, 2, edge_count),
         lambda p, q: F.struct(
             (p["x"] - ox).alias("x0"),
             (p["y"] - oy).alias("y0"),
@@ -141,14 +141,14 @@ def _ring_sums(ring: Column, ox: Column, oy: Column) -> Column:
 
 
 def polygon_centroid(polygons: Column) -> Column:
-    """Area-weighted centroid struct(x, y) of a multi-part polygon with holes; NULL fields for zero area.
+    """Area-weighted centroid struct(x, y) of a multi-part polygon with holes; NULL fields for zero area or no vertices.
 
     Each ring's area counts positive for a shell and negative for a hole whatever
     its vertex direction: with w = sign(a) for shells and -sign(a) for holes,
     x = sum(w * sx) / (3 * sum(w * a)). Coordinates are taken relative to the
     zone's first vertex to keep precision.
     """
-    first = polygons[0][0][0]
+    first = F.get(F.flatten(F.flatten(polygons)), F.lit(0))
     ox, oy = first["x"], first["y"]
     rings = F.flatten(
         F.transform(

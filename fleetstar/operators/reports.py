@@ -112,6 +112,17 @@ def located(df: DataFrame) -> DataFrame:
     return df.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
 
 
+# Readings this large, infinite or not a number are meter faults.
+FAULTY_READING = 1e15
+
+
+def reading(col: Column | str) -> Column:
+    """A measure with faulty readings as NULL, so that headline figures leave them out."""
+    c = F.col(col) if isinstance(col, str) else col
+    # NaN compares greater than every number.
+    return F.when(F.abs(c) < FAULTY_READING, c)
+
+
 def exact_mean(col: Column | str) -> Column:
     """Mean computed in decimals, so it does not depend on the order rows are added in.
 
@@ -125,7 +136,7 @@ def exact_mean(col: Column | str) -> Column:
 
 def figure_columns() -> list[Column]:
     """The nine headline figures, rounded half up to three decimals; NULL when a measure has no value."""
-    d, p = F.col("trip_distance"), F.col("passenger_count")
+    d, p = reading("trip_distance"), reading("passenger_count")
     raw = [
         F.max(d),
         F.min(d),
@@ -133,9 +144,9 @@ def figure_columns() -> list[Column]:
         F.max(p),
         F.min(p),
         exact_mean(p),
-        exact_mean("tip_amount"),
-        exact_mean("fare_amount"),
-        exact_mean("total_amount"),
+        exact_mean(reading("tip_amount")),
+        exact_mean(reading("fare_amount")),
+        exact_mean(reading("total_amount")),
     ]
     constants = rounding_constants()
     return [round_half_up(c, constants=constants).cast("double").alias(name) for c, name in zip(raw, FIGURES)]
@@ -195,7 +206,7 @@ def pair_summary(detail: DataFrame, side: str) -> DataFrame:
     order = [s.ts_out, s.loc_out, *KEEP_ORDER]
     aggs = [F.min(F.struct(*order)).alias("_kept"), F.count(F.lit(1)).alias("_rows")]
     for col, parts in _PAIR_MEASURES.items():
-        c = F.col(col)
+        c = reading(col)
         if "max" in parts:
             aggs += [F.max(c).alias(f"_max_{col}"), F.min(c).alias(f"_min_{col}")]
         aggs += [F.sum(c.cast(EXACT)).alias(f"_sum_{col}"), F.count(c).alias(f"_n_{col}")]
@@ -214,8 +225,8 @@ def _combined_mean(col: str) -> Column:
     return F.when(n > 0, mean)
 
 
-def kpis_from_pairs(pairs: DataFrame) -> DataFrame:
-    """`kpis` of the detail, from its pair summary; no row when no located row qualifies."""
+def totals_from_pairs(pairs: DataFrame) -> DataFrame:
+    """trips, markers and the headline figures of the detail, from its pair summary; no row without located trips."""
     raw = [
         F.max("_max_trip_distance"),
         F.min("_min_trip_distance"),
@@ -230,9 +241,8 @@ def kpis_from_pairs(pairs: DataFrame) -> DataFrame:
     constants = rounding_constants()
     figures = [round_half_up(c, constants=constants).cast("double").alias(name) for c, name in zip(raw, FIGURES)]
     return (
-        pairs.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("_rows"), *figures)
-        .where(F.col("_rows") > 0)
-        .select(*FIGURES)
+        pairs.agg(F.sum("_rows").alias("trips"), F.count(F.lit(1)).alias("markers"), *figures)
+        .where(F.col("markers") > 0)
     )
 
 

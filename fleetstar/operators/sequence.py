@@ -17,15 +17,14 @@ from pyspark.sql import functions as F
 
 from fleetstar.operators.zones import bounded_broadcast
 
-MAX_RANK = 999_999_999
-
 
 def number_groups(df: DataFrame, ts: str, loc: str, rank: str = "rank") -> DataFrame:
     """Distinct (ts, loc) of `df` with `rank` = 1, 2, ... ordered by ts then loc, ascending, NULLs first.
 
     NULL is one value in each column. The numbering is gap-free over all groups.
     """
-    groups = df.select(ts, loc).distinct().withColumn("_bucket", F.date_trunc("hour", F.col(ts)))
+    # Stored, since both the hourly counts and the ranks are taken from it.
+    groups = df.select(ts, loc).distinct().withColumn("_bucket", F.date_trunc("hour", F.col(ts))).checkpoint()
     per_bucket = groups.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy(F.col("_bucket").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(

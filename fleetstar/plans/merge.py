@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from fleetstar.functions.calendar import WeekCalendar
 from fleetstar.operators.dimensions import DROPOFF, PICKUP
 from fleetstar.operators.gold import GOLD_COLUMNS, Star, gold_events, gold_fhv_info, info_rows, yellow_payment_rows
-from fleetstar.operators.slicing import SLICE, slice_rows
+from fleetstar.operators.slicing import slice_rows
 from fleetstar.operators.zones import Zones
 from fleetstar.plans.star import (
     CALENDAR,
@@ -32,6 +32,7 @@ from fleetstar.plans.star import (
     build_silver,
     run_concurrently,
     run_lake,
+    write_gold,
 )
 from fleetstar.schemas import FHV, YELLOW
 from fleetstar.sources.lake import Lake
@@ -52,12 +53,9 @@ class GoldStore:
 
     def write_all(self, star: Star) -> dict[str, int]:
         """Replace all five tables with a star built with `keep_slice=True`; returns rows written."""
-        tables = star.tables()
-        for name, df in tables.items():
-            self.schemas[name] = df.select(*GOLD_COLUMNS[name]).schema
-        return run_concurrently(
-            {name: partial(self.lake.write_partitioned, df, "gold", name, SLICE) for name, df in tables.items()}
-        )
+        report = write_gold(star, self.lake)
+        self.schemas = report.schemas
+        return report.rows
 
     def replace_week(self, week: dict[str, DataFrame], start: dt.date) -> dict[str, int]:
         """Replace the folder of week `start` in each table with that week's rows, also when there are none."""
@@ -81,11 +79,15 @@ class GoldStore:
 
 def week_gold_rows(sources: Sources, start: dt.date, calendar: WeekCalendar = CALENDAR) -> dict[str, DataFrame]:
     """The rows week `start` contributes to each gold table, built from the current sources."""
-    zones = Zones(sources["long_lat"])
     silver = {}
     for fleet in WEEKLY_FLEETS:
         trips = slice_rows(sources[fleet.table], fleet, calendar, start)
         silver.update(build_fleet_silver(trips, fleet))
+    return gold_of_week(silver, Zones(sources["long_lat"]))
+
+
+def gold_of_week(silver: dict[str, DataFrame], zones: Zones) -> dict[str, DataFrame]:
+    """The gold rows of one week's silver tables of the sliced fleets."""
     weekly = [silver["yellow_pickup"], silver["fhv_pickup"]]
     return {
         "pickup": gold_events(weekly, PICKUP, zones, keep_slice=True),
@@ -125,12 +127,14 @@ def table_sizes(store: GoldStore) -> DataFrame:
 def merge_week_into_gold(
     spark: SparkSession, source_dir: str, week_start: str = "2023-01-08", lake_root: str | None = None
 ) -> DataFrame:
-    """Build the month's gold by slice, then merge one reloaded week from the current sources.
+    """Merge one reloaded week from the current sources into the gold tables under `lake_root`.
 
-    Returns the size of each gold table after the merge.
+    These are the tables `star_schema_month` or an earlier merge wrote there; only where there are none is
+    the month built first. Returns the size of each gold table after the merge.
     """
     require_valid_sources(spark, source_dir)
     sources = Sources.parquet(spark, source_dir)
-    store = build_store(sources, run_lake(spark, "merge", lake_root))
+    lake = run_lake(spark, "merge", lake_root)
+    store = GoldStore(lake) if lake.holds("gold", *GOLD_TABLES) else build_store(sources, lake)
     merge_week(store, sources, week_start)
     return table_sizes(store)

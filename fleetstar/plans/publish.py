@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstar.operators.gold import Star
+from fleetstar.plans.reports import DEFAULT_END, DEFAULT_START, dashboard_over
 from fleetstar.plans.star import GOLD_TABLES, build_star
 from fleetstar.schemas import YELLOW_SCHEMA
 from fleetstar.session import new_run_folder
@@ -60,6 +61,33 @@ def publish_star(spark: SparkSession, source_dir: str, warehouse_dir: str | None
     return publish_tables(star, warehouse)
 
 
+def warehouse_dashboard(
+    spark: SparkSession,
+    source_dir: str,
+    start_date=DEFAULT_START,
+    end_date=DEFAULT_END,
+    warehouse: Warehouse | None = None,
+    page_dir: str | None = None,
+) -> DataFrame:
+    """The dashboard of both sides, read from published tables only; one row of figures per side with trips.
+
+    Without a `warehouse` to read, the star is published to a new one first. Markers and chart data are
+    written to `page_dir`, one table per side in the form of `Dashboard.long_form`.
+    """
+    if warehouse is None:
+        warehouse = Warehouse(spark, new_run_folder(spark, "warehouse"))
+        require_valid_sources(spark, source_dir)
+        publish_tables(build_star(Sources.parquet(spark, source_dir)), warehouse)
+    star = read_star(warehouse)
+    page_dir = page_dir or new_run_folder(spark, "page")
+    sides = []
+    for side in ("pickup", "dropoff"):
+        page = dashboard_over(star, side, start_date, end_date)
+        page.long_form().write.mode("overwrite").parquet(os.path.join(page_dir, side))
+        sides.append(page.totals.select(F.lit(side).alias("side"), "*"))
+    return sides[0].unionByName(sides[1])
+
+
 def export_csv(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Export the yellow trips as CSV with a header; returns the rows read back from the files."""
     target = target_dir or os.path.join(new_run_folder(spark, "export"), "yellow_record_csv")

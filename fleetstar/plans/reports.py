@@ -88,12 +88,17 @@ class Dashboard:
     """Everything the dashboard page shows for one side and date range."""
 
     side: str
-    kpis: DataFrame
+    totals: DataFrame  # one row: trips, markers and the headline figures
     markers: DataFrame
     tip_vs_fare: DataFrame
     tax_by_fare: DataFrame
     series: DataFrame
 
+    @property
+    def kpis(self) -> DataFrame:
+        """The headline figures alone."""
+        return self.totals.select(*R.FIGURES)
+
     def long_form(self) -> DataFrame:
         """All parts in one table: section, coordinates, location_id, measure, value."""
         dbl = T.DoubleType()
@@ -161,7 +166,7 @@ def dashboard_of(detail: DataFrame, side: str) -> Dashboard:
     kept = R.kept_from_pairs(pairs)
     return Dashboard(
         side=side,
-        kpis=R.kpis_from_pairs(pairs),
+        totals=R.totals_from_pairs(pairs),
         markers=R.zone_markers(kept, side),
         tip_vs_fare=R.tip_vs_fare(kept),
         tax_by_fare=R.tax_by_fare(kept),

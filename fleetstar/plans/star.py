@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from fleetstar.functions.calendar import WeekCalendar
 from fleetstar.operators.dimensions import DROPOFF, PICKUP, event_dim, payment_dim
 from fleetstar.operators.facts import fhv_fact, trip_fact
-from fleetstar.operators.gold import Star, gold_events, gold_fhv_info, gold_info, gold_payment
+from fleetstar.operators.gold import GOLD_COLUMNS, Star, gold_events, gold_fhv_info, gold_info, gold_payment
 from fleetstar.operators.slicing import SLICE, fleet_trips, sliced_trips
 from fleetstar.operators.zones import Zones
 from fleetstar.schemas import FHV, FLEETS, SOURCE_SCHEMAS, YELLOW, Fleet
@@ -185,7 +185,9 @@ def write_silver(
         trips = bronze[fleet.table]
         for name, df in build_fleet_silver(trips, fleet, method).items():
             if fleet.sliced:
-                jobs[name] = partial(lake.write_sliced, df, "silver", name, calendar)
+                # After its distinct, every task of a dimension holds all weeks; gathered by week they fill few files.
+                by_week = df if name.endswith("info") else df.hint("rebalance", SLICE)
+                jobs[name] = partial(lake.write_sliced, by_week, "silver", name, calendar)
             else:
                 jobs[name] = partial(lake.write, df, "silver", name)
             report.schemas[name] = df.schema
@@ -198,7 +200,7 @@ def write_silver(
     return report
 
 
-def _body(schema: T.StructType) -> T.StructType:
+def without_slice(schema: T.StructType) -> T.StructType:
     return T.StructType([f for f in schema.fields if f.name != SLICE])
 
 
@@ -206,22 +208,28 @@ def read_silver(lake: Lake, report: LayerReport) -> dict[str, DataFrame]:
     out = {}
     for name, schema in report.schemas.items():
         if name in report.slices:
-            out[name] = lake.read_sliced("silver", name, _body(schema)).select(*schema.fieldNames())
+            out[name] = lake.read_sliced("silver", name, without_slice(schema)).select(*schema.fieldNames())
         else:
             out[name] = lake.read("silver", name, schema)
     return out
 
 
 def write_gold(star: Star, lake: Lake) -> LayerReport:
+    """Replace the gold tables with a star built with `keep_slice`: one folder per week, one for green rows."""
     report = LayerReport()
     tables = star.tables()
-    report.rows = run_concurrently({name: partial(lake.write, df, "gold", name) for name, df in tables.items()})
-    report.schemas = {name: df.schema for name, df in tables.items()}
+    report.rows = run_concurrently(
+        {name: partial(lake.write_partitioned, df, "gold", name, SLICE) for name, df in tables.items()}
+    )
+    report.schemas = {name: df.select(*GOLD_COLUMNS[name]).schema for name, df in tables.items()}
     return report
 
 
 def read_gold(lake: Lake, report: LayerReport) -> Star:
-    return Star(**{name: lake.read("gold", name, report.schemas[name]) for name in GOLD_TABLES})
+    """The stored gold tables in their published columns."""
+    return Star(
+        **{n: lake.read_sliced("gold", n, report.schemas[n]).select(*GOLD_COLUMNS[n]) for n in GOLD_TABLES}
+    )
 
 
 @dataclass
@@ -240,7 +248,7 @@ def run_month(
     bronze = land_bronze(sources, lake, calendar)
     landed = read_bronze(lake)
     silver = write_silver(landed, lake, calendar=calendar)
-    star = build_gold(read_silver(lake, silver), Zones(landed["long_lat"]))
+    star = build_gold(read_silver(lake, silver), Zones(landed["long_lat"]), keep_slice=True)
     gold = write_gold(star, lake)
     return MonthRun(lake, bronze, silver, gold, read_gold(lake, gold))
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,6 +52,17 @@ class Lake:
     def path(self, layer: str, table: str) -> str:
         return os.path.join(self.root, layer, table)
 
+    def holds(self, layer: str, *tables: str) -> bool:
+        """Whether every one of the tables has been written."""
+        try:
+            for table in tables:
+                self.spark.read.parquet(self.path(layer, table))
+        except AnalysisException as missing:
+            if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return False
+            raise
+        return True
+
     def write(self, df: DataFrame, layer: str, table: str) -> int:
         """Replace a whole table; returns the rows written."""
         obs = Observation(f"{layer}.{table}")
@@ -83,9 +95,12 @@ class Lake:
 
         The folder is replaced even when `df` is empty, so a slice that has
         lost its rows at the source does not keep stale ones. Other slices are
-        not touched. Rerunning after a stop converges to the same files.
+        not touched. Rerunning after a stop converges to the same files. A table
+        stored without slices is refused: a slice's folder would hide its rows.
         """
         start = as_date(start)
+        if self.holds(layer, table) and SLICE not in self.spark.read.parquet(self.path(layer, table)).columns:
+            raise ValueError(f"{self.path(layer, table)} is not stored by slice; write the whole table again")
         body = df.drop(SLICE) if SLICE in df.columns else df
         obs = Observation(f"{layer}.{table}.{start}")
         folder = os.path.join(self.path(layer, table), f"{SLICE}={start.isoformat()}")

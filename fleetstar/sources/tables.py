@@ -65,10 +65,10 @@ class Sources:
         starts=None,
         quote: str | None = None,
     ) -> "Sources":
-        """The four raw tables from a source database: the sliced fleets read one Spark task per slice
-        (all slices, or those in `starts`), green trips and zones whole, each conformed to its declared schema.
+        """The four raw tables from a source database, trips spread over tasks by pickup time: all slices of the
+        sliced fleets or those in `starts`, green trips and zones whole, each conformed to its declared schema.
         """
-        from fleetstar.schemas import FHV, YELLOW
+        from fleetstar.schemas import FHV, GREEN, YELLOW
         from fleetstar.sources.jdbc import read_slices, read_whole_table
 
         def typed(df: DataFrame, table: str) -> DataFrame:
@@ -80,8 +80,8 @@ class Sources:
         for fleet in (YELLOW, FHV):
             raw = read_slices(spark, url, fleet.table, fleet.pickup_ts, calendar, starts, properties, quote)
             frames[fleet.table] = typed(raw, fleet.table)
-        for table in ("green_record", "long_lat"):
-            frames[table] = typed(read_whole_table(spark, url, table, properties), table)
+        for table, ts in ((GREEN.table, GREEN.pickup_ts), ("long_lat", None)):
+            frames[table] = typed(read_whole_table(spark, url, table, properties, ts, calendar, quote), table)
         return cls(frames)
 
     def __getitem__(self, table: str) -> DataFrame:

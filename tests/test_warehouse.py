@@ -54,3 +54,21 @@ def test_reports_over_the_published_star_equal_the_source_reports(spark, odd):
         assert sorted(map(tuple, over.collect())) == sorted(map(tuple, direct.collect()))
     weekly_over = sorted(map(tuple, P.weekly_kpis_over(star).collect()), key=str)
     assert weekly_over == sorted(map(tuple, P.weekly_kpis(spark, odd).collect()), key=str)
+
+
+def test_dashboard_reads_only_what_was_published(spark, odd, sf001):
+    from fleetstar.operators.reports import FIGURES
+    from fleetstar.plans import publish
+    from fleetstar.plans import reports as P
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), database="wh_dashboard")
+    publish.publish_tables(P.source_star(spark, odd), wh).collect()
+    page = tempfile.mkdtemp(prefix="page-")
+    rows = {r.side: r for r in publish.warehouse_dashboard(spark, sf001, warehouse=wh, page_dir=page).collect()}
+    for side, kpis in (("pickup", P.pickup_kpis), ("dropoff", P.dropoff_kpis)):
+        assert [rows[side][f] for f in FIGURES] == list(kpis(spark, odd).first())
+        shown = spark.read.parquet(f"{page}/{side}")
+        assert shown.where("section = 'marker'").count() == rows[side].markers
+        assert {r.section for r in shown.select("section").distinct().collect()} == {
+            "kpi", "marker", "tip_vs_fare", "tax_by_fare", "series"
+        }
