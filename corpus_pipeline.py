@@ -33,7 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """All documents, less the sentences that an earlier one already holds in the same sequence."""
+    """All documents, less the passages that an earlier one already holds."""
     return repeated_spans.remove_repeats(docs)
 
 

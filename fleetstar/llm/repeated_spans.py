@@ -1,12 +1,18 @@
-"""Removing passages that repeat across documents, sentence by sentence.
+"""Removing passages that repeat across documents.
 
-Every run of RUN consecutive sentences is hashed, and equal runs are found by one global
-join. The first run, by document id and place, stays; sentences that any later copy covers are cut.
+From every sentence a run grows, forwards and backwards, until it has MIN_WORDS, so each whole sentence
+of a repeated passage with that many words lies in a run that fits into the passage. Long sentences are
+also cut after words chosen by their hash, so that a passage which begins or ends inside one, or a text
+without full stops, is found by runs of those parts. Runs are hashed, and equal ones are found by one
+global join. The first, by document id and place, stays; what any later copy covers is cut.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
+from zlib import crc32
 
 import pandas as pd
 import pyarrow as pa
@@ -16,33 +22,78 @@ from xxhash import xxh3_64_intdigest
 
 from fleetstar.llm.texts import columns_of, whole_text
 
-RUN = 2
 # Shorter runs ("Yes. Of course.") recur by chance and stay.
 MIN_WORDS = 10
-_SENTENCE = re.compile(rb"[^.!?\n]+[.!?\n]*\s*|[.!?\n]+\s*")
-
-
-def sentences(text: bytes) -> list[bytes]:
+# The same for runs that begin or end inside a sentence, where shorter phrases are common.
+MIN_PART_WORDS = 25
+# Line ends and the full stops of Latin, East Asian, Indian, Arabic, Armenian, Ethiopic, Burmese and Khmer texts.
+_ENDS = ".!?\n\u3002\uff01\uff1f\uff0e\uff61\u0964\u0965\u061f\u06d4\u0589\u1362\u104b\u17d4"
+_SENTENCE = re.compile(rf"[^{_ENDS}]+[{_ENDS}]*\s*|[{_ENDS}]+\s*")
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese letters: written without spaces, about two to a word.
+_LETTERS = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_UNSPACED = re.compile(f"[{_LETTERS}]")
+_WORD = re.compile(rf"[{_LETTERS}]\s*|[^\s{_LETTERS}]+\s*|\s+")
+
+
+def sentences(text: str) -> list[str]:
     """The text cut after each full stop, exclamation or question mark and line end; joined, they give the text."""
     return _SENTENCE.findall(text)
 
 
-def span_hashes(text: bytes, run: int = RUN, min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
-    """(place of the first sentence, hash) of each run; case and white space don't matter."""
-    words = [s.lower().split() for s in sentences(text)]
+def parts(sentence: str) -> list[str]:
+    """The sentence cut after about every fourth word, at the same words wherever they stand, and between equal words."""
+    out, start, last = [], 0, None
+    for found in _WORD.finditer(sentence):
+        word = found[0].strip().lower()
+        if word == last or crc32(word.encode()) % 4 == 0:
+            out.append(sentence[start : found.end()])
+            start = found.end()
+        last = word
+    return [*out, sentence[start:]]
+
+
+def _measured(pieces: list[str], start: int) -> list[tuple[int, int, str, int]]:
+    """(start, end, words, number of words) of the pieces that have words; the first begins at `start`."""
     out = []
-    for at in range(len(words) - run + 1):
-        span = words[at : at + run]
-        if sum(map(len, span)) >= min_words:
-            joined = b"\n".join(map(b" ".join, span))
-            out.append((at, xxh3_64_intdigest(joined) - 2**63))
+    for piece in pieces:
+        words = " ".join(piece.lower().split())
+        if words:
+            size = words.count(" ") + 1 + (0 if words.isascii() else len(_UNSPACED.findall(words)) // 2)
+            out.append((start, start + len(piece), words, size))
+        start += len(piece)
+    return out
+
+
+def _runs(pieces: list[tuple[int, int, str, int]], min_words: int, backwards: bool) -> list[tuple[int, int, int]]:
+    """(start, end, hash) of the shortest runs of `min_words` from each piece on, and back from each if asked."""
+    before = list(accumulate((p[3] for p in pieces), initial=0))
+    runs = {(at, bisect_left(before, before[at] + min_words)) for at in range(len(pieces))}
+    if backwards:
+        runs |= {(bisect_right(before, before[end] - min_words) - 1, end) for end in range(1, len(before))}
+    return [
+        (pieces[a][0], pieces[b - 1][1], xxh3_64_intdigest(" ".join(p[2] for p in pieces[a:b]).encode()) - 2**63)
+        for a, b in sorted(runs)
+        if 0 <= a and b <= len(pieces)
+    ]
+
+
+def span_hashes(text: str, min_words: int = MIN_WORDS) -> list[tuple[int, int, int]]:
+    """(start, end, hash) of each run, in characters; case and white space don't matter."""
+    whole = _measured(sentences(text), 0)
+    out = _runs(whole, min_words, True)
+    for start, end, _, size in whole:
+        if size > MIN_PART_WORDS:
+            out += _runs(_measured(parts(text[start:end]), start), max(min_words, MIN_PART_WORDS), False)
     return out
 
 
-def cut(text: str, starts, run: int = RUN) -> str:
-    """The text without the sentences that the runs beginning at `starts` cover."""
-    gone = {at + i for at in starts for i in range(run)}
-    return b"".join(s for i, s in enumerate(sentences(text.encode())) if i not in gone).decode("utf-8", "replace")
+def cut(text: str, runs) -> str:
+    """The text without the characters that `runs` cover."""
+    out, done = [], 0
+    for start, end in sorted((r["start"], r["end"]) for r in runs):
+        out.append(text[done:start])
+        done = max(done, end)
+    return "".join([*out, text[done:]])
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -52,35 +103,39 @@ def _keyed(docs: DataFrame) -> DataFrame:
     )
 
 
-def repeated_runs(docs: DataFrame, run: int = RUN, min_words: int = MIN_WORDS) -> DataFrame:
-    """_id, _text, starts: the places of later copies of runs, for documents that have any."""
+def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """_id, _text, runs (start, end): the places of later copies of runs, for documents that have any."""
 
     def spans(batches):
         for ids, keys, texts in columns_of(batches, "_id", "_text", "text"):
-            found = [(i, k, at, h) for i, k, t in zip(ids, keys, texts) for at, h in span_hashes(t, run, min_words)]
-            columns = zip(*found) if found else ((), (), (), ())
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64())
+            found = [(i, k, *run) for i, k, t in zip(ids, keys, texts) for run in span_hashes(t.decode("utf-8", "replace"), min_words)]
+            columns = zip(*found) if found else ((), (), (), (), ())
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds)], ["_id", "_text", "at", "span"]
+                [pa.array(c, k) for c, k in zip(columns, kinds)], ["_id", "_text", "start", "end", "span"]
             )
 
     every = (
         _keyed(docs)
         .select("_id", "_text", whole_text().cast("binary").alias("text"))
-        .mapInArrow(spans, "_id long, _text long, at int, span long")
+        .mapInArrow(spans, "_id long, _text long, start int, end int, span long")
     )
-    place = F.struct("_id", "_text", "at")
+    place = F.struct("_id", "_text", "start", "end")
+    same = (F.col("_id") == F.col("first._id")) & (F.col("_text") == F.col("first._text"))
     # Counted per task before the shuffle: a passage in every document costs one row per task.
-    repeated = every.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    repeated = every.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("final")).where("first < final")
     return (
         every.join(repeated.select("span", "first"), "span")
         .where(place > F.col("first"))
+        # A run that overlaps the first, as in one word said over and over, leaves the first whole.
+        .withColumn("start", F.when(same, F.greatest("start", "first.end")).otherwise(F.col("start")))
+        .where("start < end")
         .groupBy("_id", "_text")
-        .agg(F.collect_set("at").alias("starts"))
+        .agg(F.collect_set(F.struct("start", "end")).alias("runs"))
     )
 
 
-def remove_repeats(docs: DataFrame, run: int = RUN, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """`docs` with all its columns; `text` lacks repeated sentences and `n_chars`, where present, is its new length.
 
     No row is dropped: a document made of repeats only ends up with an empty text. A NULL text
@@ -88,11 +143,11 @@ def remove_repeats(docs: DataFrame, run: int = RUN, min_words: int = MIN_WORDS)
     """
 
     @F.pandas_udf("string")
-    def shortened(texts: pd.Series, starts: pd.Series) -> pd.Series:
-        return pd.Series([t if s is None else cut(t, s, run) for t, s in zip(texts, starts)], dtype=object)
+    def shortened(texts: pd.Series, runs: pd.Series) -> pd.Series:
+        return pd.Series([t if r is None else cut(t, r) for t, r in zip(texts, runs)], dtype=object)
 
-    joined = _keyed(docs).join(repeated_runs(docs, run, min_words), ["_id", "_text"], "left")
-    out = joined.withColumn("text", shortened("text", "starts"))
+    joined = _keyed(docs).join(repeated_runs(docs, min_words), ["_id", "_text"], "left")
+    out = joined.withColumn("text", shortened("text", "runs"))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(*docs.columns)

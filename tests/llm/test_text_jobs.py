@@ -236,6 +236,35 @@ def test_repeated_passages_are_cut_once(spark, docs):
     assert repeated_spans.remove_repeats(docs).columns == docs.columns
 
 
+def test_passages_without_two_whole_sentences_are_cut(spark):
+    """Made-up texts: every pair shares a passage, set in different surroundings."""
+    draw = np.random.default_rng(7)
+    plain = words(80, 60).replace(".", "")
+    han = "".join(map(chr, draw.integers(0x4E00, 0x9000, 90)))
+    passages = {
+        "one long sentence": plain + ". ",
+        "short lines": "".join(f"{a} {b}\n" for a, b in zip(plain.split()[::2], plain.split()[1::2])),
+        "Chinese": f"{han[:40]}。{han[40:]}。",
+        "Hindi": "".join(f"{words(81 + i, 12, 90).replace('.', '')}। " for i in range(5)),
+    }
+    rows = []
+    for i, passage in enumerate(passages.values()):
+        rows += [(2 * i, f"First {i}. {passage}Tail {i}."), (2 * i + 1, f"Other {i}. {passage}End {i}.")]
+    # The passage begins and ends inside a sentence.
+    inside = words(90, 80).replace(".", "")
+    rows += [(20 + i, f"{words(91 + i, 9)} {inside} {words(95 + i, 9)}") for i in range(2)]
+    # Short phrases and a text that only repeats its own words stay.
+    rows += [(30, "Yes. Of course. Right."), (31, "No. Yes. Of course. Fine."), (32, "la " * 30)]
+    out = by_id(repeated_spans.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")))
+    for i, name in enumerate(passages):
+        assert out[2 * i]["text"] == rows[2 * i][1], name
+        assert out[2 * i + 1]["text"] == f"Other {i}. End {i}.", name
+    assert out[20]["text"] == rows[8][1]
+    assert len(set(out[21]["text"].split()) & set(inside.split())) < 25
+    assert [out[i]["text"] for i in (30, 31)] == [rows[10][1], rows[11][1]]
+    assert out[32]["text"].split().count("la") >= 25
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up texts: good ones, shouted ones (quality 0), and ones with an insult (toxic 1)."""
