@@ -200,12 +200,23 @@ def test_language_scores(docs, texts):
     assert found[15]["score"] > found[15]["base_score"]  # a text seen three times
 
 
+def test_scores_know_rare_words_of_a_large_vocabulary(spark):
+    """Every word occurs once, so no pair is stored and a text's score follows from the words' counts alone."""
+    n = 300_000
+    rows = [(i, " ".join(f"w{w}" for w in range(i, n, 10))) for i in range(10)] + [(10, "w7 w8 never")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = by_id(ngram_model.score_texts(docs, docs.where("doc_id < 10")))[10]
+    size = (n + 10) + (n + 1) + 1
+    alone = [2 / size, 2 / size, 1 / size, 11 / size]  # the last is the end, seen ten times
+    # A word never seen says nothing about the next one.
+    expected = sum(np.log10(0.75 * p) for p in alone[:3]) + np.log10(alone[3])
+    assert found["n_known"] == 3 and found["score"] == pytest.approx(expected)
+
+
 def test_filter_returns_count_classes():
     keys = np.random.default_rng(1).integers(0, 2**56, 4000).astype(np.uint64)  # all in the first row
     counts = np.random.default_rng(2).integers(2, 500, 4000)
-    part = ngram_model.filter_shard(keys, counts, 4096, 1)
-    model = ngram_model.NgramModel(part[None], 1, keys[:0], counts[:0], 1, 1)
-    found = model.quantised(keys) * 3 / 4
+    found = 2.0 ** ngram_model.stored_classes(ngram_model.filter_shard(keys, counts), keys)
     assert (found >= 2.0 ** np.floor(np.log2(counts))).all()  # never below the class
     assert np.mean(found == 2.0 ** np.floor(np.log2(counts))) > 0.95
 
