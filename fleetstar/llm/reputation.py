@@ -3,12 +3,15 @@
 A host's share of bad pages is estimated by empirical Bayes: labelled page
 outcomes of the host are shrunk towards its registered domain, the domain towards
 its suffix, and the suffix towards all pages. How strongly each level pulls is
-itself estimated from the spread between its members. A host is blocked when the
-lower bound of its posterior lies above the tolerated share.
+itself estimated from the spread between its members. A host without labelled pages
+is judged by the closest level that has some. A host is blocked when the lower bound
+of its posterior lies above the tolerated share.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,13 +60,18 @@ def _levels(host: Column) -> tuple[Column, Column]:
     return F.when(double, three).otherwise(two), F.when(double, two).otherwise(F.substring_index(bare, ".", -1))
 
 
-def _shrunk(members: DataFrame, parents: DataFrame, parent: str) -> DataFrame:
-    """Adds each member's posterior (`mean`, `weight`) given its parent's mean.
+def _chance() -> Column:
+    """Variance of a single page's outcome."""
+    return F.col("mean") * (1 - F.col("mean"))
+
+
+def _shrunk(members: DataFrame, parents: DataFrame, parent: str) -> tuple[DataFrame, float]:
+    """Adds each member's posterior (`mean`, `variance`) given its parent's; also how far members differ (0 to 1).
 
     The strength of the prior is the beta-binomial moment estimate over all
     members: the less they differ beyond chance, the stronger the pull.
     """
-    joined = members.join(bounded_broadcast(parents.select(parent, F.col("mean").alias("prior"))), parent)
+    joined = members.join(bounded_broadcast(parents.select(parent, F.col("mean").alias("prior"), F.col("variance").alias("doubt"))), parent)
     chance = F.col("prior") * (1 - F.col("prior"))
     excess = (F.col("bad") - F.col("n") * F.col("prior")) ** 2 - F.col("n") * chance
     spread = (
@@ -71,20 +79,33 @@ def _shrunk(members: DataFrame, parents: DataFrame, parent: str) -> DataFrame:
         .agg(F.sum(excess).alias("excess"), F.sum(F.col("n") * (F.col("n") - 1) * chance).alias("room"))
         .first()
     )
-    likeness = (spread["excess"] or 0.0) / (spread["room"] or 1.0)
-    strength = 1 / min(max(likeness, 0.001), 0.5) - 1
-    return (
+    likeness = min(max((spread["excess"] or 0.0) / (spread["room"] or 1.0), 0.001), 0.5)
+    strength = 1 / likeness - 1
+    shrunk = (
         joined.withColumn("weight", F.col("n") + strength)
         .withColumn("mean", (F.col("bad") + strength * F.col("prior")) / F.col("weight"))
-        .drop("prior")
+        # A prior that is itself uncertain makes the members uncertain, the more the fewer pages they have.
+        .withColumn("variance", _chance() / (F.col("weight") + 1) + (strength / F.col("weight")) ** 2 * F.col("doubt"))
+        .drop("prior", "doubt", "weight")
     )
+    return shrunk, likeness
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
-    """host, pages, mean, lower: posterior mean and lower 95 % bound of the share of bad pages.
+def _lower(*likenesses: float) -> Column:
+    """Lower 95 % bound of a host's share of bad pages, given the posterior of its level (`mean`, `variance`).
+
+    `likenesses`: how far members differ at each level between that one and the host, none for the host's own.
+    """
+    below = 1.0 - math.prod(1 - x for x in likenesses)
+    return F.greatest(F.col("mean") - 1.645 * F.sqrt(F.col("variance") + below * _chance()), F.lit(0.0)).alias("lower")
 
-    `outcomes` has one row per labelled page: `host` and `bad` (0 or 1). Rows with
-    a NULL in either are left out.
+
+def reputations(outcomes: DataFrame) -> dict[str, DataFrame]:
+    """By level ("host", "domain", "suffix", "world"): its name, pages, mean, lower.
+
+    `mean` is the posterior mean of the share of bad pages, `lower` the lower 95 % bound for a host of
+    which no more is known than its level. `outcomes` has one row per labelled page: `host` and `bad`
+    (0 or 1). Rows with a NULL in either are left out.
     """
     domain, suffix = _levels(F.col("host"))
     hosts = (
@@ -96,33 +117,49 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     total = [F.sum("bad").alias("bad"), F.sum("n").alias("n")]
     domains = hosts.groupBy("domain", "suffix", "world").agg(*total)
     suffixes = domains.groupBy("suffix", "world").agg(*total)
-    world = suffixes.groupBy("world").agg(((F.sum("bad") + 0.5) / (F.sum("n") + 1)).alias("mean"))
-    suffixes = _shrunk(suffixes, world, "world")
-    domains = _shrunk(domains, suffixes, "suffix")
-    hosts = _shrunk(hosts, domains, "domain")
-    deviation = F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("weight") + 1))
-    lower = F.greatest(F.col("mean") - 1.645 * deviation, F.lit(0.0))
-    return hosts.select("host", F.col("n").cast("long").alias("pages"), "mean", lower.alias("lower"))
+    world = suffixes.groupBy("world").agg(((F.sum("bad") + 0.5) / (F.sum("n") + 1)).alias("mean"), F.sum("n").alias("n"))
+    world = world.withColumn("variance", _chance() / (F.col("n") + 2))
+    suffixes, by_suffix = _shrunk(suffixes, world, "world")
+    domains, by_domain = _shrunk(domains, suffixes, "suffix")
+    hosts, by_host = _shrunk(hosts, domains, "domain")
+    levels = {
+        "host": (hosts, ()),
+        "domain": (domains, (by_host,)),
+        "suffix": (suffixes, (by_host, by_domain)),
+        "world": (world, (by_host, by_domain, by_suffix)),
+    }
+    return {
+        name: level.select(name, F.col("n").cast("long").alias("pages"), "mean", _lower(*likenesses))
+        for name, (level, likenesses) in levels.items()
+    }
+
+
+def host_reputation(outcomes: DataFrame) -> DataFrame:
+    """host, pages, mean, lower of the hosts that have labelled pages; see `reputations`."""
+    return reputations(outcomes)["host"]
 
 
 def filter_urls(pages: DataFrame, outcomes: DataFrame, rules=RULES, tolerated: float = 0.25) -> DataFrame:
     """page_id, host, path, rule, verdict, bad_share_lower for every page, repeated rows each.
 
-    A rule decides where one fits. Elsewhere a page is blocked when its host's
-    lower bound exceeds `tolerated`; hosts without labelled pages are allowed.
+    A rule decides where one fits. Elsewhere a page is blocked when its host's lower bound exceeds
+    `tolerated`. Hosts without labelled pages take the bound of their domain, else of their suffix,
+    else of all pages; without any labelled page all are allowed.
     """
     host, path = split_url()
     rule, ruled = matching_rule(F.col("host"), F.col("path"), rules)
-    known = host_reputation(outcomes).select(F.col("host").alias("_host"), F.col("lower").alias("bad_share_lower"))
-    return (
-        pages.select("page_id", host.alias("host"), path.alias("path"))
-        .join(bounded_broadcast(known), F.col("host") == F.col("_host"), "left")
-        .select(
-            "page_id",
-            "host",
-            "path",
-            rule.alias("rule"),
-            F.coalesce(ruled, F.when(F.col("bad_share_lower") > tolerated, "block").otherwise("allow")).alias("verdict"),
-            "bad_share_lower",
-        )
+    domain, suffix = _levels(F.col("host"))
+    found = pages.select("page_id", host.alias("host"), path.alias("path"))
+    found = found.withColumns({"domain": domain, "suffix": suffix, "world": F.lit(1)})
+    levels = reputations(outcomes)
+    for name, known in levels.items():
+        found = found.join(bounded_broadcast(known.select(name, F.col("lower").alias(f"{name}_lower"))), name, "left")
+    lower = F.coalesce(*[f"{name}_lower" for name in levels])
+    return found.withColumn("bad_share_lower", lower).select(
+        "page_id",
+        "host",
+        "path",
+        rule.alias("rule"),
+        F.coalesce(ruled, F.when(F.col("bad_share_lower") > tolerated, "block").otherwise("allow")).alias("verdict"),
+        "bad_share_lower",
     )

@@ -335,6 +335,17 @@ def test_reputation_shrinks_small_hosts(spark):
     assert found["big.a.com"]["lower"] > 0.8 > 0.5 > found["small.b.com"]["lower"]  # one page proves little
 
 
+def test_hosts_without_labels_are_judged_by_their_domain(spark):
+    outcomes = [(f"h{i}.bad.net", 1) for i in range(8) for _ in range(20)]
+    outcomes += [(f"h{i}.good{i}.net", 0) for i in range(30) for _ in range(20)]
+    outcomes += [(f"h{i}.site{i}.xyz", 1) for i in range(20) for _ in range(20)]
+    cases = {"new.bad.net": "block", "new.good1.net": "allow", "new.unknown.net": "allow", "new.unknown.xyz": "block", "a.b.c": "allow"}
+    pages = spark.createDataFrame([(i, f"http://{h}/") for i, h in enumerate(cases)], "page_id long, url string")
+    found = reputation.filter_urls(pages, spark.createDataFrame(outcomes, "host string, bad int"), rules=()).collect()
+    assert {r["host"]: r["verdict"] for r in found} == cases
+    assert all(r["bad_share_lower"] is not None for r in found)
+
+
 def test_empty_tables(empty):
     labels = empty.select("doc_id", F.lit(1).alias("quality"), F.lit(1).alias("toxic"))
     assert exact_dedup.find_copies(empty).count() == 0
