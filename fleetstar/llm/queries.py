@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstar.llm import (
+    alignment,
     bpe,
     exact_dedup,
     fingerprints,
+    infill,
     ngram_join,
     ngram_model,
     packing,
     quality,
     repeated_spans,
     reputation,
+    secret_scan,
     toxicity,
 )
 from fleetstar.llm.texts import id_remainder, read_text_table
@@ -99,3 +102,26 @@ def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every document its number of shingles and the smallest id of its group of near copies."""
     rule = ngram_join.Rule(words=3, like=9, of=10)
     return ngram_join.link_documents(read_text_table(spark, source_dir, "documents"), rule)
+
+
+def secrets_found(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where every document holds keys or passwords, and how many of each known form."""
+    found = secret_scan.find_secrets(read_text_table(spark, source_dir, "documents"))
+    counts = [
+        F.size(F.filter("known", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        for kind in secret_scan.FORMS
+    ]
+    known = secret_scan.written_spans(F.col("known"))
+    every = secret_scan.written_spans(F.concat("known", "random"))
+    return found.select("doc_id", *counts, F.sha2(known, 256).alias("base_sha256"), every.alias("spans"))
+
+
+def cut_for_infilling(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How every document is cut at line ends and reordered, with digests of the result and of the text restored from it."""
+    return infill.fill_in_middle_digests(read_text_table(spark, source_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a sentencepiece model overlap in every document."""
+    files = (tokenizer_file(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.align_documents(read_text_table(spark, source_dir, "documents"), *files)
