@@ -107,10 +107,9 @@ def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 def secrets_found(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where every document holds keys or passwords, and how many of each known form."""
     found = secret_scan.find_secrets(read_text_table(spark, source_dir, "documents"))
-    counts = [
-        F.size(F.filter("known", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-        for kind in secret_scan.FORMS
-    ]
+    kinds = F.transform("known", lambda s: s["kind"])
+    rest = {kind: F.size(F.array_remove(kinds, kind)) for kind in secret_scan.FORMS}
+    counts = [(F.size("known") - left).cast("long").alias(f"n_{kind}") for kind, left in rest.items()]
     known = secret_scan.written_spans(F.col("known"))
     every = secret_scan.written_spans(F.concat("known", "random"))
     return found.select("doc_id", *counts, F.sha2(known, 256).alias("base_sha256"), every.alias("spans"))
