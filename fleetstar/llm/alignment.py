@@ -35,6 +35,8 @@ FREQUENT_PAIRS = 500_000
 # Distinct pairs that a task adds up before it passes them on.
 PAIRS_HELD = 1_000_000
 MAX_CACHED = 200_000
+# Texts or ids that a task aligns at one time; links take up to fifty times their room.
+ALIGNED_BYTES = 2_000_000
 _UNIT = re.compile(" +[^ ]*")
 _BYTE = re.compile("<0x([0-9A-F]{2})>")
 _NONE = np.zeros(0, np.int64)
@@ -151,12 +153,21 @@ def _digest(text: str):
 def _table(schema: str, *columns) -> pa.RecordBatch:
     kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
     fields = [part.split() for part in schema.split(", ")]
-    return pa.RecordBatch.from_arrays([pa.array(c, kinds[k]) for c, (_, k) in zip(columns, fields)], [n for n, _ in fields])
+    arrays = [c if isinstance(c, pa.Array) else pa.array(c, kinds[k]) for c, (_, k) in zip(columns, fields)]
+    return pa.RecordBatch.from_arrays(arrays, [n for n, _ in fields])
+
+
+def _counted_per_text(texts: np.ndarray, pairs: np.ndarray, number: int) -> pa.ListArray:
+    """For each of `number` texts its distinct pairs, each with how often it has it."""
+    width = int(pairs.max(initial=0)) + 1
+    keys, many = np.unique(texts * width + pairs, return_counts=True)
+    edges = np.searchsorted(keys // width, np.arange(number + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(edges, pa.StructArray.from_arrays([keys % width, many], ["pair", "many"]))
 
 
 def _aligned(batches, pair: TokenizerPair, *more: str):
     """The stored ids of some texts at a time, aligned, and further columns."""
-    for a, b, *others in columns_of(batches, "a", "b", *more):
+    for a, b, *others in columns_of(batches, "a", "b", *more, piece_bytes=ALIGNED_BYTES):
         sides = ([np.frombuffer(ids, "<u4") for ids in side] for side in (a, b))
         yield Alignment.of(*sides, pair.sizes_a, pair.sizes_b), *others
 
@@ -176,7 +187,7 @@ def align_documents(docs: DataFrame, first_file: str, second_file: str, frequent
 
     def tokenized(batches):
         pair = loaded(*files.value)
-        for texts, digests, copies in columns_of(batches, "text", "digest", "copies"):
+        for texts, digests, copies in columns_of(batches, "text", "digest", "copies", piece_bytes=ALIGNED_BYTES):
             sides = zip(*(pair.encode(t.decode("utf-8", "replace")) for t in texts))
             yield _table(ids, digests, copies, *([s.astype("<u4").tobytes() for s in side] for side in sides))
 
@@ -220,39 +231,34 @@ def align_documents(docs: DataFrame, first_file: str, second_file: str, frequent
     top = counts.where(frequent).toArrow().sort_by("pair")
     top = spark.sparkContext.broadcast([top.column(c).to_numpy() for c in ("pair", "links", "best")])
 
-    def known(found: Alignment) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The pair of each link, its place among the frequent ones, and whether it is one."""
-        pairs, keys = found.a * width + found.b, top.value[0]
-        at = np.minimum(np.searchsorted(keys, pairs), max(len(keys) - 1, 0))
-        return pairs, at, keys[at] == pairs if len(keys) else np.zeros(len(pairs), bool)
-
-    measures = "digest binary, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
+    measures = (
+        "digest binary, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string, "
+        "others array<struct<pair:long,many:long>>"
+    )
 
     def measured(batches):
-        pair = loaded(*files.value)
+        pair, (keys, *facts) = loaded(*files.value), top.value
         for found, digests in _aligned(batches, pair, "digest"):
-            _, at, hit = known(found)
+            pairs = found.a * width + found.b
+            at = np.minimum(np.searchsorted(keys, pairs), max(len(keys) - 1, 0))
+            hit = keys[at] == pairs if len(keys) else np.zeros(len(pairs), bool)
             values = [found.ends_a, found.ends_b, found.ends_a & found.ends_b, np.ones(len(hit), int)]
-            values += [np.where(hit, top.value[c][at] if hit.any() else 0, 0) for c in (2, 1)]
+            values += [np.where(hit, fact[at] if len(keys) else 0, 0) for fact in reversed(facts)]
             groups = found.written_groups(pair.written, len(pair.sizes_a), len(pair.sizes_b))
             shas = [hashlib.sha256(g).hexdigest() if g else "" for g in groups]
-            yield _table(measures, digests, *(found.per_text(v.astype(np.int64)) for v in values), shas)
-
-    def others(batches):
-        pair = loaded(*files.value)
-        for found, digests in _aligned(batches, pair, "digest"):
-            pairs, _, hit = known(found)
-            keys, many = np.unique(np.stack([found.texts()[~hit], pairs[~hit]]), axis=1, return_counts=True)
-            yield _table("digest binary, pair long, many long", [digests[t] for t in keys[0]], keys[1], many)
+            others = _counted_per_text(found.texts()[~hit], pairs[~hit], len(digests))
+            yield _table(measures, digests, *(found.per_text(v.astype(np.int64)) for v in values), shas, others)
 
+    by_text = tokens.mapInArrow(measured, measures).checkpoint()
     rest = (
-        tokens.mapInArrow(others, "digest binary, pair long, many long")
+        by_text.select("digest", F.explode("others").alias("other"))
+        .select("digest", "other.pair", "other.many")
         .join(counts.where(~frequent), "pair")
         .groupBy("digest")
         .agg(F.sum(F.col("many") * F.col("best")).alias("more_best"), F.sum(F.col("many") * F.col("links")).alias("more_sum"))
     )
     # Stored, so that the last join is free to split the rows of a text that a third of the documents share.
-    by_text = tokens.mapInArrow(measured, measures).join(rest, "digest", "left").checkpoint()
+    by_text = by_text.drop("others").join(rest, "digest", "left").checkpoint()
     numbers = {c: F.col(c) for c in ("n_a", "n_b", "n_groups", "n_links")}
     numbers["n_best"] = F.col("n_best") + F.coalesce("more_best", F.lit(0))
     numbers["count_sum"] = F.col("count_sum") + F.coalesce("more_sum", F.lit(0))

@@ -18,7 +18,7 @@ from fleetstar.sources.tables import table_path
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 # Text that a Python worker turns into words and numbers at one time.
-PIECE_BYTES = 8_000_000
+PIECE_BYTES = 2_000_000
 
 
 def read_text_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -61,10 +61,10 @@ def follow(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first * MIX + second)
 
 
-def columns_of(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple[list, ...]]:
-    """The named columns as lists, for as many rows at a time as fit in PIECE_BYTES (one at least)."""
+def columns_of(batches: Iterable[pa.RecordBatch], *names: str, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[list, ...]]:
+    """The named columns as lists, for as many rows at a time as fit in `piece_bytes` (one at least)."""
     for batch in batches:
-        step = max(1, batch.num_rows * PIECE_BYTES // max(1, batch.nbytes))
+        step = max(1, batch.num_rows * piece_bytes // max(1, batch.nbytes))
         for at in range(0, batch.num_rows, step):
             piece = batch.slice(at, step)
             yield tuple(piece.column(n).to_pylist() for n in names)
