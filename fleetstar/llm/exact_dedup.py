@@ -17,17 +17,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetstar.llm.texts import mix, salt, whole_text
+from fleetstar.operators.zones import bounded_broadcast
 
 # Distinct digests held by one shard of the index, on average.
 SHARD_DIGESTS = 500_000
 
 
 class PerfectHash:
-    """Numbers n distinct 64-bit keys 0 to n-1 without storing them.
+    """Numbers n distinct keys 0 to n-1 without storing them; a key is a row of 64-bit words.
 
     Each level is a bit array twice as long as the keys that reach it; a key that
-    has a bit to itself stops there, the others try the next level. A key's number
-    is the count of bits before its own.
+    has a bit to itself stops there, the others try the next level, which looks at their next word.
+    A key's number is the count of bits before its own.
     """
 
     def __init__(self, levels: list[np.ndarray]):
@@ -39,7 +40,7 @@ class PerfectHash:
 
     @staticmethod
     def _places(keys: np.ndarray, level: int, size: int) -> np.ndarray:
-        return (mix(keys + salt(level + 1)) % np.uint64(size)).astype(np.int64)
+        return (mix(keys[:, level % keys.shape[1]] + salt(level + 1)) % np.uint64(size)).astype(np.int64)
 
     @classmethod
     def build(cls, keys: np.ndarray) -> PerfectHash:
@@ -92,8 +93,8 @@ NO_ID = -(2**63)
 
 def _index_shard(groups: pa.Table) -> pa.Table:
     digests = _fixed(groups.column("digest"))
-    hashed = PerfectHash.build(digests[:, 0])
-    order = np.argsort(hashed.find(digests[:, 0]))
+    hashed = PerfectHash.build(digests)
+    order = np.argsort(hashed.find(digests))
     return pa.table(
         {
             "shard": pa.array([groups.column("shard")[0].as_py()], pa.int32()),
@@ -112,7 +113,7 @@ def _merge_shard(index: pa.Table, groups: pa.Table) -> pa.Table:
         row = index.to_pylist()[0]
         old = np.frombuffer(row["digests"], np.uint64).reshape(-1, 4)
         old_winners, old_copies = (np.frombuffer(row[c], np.int64).copy() for c in ("winners", "copies"))
-        slot = PerfectHash.from_bytes(row["levels"]).find(digests[:, 0])
+        slot = PerfectHash.from_bytes(row["levels"]).find(digests)
         member = (slot >= 0) & (old[slot] == digests).all(1)
         np.maximum.at(old_winners, slot[member], winners[member])
         np.add.at(old_copies, slot[member], copies[member])
@@ -196,5 +197,10 @@ def find_copies(docs: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """`docs`, with all its columns, less the rows that `find_copies` doesn't keep. Rows without an id stay."""
     losers = find_copies(docs.select("doc_id", "text")).where(~F.col("kept"))
-    losers = losers.select("doc_id", F.unhex("text_sha256").alias("_digest")).distinct()
-    return docs.withColumn("_digest", text_digest()).join(losers, ["doc_id", "_digest"], "left_anti").select(*docs.columns)
+    losers = losers.select("doc_id", F.unhex("text_sha256").alias("digest")).distinct().checkpoint()
+    rows = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), text_digest().alias("digest"), F.struct(*docs.columns).alias("row")
+    )
+    # Texts are shuffled only where there are too many copies to name them to every task.
+    left = rows.join(bounded_broadcast(losers), ["doc_id", "digest"], "left_anti")
+    return left.select(*[F.col("row").getField(c).alias(c) for c in docs.columns])

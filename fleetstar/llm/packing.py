@@ -3,27 +3,67 @@
 Documents are dealt to bins. In each bin every source has a queue, and deficit
 round-robin fills one window after another: on its turn a source earns its share of a
 window and sends tokens once it has earned a piece worth sending. What a source is
-owed is carried to the next window, and what it was owed over all earlier bins to the next bin.
+owed is carried to the next window. What it is owed over all earlier bins it gets in equal parts over the windows of the
+next bin.
 """
 
 from __future__ import annotations
 
+import json
+import re
 from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from fleetstar.llm.bpe import byte_letters
 from fleetstar.llm.texts import columns_of, whole_text
 
 WINDOW = 2048
 # A source waits until it may send this many tokens, so windows aren't cut into crumbs.
 MIN_PIECE = 256
 BIN_TOKENS = 4_000_000
-MAX_CACHED = 1_000_000
+MAX_CACHED = 250_000
+# Ends each piece of a word, in place of the vocabulary's own suffix.
+_MARK, _SUFFIX = "\x01", "</w>"
+# Printable letters whose lower case and composition need no rules; a vertical bar is part of special tokens.
+_SIMPLE = re.compile("[!-{}~\xa1-\u024f]+")
+
+
+class MarkedWords:
+    """Quicker ids of simple words, for vocabularies whose ids ascend in the order of their merges.
+
+    Such a vocabulary can also be read as byte ranks, where the suffix that ends a word is one more byte.
+    """
+
+    def __init__(self, source: str):
+        spec, letters = json.loads(source), byte_letters()
+        vocabulary = spec["model"]["vocab"]
+        merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
+        merged = [vocabulary[a + b] for a, b in merges]
+        if spec["model"]["end_of_word_suffix"] != _SUFFIX or merged != list(range(len(vocabulary) - len(merges), len(vocabulary))):
+            raise ValueError("the vocabulary's ids don't follow its merges")
+        ranks = {}
+        for token, i in vocabulary.items():
+            word = token.removesuffix(_SUFFIX)
+            ranks[bytes(letters[c] for c in word) + (_MARK.encode() if word != token else b"")] = i
+        self.ranks = tiktoken.Encoding("words", pat_str=f"[^{_MARK}]*{_MARK}", mergeable_ranks=ranks, special_tokens={})
+        split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+        self.split = regex.compile(split + "|\n")
+        self.line = ranks[b"\n" + _MARK.encode()]
+
+    def encode(self, words: list[str]) -> list[np.ndarray]:
+        """The ids of each word; all must be simple."""
+        pieces = self.split.findall("".join([f"{w}\n" for w in words]).lower())
+        ids = np.array(self.ranks.encode_ordinary("".join([p + _MARK for p in pieces])), "<u2")
+        ends = np.flatnonzero(ids == self.line).tolist()
+        return [ids[a + 1 : b] for a, b in zip([-1, *ends], ends)]
 
 
 class WordTokenizer:
@@ -33,11 +73,19 @@ class WordTokenizer:
         self.tokenizer, self.end, self.known = Tokenizer.from_str(source), np.array([end], "<u2").tobytes(), {}
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
+        self.marked = MarkedWords(source)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids as little-endian 16-bit numbers, each text closed by the end id."""
         cut, known = [t.split() for t in texts], self.known
-        fresh = list({w for words in cut for w in words if w not in known})
+        simple, fresh = {}, []
+        for word in {w for words in cut for w in words if w not in known}:
+            letters = word.decode("utf-8", "replace")
+            if _SIMPLE.fullmatch(letters):
+                simple[word] = letters
+            else:
+                fresh.append(word)
+        known.update((w, ids.tobytes()) for w, ids in zip(simple, self.marked.encode(list(simple.values()))))
         # One call for many words costs far less than a call for each.
         for at in range(0, len(fresh), 1000):
             part = fresh[at : at + 1000]
@@ -86,6 +134,7 @@ def tokenize(docs: DataFrame, vocabulary_file: str, end: int) -> DataFrame:
                 ],
                 ["doc_id", "source", "tokens", "ids"],
             )
+        tokenizer.known.clear()  # the worker goes on to other jobs
 
     source = F.coalesce(F.col("source").cast("string"), F.lit("")) if "source" in docs.columns else F.lit("")
     rows = docs.select(
@@ -107,10 +156,12 @@ def deal(
     """Pieces (source, document's place in its queue, start, length, sequence, offset), by deficit round-robin.
 
     `queues` holds document lengths by source, `shares` the part of a window that each
-    source is due, `owed` the tokens it is due from before.
+    source is due, `owed` the tokens it is due from before, spread over all windows.
     """
     left = {s: sum(lengths) for s, lengths in queues.items()}
-    credit = {s: min(max(owed.get(s, 0.0), -WINDOW), WINDOW) for s in queues}
+    number = max(1, sum(left.values()) / WINDOW)
+    earns = {s: max(shares.get(s, 0.0) * WINDOW + owed.get(s, 0.0) / number, 1e-4 * WINDOW) for s in queues}
+    credit = dict.fromkeys(queues, 0.0)
     at = {s: [0, 0] for s in queues}  # document, and how much of it is gone
     turns = deque(sorted(s for s in queues if left[s]))
     earned = False
@@ -119,7 +170,7 @@ def deal(
         while offset < room:
             source = turns[0]
             if not earned:
-                credit[source] += max(shares.get(source, 0.0), 1e-4) * WINDOW
+                credit[source] += earns[source]
                 earned = True
             take = min(int(credit[source]), left[source], room - offset)
             if credit[source] >= min(MIN_PIECE, left[source]) and take > 0:

@@ -4,7 +4,7 @@ From every sentence a run grows, forwards and backwards, until it has MIN_WORDS,
 of a repeated passage with that many words lies in a run that fits into the passage. Long sentences are
 also cut after words chosen by their hash, so that a passage which begins or ends inside one, or a text
 without full stops, is found by runs of those parts. Runs are hashed, and equal ones are found by one
-global join. The first, by document id and place, stays; what any later copy covers is cut.
+global join of those that repeat. The first, by document id and place, stays; what any later copy covers is cut.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from bisect import bisect_left, bisect_right
 from itertools import accumulate
 from zlib import crc32
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,6 +27,10 @@ from fleetstar.llm.texts import columns_of, whole_text
 MIN_WORDS = 10
 # The same for runs that begin or end inside a sentence, where shorter phrases are common.
 MIN_PART_WORDS = 25
+# One bit for each value that the hashes of repeated runs are reduced to.
+BITMAP_BITS = 2**27
+# The most frequent runs, whose first places every task knows.
+HOT_SPANS = 1000
 # Line ends and the full stops of Latin, East Asian, Indian, Arabic, Armenian, Ethiopic, Burmese and Khmer texts.
 _ENDS = ".!?\n\u3002\uff01\uff1f\uff0e\uff61\u0964\u0965\u061f\u06d4\u0589\u1362\u104b\u17d4"
 _SENTENCE = re.compile(rf"[^{_ENDS}]+[{_ENDS}]*\s*|[{_ENDS}]+\s*")
@@ -97,40 +102,78 @@ def cut(text: str, runs) -> str:
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Rows named by id and text, so that rows which share an id but not the text are told apart."""
-    return docs.withColumns(
-        {"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))), "_text": F.xxhash64(whole_text())}
-    )
+    """id, key, row: rows named by id and text, so that those which share an id but not the text are told apart."""
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
+    return docs.select(doc_id.alias("id"), F.xxhash64(whole_text()).alias("key"), F.struct(*docs.columns).alias("row"))
+
+
+def _bitmap(spans: DataFrame) -> bytes:
+    """BITMAP_BITS bits, of which those that any span falls on are set. What reaches the driver never exceeds them."""
+    place = F.pmod("span", F.lit(BITMAP_BITS))
+    bit = F.expr("shiftleft(1L, cast(place % 64 as int))")
+    words = spans.select(place.alias("place")).groupBy(F.expr("place div 64").alias("word")).agg(F.bit_or(bit).alias("bits"))
+    found, out = words.toArrow(), np.zeros(BITMAP_BITS // 64, np.int64)
+    out[found.column("word").to_numpy()] = found.column("bits").to_numpy()
+    return out.astype("<i8").tobytes()
 
 
-def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """_id, _text, runs (start, end): the places of later copies of runs, for documents that have any."""
+def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, hot_spans: int = HOT_SPANS) -> DataFrame:
+    """id, key, runs (start, end): the places of later copies of runs, for documents that have any.
+
+    The texts are read twice: first to find which runs repeat and where each stands first, then for the places of
+    those alone. A run found in a large part of all documents is resolved where it is read, so no task gathers its places.
+    """
+    kinds = {"id": pa.int64(), "key": pa.int64(), "start": pa.int32(), "end": pa.int32(), "span": pa.int64()}
+    texts = _keyed(docs).select("id", "key", whole_text("row.text").cast("binary").alias("text"))
+
+    def batch(found: list[tuple], more: dict | None = None) -> pa.RecordBatch:
+        every = kinds | (more or {})
+        columns = zip(*found) if found else [()] * len(every)
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, every.values())], list(every))
 
     def spans(batches):
-        for ids, keys, texts in columns_of(batches, "_id", "_text", "text"):
-            found = [(i, k, *run) for i, k, t in zip(ids, keys, texts) for run in span_hashes(t.decode("utf-8", "replace"), min_words)]
-            columns = zip(*found) if found else ((), (), (), (), ())
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds)], ["_id", "_text", "start", "end", "span"]
-            )
-
-    every = (
-        _keyed(docs)
-        .select("_id", "_text", whole_text().cast("binary").alias("text"))
-        .mapInArrow(spans, "_id long, _text long, start int, end int, span long")
-    )
-    place = F.struct("_id", "_text", "start", "end")
-    same = (F.col("_id") == F.col("first._id")) & (F.col("_text") == F.col("first._text"))
+        for ids, keys, found in columns_of(batches, "id", "key", "text"):
+            yield batch([(i, k, *run) for i, k, t in zip(ids, keys, found) for run in span_hashes(t.decode("utf-8", "replace"), min_words)])
+
+    place = F.struct("id", "key", "start", "end")
     # Counted per task before the shuffle: a passage in every document costs one row per task.
-    repeated = every.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("final")).where("first < final")
+    repeated = (
+        texts.mapInArrow(spans, "id long, key long, start int, end int, span long")
+        .groupBy("span")
+        .agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+        .where("copies > 1")
+        .checkpoint()
+    )
+    hot = {r.span: tuple(r.first) for r in repeated.orderBy(F.desc("copies"), "span").limit(hot_spans).collect()}
+    shared = docs.sparkSession.sparkContext.broadcast((_bitmap(repeated), hot))  # of fixed size
+    where = {"first_id": pa.int64(), "first_key": pa.int64(), "first_start": pa.int32(), "first_end": pa.int32()}
+
+    def places(batches):
+        bitmap, known = shared.value
+        for ids, keys, found in columns_of(batches, "id", "key", "text"):
+            out = []
+            for i, k, t in zip(ids, keys, found):
+                for start, end, span in span_hashes(t.decode("utf-8", "replace"), min_words):
+                    if first := known.get(span):
+                        # Its rows need no partner in the join, so any key will do that spreads them.
+                        out.append((i, k, start, end, k ^ start, *first))
+                    elif bitmap[span % BITMAP_BITS >> 3] >> (span & 7) & 1:
+                        out.append((i, k, start, end, span, None, None, None, None))
+            yield batch(out, where)
+
+    schema = "id long, key long, start int, end int, span long, first_id long, first_key long, first_start int, first_end int"
+    known = F.struct(*[F.col(c).alias(c.removeprefix("first_")) for c in where])
+    first = F.when(F.col("first_id").isNotNull(), known).otherwise(F.col("first"))
+    same = (F.col("id") == F.col("first.id")) & (F.col("key") == F.col("first.key"))
     return (
-        every.join(repeated.select("span", "first"), "span")
+        texts.mapInArrow(places, schema)
+        .join(repeated.select("span", "first"), "span", "left")
+        .select("id", "key", "start", "end", first.alias("first"))
         .where(place > F.col("first"))
         # A run that overlaps the first, as in one word said over and over, leaves the first whole.
         .withColumn("start", F.when(same, F.greatest("start", "first.end")).otherwise(F.col("start")))
         .where("start < end")
-        .groupBy("_id", "_text")
+        .groupBy("id", "key")
         .agg(F.collect_set(F.struct("start", "end")).alias("runs"))
     )
 
@@ -146,8 +189,9 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     def shortened(texts: pd.Series, runs: pd.Series) -> pd.Series:
         return pd.Series([t if r is None else cut(t, r) for t, r in zip(texts, runs)], dtype=object)
 
-    joined = _keyed(docs).join(repeated_runs(docs, min_words), ["_id", "_text"], "left")
-    out = joined.withColumn("text", shortened("text", "runs"))
+    joined = _keyed(docs).join(repeated_runs(docs, min_words), ["id", "key"], "left")
+    joined = joined.select("row", shortened("row.text", "runs").alias("text"))
+    changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+        changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return joined.select(*[changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])

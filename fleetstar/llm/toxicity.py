@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from fleetstar.llm.texts import columns_of, ids_and_bytes, labelled_sample, whole_text
 
 MAX_LABELLED = 20_000
-MAX_FEATURES = 4_096
 PREFIXES = (5, 7)
 # Chi-square that a feature's tie to the label must reach; below it, chance explains most of them.
 CLEAR = 12
@@ -95,7 +94,7 @@ def fit_ordinal(
 def fit_severity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED) -> SeverityModel:
     """Learns from `labels.toxic` (0 or 1) over at most `max_rows` labelled documents.
 
-    The features used are those clearly tied to the label, MAX_FEATURES at most.
+    The features used are all that are clearly tied to the label in these documents.
     Without labelled toxic documents nothing is learnt and every severity is near 0.
     """
     sample = labelled_sample(docs, labels, "toxic", max_rows).select("text", "label")
@@ -119,9 +118,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLE
         .groupBy("feature")
         .agg(F.sum("label").alias("bad"), F.sum(1 - F.col("label")).alias("good"))
         .where((F.col("bad") + F.col("good") >= 3) & (surplus * surplus >= CLEAR * expected))
-        .withColumn("odds", F.log(rate / usual))
-        .orderBy(F.desc(F.abs(rate - usual) * F.abs(F.col("odds"))), "feature")
-        .limit(MAX_FEATURES)
+        .select("feature", "bad", F.log(rate / usual).alias("odds"))
+        .orderBy("feature")
         .collect()
     )
     place = {bytes(r["feature"]): i for i, r in enumerate(tells)}
@@ -153,7 +151,7 @@ def score_toxicity(docs: DataFrame, model: SeverityModel, reject_at: float = 0.5
 
     NULL and empty texts have no words and so the lowest severity. Repeated rows are scored each.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # MAX_FEATURES weights at most
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # it came from `max_rows` documents
 
     def scored(batches):
         for ids, texts in columns_of(batches, "doc_id", "text"):

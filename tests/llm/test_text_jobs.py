@@ -87,6 +87,14 @@ def test_exact_copies(docs, texts):
     assert {r["doc_id"] for r in left.collect()} == {max(g) for g in same.values()}
 
 
+def test_dropping_copies_leaves_other_columns_alone(spark):
+    """Whatever they are called, and however many copies there are."""
+    rows = [(i, f"text {i // 3}", f"d{i}", f"r{i}") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, digest string, row string")
+    left = exact_dedup.drop_copies(docs)
+    assert left.schema == docs.schema and sorted(map(tuple, left.collect())) == rows[2::3]
+
+
 def test_exact_copies_without_ids(spark):
     rows = spark.createDataFrame([(None, "a"), (4, "a"), (None, "b"), (None, "b"), (9, "c"), (9, "c")], "doc_id long, text string")
     found = sorted(map(str, [(r[0], r[1], r[2], r[3]) for r in exact_dedup.find_copies(rows).collect()]))
@@ -96,7 +104,8 @@ def test_exact_copies_without_ids(spark):
 
 
 def test_perfect_hash_numbers_every_key_once():
-    keys = np.random.default_rng(0).integers(0, 2**63, 5000).astype(np.uint64)
+    keys = np.random.default_rng(0).integers(0, 2**63, (5000, 4)).astype(np.uint64)
+    keys[:100, 0] = 7  # digests that begin alike
     hashed = exact_dedup.PerfectHash.from_bytes(exact_dedup.PerfectHash.build(keys).to_bytes())
     assert sorted(hashed.find(keys)) == list(range(len(keys)))
 
@@ -186,6 +195,30 @@ def test_windows_keep_the_mixture():
             assert abs(so_far - share * packing.WINDOW * (sequence + 1)) < 2 * packing.WINDOW
 
 
+def test_large_debts_are_repaid_over_all_windows():
+    """A source that is owed 50,000 tokens is ahead by a part of them that grows window by window."""
+    queues, shares = {"a": [500] * 1200, "b": [700] * 900}, {"a": 0.5, "b": 0.5}
+    ahead, windows = Counter(), 600_000 // packing.WINDOW
+    for source, _, _, length, sequence, _ in packing.deal(queues, shares, {"a": 50_000.0, "b": -50_000.0}):
+        ahead[sequence] += length if source == "a" else -length
+    for part in (0.25, 0.5, 0.75):
+        at = int(windows * part)
+        expected = 100_000 * at * packing.WINDOW / (1200 * 500 + 900 * 700)
+        assert abs(sum(ahead[s] for s in range(at)) - expected) < 3 * packing.WINDOW
+
+
+def test_quick_ids_equal_those_of_the_library():
+    if not TOKENIZERS:
+        pytest.skip("TOKENIZER_DIR is not set")
+    with open(os.path.join(TOKENIZERS, "word_bpe_49k.json"), encoding="utf-8") as file:
+        made = packing.WordTokenizer(file.read(), 1)
+    odd = "don't it's'LL 12ab3 --!! Straße ÀÉ </w> x</w> a|b <|endoftext|> \x01 a\x01b \x7f ΑΣ ŉ'S İx ''s naïve \xa0x 漢字 e\u0301".split(" ")
+    every = odd + words(9, 3000, 10_000).split()
+    found = made.encode([w.encode() for w in every])
+    for word, ids in zip(every, found):
+        assert np.frombuffer(ids, "<u2").tolist() == [*made.tokenizer.encode(word, add_special_tokens=False).ids, 1], word
+
+
 def test_language_scores(docs, texts):
     rows = docs.where("doc_id <> 24")
     found = by_id(ngram_model.score_texts(docs, rows))
@@ -247,6 +280,31 @@ def test_repeated_passages_are_cut_once(spark, docs):
     assert repeated_spans.remove_repeats(docs).columns == docs.columns
 
 
+@pytest.mark.parametrize("hot", [0, 3, 1000])
+def test_repeats_equal_comparing_all_runs(spark, hot):
+    """Texts of few sentences, so most runs repeat; columns are named like those the job uses itself."""
+    draw = np.random.default_rng(11)
+    known = [words(200 + i, 10) for i in range(12)]
+    rows = [(i // 2, " ".join(known[k] for k in draw.integers(0, 12, 6)), "kept", i) for i in range(40)] + [(None, known[0], "kept", -1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, runs string, key long")
+    expected, first = {}, {}
+    ordered = [r for r in docs.select("*", F.xxhash64("text").alias("hash")).collect()]
+    for r in sorted(ordered, key=lambda r: (-(2**63) if r.doc_id is None else r.doc_id, r.hash)):
+        covered = set()
+        for start, end, span in sorted(repeated_spans.span_hashes(r.text)):
+            place = first.setdefault(span, (r.doc_id, r.hash, start, end))
+            if place != (r.doc_id, r.hash, start, end):
+                covered.update(range(max(start, place[3]) if place[:2] == (r.doc_id, r.hash) else start, end))
+        expected[r.key] = "".join(c for at, c in enumerate(r.text) if at not in covered)
+    found = repeated_spans.repeated_runs(docs, hot_spans=hot).collect()
+    by_place = {(r.id, r.key): r.runs for r in found}
+    for r in ordered:
+        runs = by_place.get((-(2**63) if r.doc_id is None else r.doc_id, r.hash), [])
+        assert repeated_spans.cut(r.text, runs) == expected[r.key]
+    out = repeated_spans.remove_repeats(docs).collect()
+    assert {r.key: r.text for r in out} == expected and {r.runs for r in out} == {"kept"}
+
+
 def test_passages_without_two_whole_sentences_are_cut(spark):
     """Made-up texts: every pair shares a passage, set in different surroundings."""
     draw = np.random.default_rng(7)
