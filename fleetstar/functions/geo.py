@@ -149,7 +149,12 @@ def polygon_centroid(polygons: Column) -> Column:
     zone's first vertex to keep precision.
     """
     first = F.get(F.flatten(F.flatten(polygons)), F.lit(0))
-    ox, oy = first["x"], first["y"]
+    # Bound as a variable: written out, it would be looked up again for every edge.
+    return F.get(F.transform(F.array(first), lambda origin: _centroid_from(polygons, origin["x"], origin["y"])), F.lit(0))
+
+
+def _centroid_from(polygons: Column, ox: Column, oy: Column) -> Column:
+    """`polygon_centroid`, with coordinates taken relative to (ox, oy)."""
     rings = F.flatten(
         F.transform(
             polygons,
