@@ -1,12 +1,11 @@
-"""Projection, renaming, padding and required-value filters."""
+"""Required-value filters and previews."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def require(df: DataFrame, cols: Iterable[str]) -> DataFrame:
@@ -20,22 +19,6 @@ def require(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in names)))
 
 
-def conform_names(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns; names the frame lacks are ignored."""
-    present = {old: new for old, new in mapping.items() if old in df.columns and old != new}
-    return df.withColumnsRenamed(present) if present else df
-
-
-def pad(df: DataFrame, name: str, dtype: T.DataType) -> DataFrame:
-    """Add a NULL column of a type one fleet lacks, such as yellow's missing trip_type."""
-    return df.withColumn(name, F.lit(None).cast(dtype))
-
-
-def blank(df: DataFrame, name: str, dtype: T.DataType) -> DataFrame:
-    """Overwrite an existing column with NULL of the given type."""
-    return df.withColumn(name, F.lit(None).cast(dtype))
-
-
 def first_missing(cols: Iterable[str]) -> Column:
     """Name of the first of `cols` that is NULL in the row, or NULL when none is."""
     return F.coalesce(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols])

@@ -16,8 +16,10 @@ from fleetstar.operators.dimensions import DROPOFF, PICKUP, event_dim, payment_d
 from fleetstar.operators.gold import gold_events, gold_fhv_info, gold_info, gold_payment
 from fleetstar.operators.slicing import SLICE, fleet_trips, sliced_trips
 from fleetstar.operators.zones import Zones
+from fleetstar.plans.runlog import RunLog, entries_of, entries_of_month
 from fleetstar.plans.star import (
     CALENDAR,
+    LayerReport,
     build_fleet_silver,
     land_bronze,
     month_summary,
@@ -32,46 +34,54 @@ from fleetstar.sources.validation import require_valid_sources
 
 def materialize(lake: Lake, df: DataFrame, layer: str, name: str, sliced: bool) -> DataFrame:
     """Write `df` (by slice when `sliced`) and return it read back, columns in the same order."""
+    return _written(lake, df, layer, name, sliced)[0]
+
+
+def _written(lake: Lake, df: DataFrame, layer: str, name: str, sliced: bool) -> tuple[DataFrame, LayerReport]:
+    """The table read back after writing, and the rows written."""
     schema = df.schema
+    report = LayerReport(schemas={name: schema})
     if sliced:
-        lake.write_sliced(df, layer, name, CALENDAR)
+        report.slices[name] = lake.write_sliced(df, layer, name, CALENDAR)
         body = type(schema)([f for f in schema.fields if f.name != SLICE])
-        return lake.read_sliced(layer, name, body).select(*schema.fieldNames())
-    lake.write(df, layer, name)
-    return lake.read(layer, name, schema)
+        return lake.read_sliced(layer, name, body).select(*schema.fieldNames()), report
+    report.rows[name] = lake.write(df, layer, name)
+    return lake.read(layer, name, schema), report
 
 
 # ---------------------------------------------------------------- bronze
 
 
-def _bronze_one(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+def _bronze_one(spark: SparkSession, source_dir: str, table: str, lake_root: str | None) -> DataFrame:
+    """Land one table; its rows and columns, per week where it has weeks, go to the lake's run log."""
     require_valid_sources(spark, source_dir, (table,))
-    lake = run_lake(spark, f"bronze-{table}")
+    lake = run_lake(spark, f"bronze-{table}", lake_root)
     src = read_table(spark, source_dir, table)
     fleet = {f.table: f for f in FLEETS}.get(table)
-    if fleet is not None and fleet.sliced:
-        return materialize(lake, sliced_trips(src, fleet, CALENDAR), "bronze", table, sliced=True)
-    return materialize(lake, src, "bronze", table, sliced=False)
+    sliced = fleet is not None and fleet.sliced
+    landed, report = _written(lake, sliced_trips(src, fleet, CALENDAR) if sliced else src, "bronze", table, sliced)
+    RunLog(lake).append(entries_of("bronze", report))
+    return landed
 
 
-def bronze_yellow_record(spark: SparkSession, source_dir: str) -> DataFrame:
+def bronze_yellow_record(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Yellow trips landed unchanged in the five pickup weeks, one folder per week."""
-    return _bronze_one(spark, source_dir, "yellow_record")
+    return _bronze_one(spark, source_dir, "yellow_record", lake_root)
 
 
-def bronze_green_record(spark: SparkSession, source_dir: str) -> DataFrame:
+def bronze_green_record(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Green trips landed unchanged and whole."""
-    return _bronze_one(spark, source_dir, "green_record")
+    return _bronze_one(spark, source_dir, "green_record", lake_root)
 
 
-def bronze_fhv_record(spark: SparkSession, source_dir: str) -> DataFrame:
+def bronze_fhv_record(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """For-hire trips landed unchanged in the five pickup weeks."""
-    return _bronze_one(spark, source_dir, "fhv_record")
+    return _bronze_one(spark, source_dir, "fhv_record", lake_root)
 
 
-def bronze_long_lat(spark: SparkSession, source_dir: str) -> DataFrame:
+def bronze_long_lat(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """The zone coordinate table landed unchanged."""
-    return _bronze_one(spark, source_dir, "long_lat")
+    return _bronze_one(spark, source_dir, "long_lat", lake_root)
 
 
 def ingest_month(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -82,6 +92,7 @@ def ingest_month(spark: SparkSession, source_dir: str, lake_root: str | None = N
     require_valid_sources(spark, source_dir)
     lake = run_lake(spark, "ingest", lake_root)
     report = land_bronze(Sources.parquet(spark, source_dir), lake)
+    RunLog(lake).append(entries_of("bronze", report))
     rows = []
     for table in ("yellow_record", "green_record", "fhv_record", "long_lat"):
         ncols = len(report.schemas[table])
@@ -280,5 +291,6 @@ def star_schema_month(spark: SparkSession, source_dir: str, lake_root: str | Non
     """
     require_valid_sources(spark, source_dir)
     run = run_month(spark, Sources.parquet(spark, source_dir), run_lake(spark, "month", lake_root))
+    RunLog(run.lake).append(entries_of_month(run))
     return month_summary(spark, run)
 

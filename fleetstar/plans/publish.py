@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstar.operators.gold import Star
 from fleetstar.plans.reports import DEFAULT_END, DEFAULT_START, dashboard_over
-from fleetstar.plans.star import GOLD_TABLES, build_star
+from fleetstar.plans.runlog import ENTRY, RunLog, entries_of_month, entry
+from fleetstar.plans.star import GOLD_TABLES, build_star, run_lake, run_month
 from fleetstar.schemas import YELLOW_SCHEMA
 from fleetstar.session import new_run_folder
 from fleetstar.sources.files import export_csv as write_csv
@@ -48,6 +50,29 @@ def publish_tables(star: Star, warehouse: Warehouse) -> DataFrame:
     return out
 
 
+def own_warehouse(spark: SparkSession) -> Warehouse:
+    """A new warehouse that leaves all published tables alone."""
+    return Warehouse(spark, new_run_folder(spark, "warehouse"), f"warehouse_{uuid4().hex[:12]}")
+
+
+def run_log(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Build all layers, publish them, and return what the run wrote as logged: rows and columns of every table and week.
+
+    The lines stay in the lake's log (`RunLog`), which later runs add to.
+    """
+    require_valid_sources(spark, source_dir)
+    lake = run_lake(spark, "run", lake_root)
+    run = run_month(spark, Sources.parquet(spark, source_dir), lake)
+    warehouse = warehouse or own_warehouse(spark)
+    loaded = publish_tables(run.star, warehouse).collect()  # one row per table
+    published = [entry("warehouse", r.table_name, None, r.row_count, warehouse.read(r.table_name).columns) for r in loaded]
+    log = RunLog(lake)
+    name = log.append([*entries_of_month(run), *published])
+    return log.read(name).select(*[part.split()[0] for part in ENTRY.split(", ")])
+
+
 def read_star(warehouse: Warehouse) -> Star:
     """The five published tables as a star, for the `*_over` reports."""
     return Star(**{name: warehouse.read(name) for name in GOLD_TABLES})
@@ -71,11 +96,11 @@ def warehouse_dashboard(
 ) -> DataFrame:
     """The dashboard of both sides, read from published tables only; one row of figures per side with trips.
 
-    Without a `warehouse` to read, the star is published to a new one first. Markers and chart data are
+    Without a `warehouse` to read, the star is published first, to a new one under a name of its own. Markers and chart data are
     written to `page_dir`, one table per side in the form of `Dashboard.long_form`.
     """
     if warehouse is None:
-        warehouse = Warehouse(spark, new_run_folder(spark, "warehouse"))
+        warehouse = own_warehouse(spark)
         require_valid_sources(spark, source_dir)
         publish_tables(build_star(Sources.parquet(spark, source_dir)), warehouse)
     star = read_star(warehouse)

@@ -17,6 +17,7 @@ from fleetstar.functions.calendar import WeekCalendar
 from fleetstar.operators.slicing import SLICE, slice_rows, sliced_trips
 from fleetstar.operators.zones import Zones
 from fleetstar.plans.merge import WEEKLY_FLEETS, GoldStore, gold_of_week, table_sizes
+from fleetstar.plans.runlog import RunLog, reload_entries
 from fleetstar.plans.star import (
     CALENDAR,
     GOLD_TABLES,
@@ -32,6 +33,9 @@ from fleetstar.sources.tables import Sources
 from fleetstar.sources.validation import require_valid_sources
 
 
+CHANGES = "slice_start date, stored_rows bigint, source_rows bigint, added_rows bigint, removed_rows bigint"
+
+
 def reload_layers(
     lake: Lake,
     sources: Sources,
@@ -39,7 +43,7 @@ def reload_layers(
     calendar: WeekCalendar = CALENDAR,
     fleets: tuple[Fleet, ...] = WEEKLY_FLEETS,
 ) -> dict[tuple[str, str], int]:
-    """Replace week `start` of the chosen fleets in all layers; rows written by (layer, table).
+    """Replace week `start` of the chosen fleets in all layers; rows written by (layer, table), which are also logged.
 
     The landed zone coordinates are used, and other weeks stay as stored.
     """
@@ -60,7 +64,9 @@ def reload_layers(
     zones = Zones(lake.read("bronze", "long_lat", SOURCE_SCHEMAS["long_lat"]))
     gold = GoldStore(lake, calendar).replace_week(gold_of_week(week, zones), start)
     rows |= {("gold", name): n for name, n in gold.items()}
-    return rows | {("bronze", name): n for name, n in run_concurrently(raw).items()}
+    rows |= {("bronze", name): n for name, n in run_concurrently(raw).items()}
+    RunLog(lake).append(reload_entries(rows, lake, start))
+    return rows
 
 
 def reload_week(
@@ -82,24 +88,43 @@ def reload_week(
     return spark.createDataFrame(named, "layer string, table_name string, row_count bigint")
 
 
+def week_digests(trips: DataFrame) -> dict[dt.date, tuple]:
+    """Rows of each week and a sum over their contents, which no order or split of the rows changes.
+
+    Each task adds up its own rows, so nothing but one line per week and task is shuffled.
+    """
+    columns = [c for c in trips.columns if c != SLICE]
+    # A hash of all columns skips NULLs; which ones are NULL is hashed beside them.
+    content = F.xxhash64(F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns]), *columns)
+    total = F.sum(content.cast("decimal(20,0)"))
+    return {r[0]: tuple(r[1:]) for r in trips.groupBy(SLICE).agg(F.count("*"), total).collect()}
+
+
 def week_changes(lake: Lake, sources: Sources, fleet: Fleet, calendar: WeekCalendar = CALENDAR) -> DataFrame:
     """slice_start, stored_rows, source_rows, added_rows, removed_rows of every week with trips on either side.
 
     Rows are matched by all their columns, NULL equal to NULL, each copy of a repeated row with one of its own.
+    Only weeks whose digests differ are compared row by row.
     """
     columns = [SLICE, *SOURCE_SCHEMAS[fleet.table].fieldNames()]
     landed = lake.read_sliced("bronze", fleet.table, SOURCE_SCHEMAS[fleet.table]).select(*columns)
     current = sliced_trips(sources[fleet.table], fleet, calendar).select(*columns)
+    old, new = week_digests(landed), week_digests(current)
+    differ = F.col(SLICE).isin([s for s in {*old, *new} if old.get(s) != new.get(s)])
+    same = [(s, rows[0], rows[0], 0, 0) for s, rows in old.items() if new.get(s) == rows]
+    unchanged = lake.spark.createDataFrame(same, CHANGES)
+    landed, current = landed.where(differ), current.where(differ)
     both = landed.withColumns({"_old": F.lit(1), "_new": F.lit(0)}).unionByName(
         current.withColumns({"_old": F.lit(0), "_new": F.lit(1)})
     )
     rows = both.groupBy(*columns).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
-    return rows.groupBy(SLICE).agg(
+    changed = rows.groupBy(SLICE).agg(
         F.sum("_old").alias("stored_rows"),
         F.sum("_new").alias("source_rows"),
         F.sum(F.greatest(F.col("_new") - F.col("_old"), F.lit(0))).alias("added_rows"),
         F.sum(F.greatest(F.col("_old") - F.col("_new"), F.lit(0))).alias("removed_rows"),
     )
+    return changed.unionByName(unchanged)
 
 
 def catch_up(lake: Lake, sources: Sources, calendar: WeekCalendar = CALENDAR) -> DataFrame:

@@ -54,10 +54,6 @@ def source_detail(
 # ---------------------------------------------------------------- over a star
 
 
-def kept_rows_over(star: Star, side: str, start, end) -> DataFrame:
-    return R.first_per_location(R.event_detail(star, side, start, end), side)
-
-
 def weekly_figures(detail: DataFrame, calendar: WeekCalendar = CALENDAR) -> DataFrame:
     """Headline figures per pickup week and fleet of pickup detail carrying a `fleet` column."""
     keyed = R.located(detail).select("*", calendar.slice_start(F.col("pickup_datetime")).alias("slice_start"))
@@ -79,10 +75,6 @@ def zone_figures(detail: DataFrame) -> DataFrame:
     return R.grouped_kpis(detail, ["PULocationID"]).select("PULocationID", "trips", *R.FIGURES)
 
 
-def zone_kpis_over(star: Star, start, end) -> DataFrame:
-    return zone_figures(R.event_detail(star, "pickup", start, end))
-
-
 @dataclass
 class Dashboard:
     """Everything the dashboard page shows for one side and date range."""

@@ -39,22 +39,14 @@ def fhv_fact_sequential(spark: SparkSession, source_dir: str) -> DataFrame:
     return sequential_fhv_fact(read_table(spark, source_dir, FHV.table))
 
 
-FHV_FACT_SEQUENTIAL_SQL = """WITH pu AS (
-  SELECT pickup_datetime AS ts, PUlocationID AS loc,
-         row_number() OVER (ORDER BY pickup_datetime ASC NULLS FIRST, PUlocationID ASC NULLS FIRST) AS r
-  FROM (SELECT DISTINCT pickup_datetime, PUlocationID FROM fhv_record)
-),
-dr AS (
-  SELECT dropOff_datetime AS ts, DOlocationID AS loc,
-         row_number() OVER (ORDER BY dropOff_datetime ASC NULLS FIRST, DOlocationID ASC NULLS FIRST) AS r
-  FROM (SELECT DISTINCT dropOff_datetime, DOlocationID FROM fhv_record)
-)
-SELECT
-  CASE WHEN pu.r IS NOT NULL THEN 'F' || strftime(f.pickup_datetime, '%Y%m') || lpad(CAST(pu.r AS VARCHAR), 9, '0') END
-    AS PickUpID,
-  CASE WHEN dr.r IS NOT NULL THEN 'F' || strftime(f.dropOff_datetime, '%Y%m') || lpad(CAST(dr.r AS VARCHAR), 9, '0') END
-    AS DropOffID,
-  f.dispatching_base_num, f.Affiliated_base_number
-FROM fhv_record f
-LEFT JOIN pu ON pu.ts = f.pickup_datetime AND pu.loc = f.PUlocationID
-LEFT JOIN dr ON dr.ts = f.dropOff_datetime AND dr.loc = f.DOlocationID"""
+def _sql_key(ts: str, loc: str, name: str) -> str:
+    return f"""CASE WHEN {ts} IS NOT NULL AND {loc} IS NOT NULL
+    THEN printf('F%s%09d', strftime({ts}, '%Y%m'), dense_rank() OVER (ORDER BY {ts} NULLS FIRST, {loc} NULLS FIRST)) END AS {name}"""
+
+
+FHV_FACT_SEQUENTIAL_SQL = f"""
+SELECT {_sql_key(FHV.pickup_ts, FHV.pickup_loc, "PickUpID")},
+  {_sql_key(FHV.dropoff_ts, FHV.dropoff_loc, "DropOffID")},
+  dispatching_base_num, Affiliated_base_number
+FROM fhv_record
+"""

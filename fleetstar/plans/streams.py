@@ -37,7 +37,7 @@ DIM_SCHEMA = T.StructType(
 
 def _stream_of(spark: SparkSession, source_dir: str, fleet: Fleet, max_files_per_trigger: int | None):
     # In the path, not as a filter on file names: a table may be a folder of files with other names.
-    path = os.path.join(source_dir, f"{fleet.table}*.parquet")
+    path = os.path.join(source_dir, f"{fleet.table}{{.,-*.}}parquet")
     return trip_stream(spark, path, fleet.schema, max_files_per_trigger=max_files_per_trigger)
 
 

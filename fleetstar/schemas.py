@@ -89,17 +89,6 @@ ZONE_SHAPE_SCHEMA = _schema(
     ("polygons", T.ArrayType(T.ArrayType(T.ArrayType(POINT)))),
 )
 
-# For-hire trips as a second source layout delivers them: location ids as floats.
-FHV_VARIANT_SCHEMA = _schema(
-    ("dispatching_base_num", STR),
-    ("pickup_datetime", TS),
-    ("dropOff_datetime", TS),
-    ("PUlocationID", DBL),
-    ("DOlocationID", DBL),
-    ("SR_Flag", STR),
-    ("Affiliated_base_number", STR),
-)
-
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "yellow_record": YELLOW_SCHEMA,
     "green_record": GREEN_SCHEMA,

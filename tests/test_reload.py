@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetstar.plans.layers import star_schema_month
 from fleetstar.plans.merge import GoldStore, merge_week
-from fleetstar.plans.reload import catch_up, reload_layers, reload_week
+from fleetstar.plans.reload import catch_up, reload_layers, reload_week, week_digests
 from fleetstar.plans.star import GOLD_TABLES, run_lake, run_month
 from fleetstar.session import new_run_folder
 from fleetstar.sources.tables import Sources
@@ -31,9 +32,9 @@ def _changed(sources: Sources) -> Sources:
 
 
 def _files(root: str) -> dict[str, float]:
-    """Every data file outside the reloaded week, with its time of change."""
-    found = {}
-    for folder, _, names in os.walk(root.removeprefix("file:")):
+    """Every file of the three layers outside the reloaded week, with its time of change; the run log grows with each run."""
+    found, root = {}, root.removeprefix("file:")
+    for folder, _, names in (entry for layer in ("bronze", "silver", "gold") for entry in os.walk(os.path.join(root, layer))):
         if f"slice_start={WEEK}" not in folder:
             found |= {os.path.join(folder, n): os.stat(os.path.join(folder, n)).st_mtime_ns for n in names if n.endswith(".parquet")}
     return found
@@ -85,3 +86,17 @@ def test_a_week_is_not_merged_into_a_table_without_slices(spark, sf001):
         lake.write(sources["long_lat"], "gold", name)
     with pytest.raises(ValueError, match="not stored by slice"):
         merge_week(GoldStore(lake), sources, WEEK)
+
+
+def test_week_digests_tell_contents_apart(spark):
+    """Made-up rows: neither their order nor their split matters, but every value, NULL and copy does."""
+    week = dt.date(2023, 1, 1)
+
+    def digest(*rows, parts=1):
+        df = spark.createDataFrame([(week, *r) for r in rows], "slice_start date, a string, b string").repartition(parts)
+        return week_digests(df)[week]
+
+    base = digest(("x", None), ("y", "z"))
+    assert base == digest(("y", "z"), ("x", None), parts=2)
+    for other in ([("x", None)], [(None, "x"), ("y", "z")], [("x", ""), ("y", "z")], [("x", None), ("y", "z"), ("y", "z")]):
+        assert digest(*other) != base
