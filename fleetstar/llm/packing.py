@@ -13,6 +13,7 @@ import json
 import re
 from collections import deque
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +24,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetstar.llm.bpe import byte_letters
-from fleetstar.llm.texts import columns_of, whole_text
+from fleetstar.llm.texts import columns_of, give_memory_back, whole_text
 
 WINDOW = 2048
 # A source waits until it may send this many tokens, so windows aren't cut into crumbs.
 MIN_PIECE = 256
 BIN_TOKENS = 4_000_000
-MAX_CACHED = 250_000
+MAX_CACHED = 100_000
 # Ends each piece of a word, in place of the vocabulary's own suffix.
 _MARK, _SUFFIX = "\x01", "</w>"
 # Printable letters whose lower case and composition need no rules; a vertical bar is part of special tokens.
@@ -70,11 +71,17 @@ class WordTokenizer:
     """Ids of whole texts through a vocabulary that never joins across white space, word by word with a cache."""
 
     def __init__(self, source: str, end: int):
-        self.tokenizer, self.end, self.known = Tokenizer.from_str(source), np.array([end], "<u2").tobytes(), {}
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
+        self.source, self.end, self.known = source, np.array([end], "<u2").tobytes(), {}
         self.marked = MarkedWords(source)
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The library's own, for the few words that aren't simple; it takes about 100 MB."""
+        made = Tokenizer.from_str(self.source)
+        made.no_padding()
+        made.no_truncation()
+        return made
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids as little-endian 16-bit numbers, each text closed by the end id."""
         cut, known = [t.split() for t in texts], self.known
@@ -101,18 +108,6 @@ class WordTokenizer:
         return out
 
 
-_LOADED: dict[tuple[int, int], WordTokenizer] = {}
-
-
-def loaded(source: str, end: int) -> WordTokenizer:
-    """The tokenizer, built once per Python worker."""
-    key = hash(source), end
-    if key not in _LOADED:
-        _LOADED.clear()
-        _LOADED[key] = WordTokenizer(source, end)
-    return _LOADED[key]
-
-
 def tokenize(docs: DataFrame, vocabulary_file: str, end: int) -> DataFrame:
     """doc_id, source, tokens, ids (16-bit) per row. NULL texts are empty and NULL sources are one source.
 
@@ -122,7 +117,7 @@ def tokenize(docs: DataFrame, vocabulary_file: str, end: int) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())  # one file of fixed size
 
     def encoded(batches):
-        tokenizer = loaded(shared.value, end)
+        tokenizer = WordTokenizer(shared.value, end)
         for ids, sources, texts in columns_of(batches, "doc_id", "source", "text"):
             found = tokenizer.encode(texts)
             yield pa.RecordBatch.from_arrays(
@@ -134,7 +129,9 @@ def tokenize(docs: DataFrame, vocabulary_file: str, end: int) -> DataFrame:
                 ],
                 ["doc_id", "source", "tokens", "ids"],
             )
-        tokenizer.known.clear()  # the worker goes on to other jobs
+        # The worker goes on to other jobs, which need the room.
+        del tokenizer
+        give_memory_back()
 
     source = F.coalesce(F.col("source").cast("string"), F.lit("")) if "source" in docs.columns else F.lit("")
     rows = docs.select(
@@ -214,6 +211,7 @@ def _pack_bin(docs: pa.Table, mix: pa.Table) -> pa.Table:
         row = places[source][doc]
         piece = np.frombuffer(tokens[row], "<u2", size, 2 * start).astype("<u4").tobytes()
         out.append((ids[row], start, size, lengths[row], first + sequence, offset, source, piece))
+    give_memory_back()
     kinds = [pa.int64()] * 6 + [pa.string(), pa.binary()]
     names = [part.split()[0] for part in SCHEMA.split(",")]
     return pa.table([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=names)

@@ -29,6 +29,8 @@ MIN_WORDS = 10
 MIN_PART_WORDS = 25
 # One bit for each value that the hashes of repeated runs are reduced to.
 BITMAP_BITS = 2**27
+# Text whose runs a task holds at one time; they take about twenty times its room.
+HELD_BYTES = 500_000
 # The most frequent runs, whose first places every task knows.
 HOT_SPANS = 1000
 # Line ends and the full stops of Latin, East Asian, Indian, Arabic, Armenian, Ethiopic, Burmese and Khmer texts.
@@ -132,7 +134,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, hot_spans: int =
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, every.values())], list(every))
 
     def spans(batches):
-        for ids, keys, found in columns_of(batches, "id", "key", "text"):
+        for ids, keys, found in columns_of(batches, "id", "key", "text", piece_bytes=HELD_BYTES):
             yield batch([(i, k, *run) for i, k, t in zip(ids, keys, found) for run in span_hashes(t.decode("utf-8", "replace"), min_words)])
 
     place = F.struct("id", "key", "start", "end")
@@ -150,7 +152,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, hot_spans: int =
 
     def places(batches):
         bitmap, known = shared.value
-        for ids, keys, found in columns_of(batches, "id", "key", "text"):
+        for ids, keys, found in columns_of(batches, "id", "key", "text", piece_bytes=HELD_BYTES):
             out = []
             for i, k, t in zip(ids, keys, found):
                 for start, end, span in span_hashes(t.decode("utf-8", "replace"), min_words):
@@ -187,10 +189,13 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     @F.pandas_udf("string")
     def shortened(texts: pd.Series, runs: pd.Series) -> pd.Series:
-        return pd.Series([t if r is None else cut(t, r) for t, r in zip(texts, runs)], dtype=object)
+        return pd.Series([None if t is None else cut(t, r) for t, r in zip(texts, runs)], dtype=object)
 
     joined = _keyed(docs).join(repeated_runs(docs, min_words), ["id", "key"], "left")
-    joined = joined.select("row", shortened("row.text", "runs").alias("text"))
+    # Only texts that lose something go through Python.
+    losing = F.when(F.col("runs").isNotNull(), F.col("row.text"))
+    text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(shortened(losing, "runs"))
+    joined = joined.select("row", text.alias("text"))
     changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)

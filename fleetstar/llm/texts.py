@@ -6,6 +6,7 @@ what `bytes.lower().split()` gives on UTF-8, so texts travel to Python as bytes.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -68,6 +69,14 @@ def columns_of(batches: Iterable[pa.RecordBatch], *names: str, piece_bytes: int
         for at in range(0, batch.num_rows, step):
             piece = batch.slice(at, step)
             yield tuple(piece.column(n).to_pylist() for n in names)
+    give_memory_back()
+
+
+def give_memory_back() -> None:
+    """Return what a finished task has freed to the system; the allocators would keep it for as long as the worker lives."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc's
+        trim(0)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
