@@ -13,7 +13,6 @@ they tell more, so that about FALSE_SHARE of the runs reported are mistakes, how
 
 from __future__ import annotations
 
-import hashlib
 import re
 import string
 from dataclasses import dataclass
