@@ -6,8 +6,9 @@ is lost; documents that can have none are set aside by counting first:
 1. Equal sets are joined into one.
 2. A set that shares too few of its shingles with any other set can't have a link. This is
    counted on a quarter of the shingles, then on all shingles of the sets that remain.
-3. Linked sets differ in at most k shingles. Dealt into k + 1 parts by hash, they agree in one
-   part at least, so only sets with an equal part are compared.
+3. Linked sets differ in at most k shingles. Dealt into more than k parts by hash, they agree in one
+   part at least, so only sets with an equal part are compared. Empty parts count only for the few
+   sets that fill no more than k.
 4. Within such a group all sets are first compared with its most ordinary member. Groups that then hang
    together are done; of the others, sets not yet connected are compared with each other.
 
@@ -32,8 +33,8 @@ from xxhash import xxh3_64_intdigest
 from fleetstar.operators.zones import bounded_broadcast
 from fleetstar.llm.texts import columns_of, follow, hash_words, ids_and_bytes, mix
 
-# Sets compared with one other set by one task.
-BLOCK = 512
+# Shingles of the sets that one task compares with another set at a time.
+BLOCK_SHINGLES = 250_000
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,10 @@ class Rule:
         """Whether a set that shares `shared` shingles with anyone can link with one of `other_size`."""
         return self.like * (F.col(size) + F.col(other_size)) <= (self.like + self.of) * shared
 
+    def fit(self, size, other_size) -> Column:
+        """Whether sets of these sizes can link at all."""
+        return self.like * F.greatest(size, other_size) <= self.of * F.least(size, other_size)
+
     def first_sizes(self, up_to: int = 2**31) -> np.ndarray:
         """First size of each size class; sizes that can link lie in the same class or the next."""
         starts = [1]
@@ -115,11 +120,16 @@ def part_keys(tokens: np.ndarray, rule: Rule, first_sizes: np.ndarray) -> np.nda
     out = []
     for index in (level, level - 1):
         if index >= 0:
-            parts = int(first_sizes[index + 1] - 1) * (rule.of - rule.like) // rule.like + 1
+            differ = int(first_sizes[index + 1] - 1) * (rule.of - rule.like) // rule.like
+            parts = differ + 2 + differ // 8
             sums = np.zeros(parts, np.uint64)
             scrambled = mix(tokens + np.uint64(index + 1))
-            np.add.at(sums, (scrambled % np.uint64(parts)).astype(np.int64), scrambled)
-            out.append(mix(sums + mix(np.arange(parts, dtype=np.uint64) + np.uint64(index << 32))))
+            places = (scrambled % np.uint64(parts)).astype(np.int64)
+            np.add.at(sums, places, scrambled)
+            keys = mix(sums + mix(np.arange(parts, dtype=np.uint64) + np.uint64(index << 32)))
+            # Unrelated sets share empty parts. With more filled parts than linked sets differ in, a filled one is equal in both.
+            filled = np.bincount(places, minlength=parts) > 0
+            out.append(keys[filled] if filled.sum() > differ else keys)
     return np.concatenate(out).view(np.int64)
 
 
@@ -193,12 +203,22 @@ def linked(pairs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
         return pa.table({"a": pa.array(a, pa.int64()), "b": members.column("member").take(pa.array(found, pa.int64()))})
 
     pairs = pairs.checkpoint()  # read twice
-    blocks = pairs.groupBy("query").agg((1 + F.floor(F.count("*") / BLOCK)).cast("int").alias("blocks"))
+    sizes = sets.select(F.col("key").alias("query"), F.col("size").alias("wanted_size"))
+    shingles_met = F.col("members") * F.col("wanted_size")
+    blocks = (
+        pairs.groupBy("query")
+        .agg(F.count("*").alias("members"))
+        .join(sizes, "query")
+        .select("query", "wanted_size", (1 + F.floor(shingles_met / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+        .checkpoint()
+    )
     block = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int").alias("block")
     members = (
         pairs.join(blocks, "query")
-        .select("query", "member", block)
-        .join(sets.select(F.col("key").alias("member"), "tokens"), "member")
+        .select("query", "member", "wanted_size", block)
+        .join(sets.select(F.col("key").alias("member"), "size", "tokens"), "member")
+        .where(rule.fit("size", "wanted_size"))
+        .select("query", "block", "member", "tokens")
     )
     queries = blocks.join(sets.select(F.col("key").alias("query"), "tokens"), "query").select(
         F.col("query").alias("centre"),
@@ -238,13 +258,20 @@ def with_labels(every: DataFrame, known: DataFrame) -> DataFrame:
     """part, centre, key, size, smallest, label, around: the labels of the set and of its part's centre, their own keys if they have none."""
     named = known.select(F.col("key").alias("centre"), F.col("label").alias("around"))
     return (
-        every.select("part", F.col("centre.key").alias("centre"), "key", "size", "smallest")
+        every.select("part", "centre", "key", "size", "smallest")
         .join(known, "key", "left")
         .join(named, "centre", "left")
         .withColumns({"label": F.coalesce("label", "key"), "around": F.coalesce("around", "centre")})
     )
 
 
+def not_connected(met: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows (centre, key) of `met` whose two sets don't have the same label."""
+    named = known.select(F.col("key").alias("centre"), F.col("label").alias("around"))
+    apart = F.coalesce("label", "key") != F.coalesce("around", "centre")
+    return met.join(known, "key", "left").join(named, "centre", "left").where(apart).select("centre", "key")
+
+
 def still_open(rows: DataFrame) -> DataFrame:
     """The rows of those parts whose sets don't all have the same label yet."""
     parts = rows.groupBy("part").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b")
@@ -265,28 +292,38 @@ def link_sets(sets: DataFrame, rule: Rule) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["part", "key", "size", "shared"])
 
     every = sets.mapInArrow(parts, "part long, key long, size long, shared long")
-    # The most ordinary member shares most of its shingles; found without gathering the group.
-    rank = F.struct((F.col("size") - F.col("shared")).alias("own"), "key")
+    # The most ordinary member shares most of its shingles. As one number (ties go by the key's lower bits) it is found by
+    # hashing alone; these rows are too many to sort.
+    rank = F.shiftleft(F.col("size") - F.col("shared"), 40) + F.col("key").bitwiseAND(F.lit(2**40 - 1))
     groups = (
         every.groupBy("part")
-        .agg(F.min(rank).alias("centre"), F.max(rank).alias("last"), F.min("size").alias("smallest"))
-        .where("centre < last")
-        .drop("last")
+        .agg(
+            F.min_by("key", rank).alias("centre"),
+            F.min(rank).alias("rank"),
+            F.min("size").alias("smallest"),
+            F.count("*").alias("members"),
+        )
+        .where("members > 1")
+        .drop("members")
     )
     # Rows of groups with several members, less those that even the smallest member is too large for.
     every = every.join(groups, "part").where(rule.enough("size", "smallest", F.col("shared"))).checkpoint()
     # Each set against one centre, the most ordinary of those it meets; then against the centres it isn't connected with.
     stars = (
         every.groupBy("key")
-        .agg(F.min("centre").alias("centre"))
-        .select(F.col("centre.key").alias("query"), F.col("key").alias("member"))
+        .agg(F.min_by("centre", "rank").alias("query"))
+        .select("query", F.col("key").alias("member"))
         .where("query <> member")
     )
+    met = every.select("centre", "key").distinct().checkpoint()
     edges = linked(stars, sets, rule).checkpoint()
-    rows = with_labels(every, components(edges))
-    others = rows.where("label <> around").select(F.col("centre").alias("query"), F.col("key").alias("member")).distinct()
+    others = not_connected(met, components(edges)).select(F.col("centre").alias("query"), F.col("key").alias("member"))
     edges = edges.union(linked(others, sets, rule)).checkpoint()
-    rows = still_open(with_labels(every, components(edges)))
+    labels = components(edges)
+    # Few sets are left unconnected with a centre, so only their parts are looked at again.
+    apart = not_connected(met, labels).checkpoint()
+    parts_left = every.join(bounded_broadcast(apart), ["centre", "key"], "left_semi").select("part").distinct().checkpoint()
+    rows = still_open(with_labels(every.join(bounded_broadcast(parts_left), "part"), labels)).checkpoint()
     # Sets with a part in common have its centre in common, so what counts now is sharing among the sets around one
     # centre or others linked to it.
     members = rows.select("around", "key").distinct().join(sets.select("key", F.explode("tokens").alias("token")), "key")
@@ -334,4 +371,5 @@ def link_documents(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
 def keep_one_of_each_group(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """`docs` without the near copies of a document with a smaller id. Documents without words or id stay."""
     losers = link_documents(docs.select("doc_id", "text"), rule).where("doc_id > component_id").select("doc_id")
-    return docs.join(losers.distinct(), "doc_id", "left_anti").select(*docs.columns)
+    # Texts are shuffled only where there are too many copies to name them to every task.
+    return docs.join(bounded_broadcast(losers.distinct().checkpoint()), "doc_id", "left_anti").select(*docs.columns)

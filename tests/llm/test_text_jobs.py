@@ -153,6 +153,20 @@ def test_divide_skip_equals_intersections():
 
 
 @needs_tokenizers
+@pytest.mark.parametrize("rule", [ngram_join.Rule(3, 9, 10), ngram_join.Rule()])
+def test_linked_sets_have_a_part_in_common(rule):
+    """Sets as far apart as a link allows, of all sizes, meet in one part at least."""
+    rng, sizes = np.random.default_rng(11), rule.first_sizes()
+    for size in [*range(1, 60), 250, 1000] * 10:
+        differing = size * (rule.of - rule.like) // rule.of
+        tokens = rng.integers(0, 2**64, size, np.uint64)
+        added = int(rng.integers(0, differing + 1))
+        # `added` shingles are only in one set, the others only in the other; together they are a tenth or a fifth of the union.
+        a, b = np.unique(tokens[added:]), np.unique(tokens[: size - (differing - added)])
+        assert len(np.intersect1d(a, b)) * rule.of >= rule.like * size
+        assert set(ngram_join.part_keys(a, rule, sizes)) & set(ngram_join.part_keys(b, rule, sizes))
+
+
 def test_bpe_equals_the_tokenizers_library(docs, texts):
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
     reference, found = Tokenizer.from_file(path), by_id(bpe.token_digests(docs, path))
