@@ -248,7 +248,7 @@ def test_language_scores(docs, texts):
 
 
 def test_scores_know_rare_words_of_a_large_vocabulary(spark):
-    """Every word occurs once, so no pair is stored and a text's score follows from the words' counts alone."""
+    """Every word and pair occurs once; the scored text shares one pair with them, its first word at a text's start."""
     n = 300_000
     rows = [(i, " ".join(f"w{w}" for w in range(i, n, 10))) for i in range(10)] + [(10, "w7 w8 never")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
@@ -256,10 +256,31 @@ def test_scores_know_rare_words_of_a_large_vocabulary(spark):
     size = (n + 10) + (n + 1) + 1
     alone = [2 / size, 2 / size, 1 / size, 11 / size]  # the last is the end, seen ten times
     # A word never seen says nothing about the next one.
-    expected = sum(np.log10(0.75 * p) for p in alone[:3]) + np.log10(alone[3])
+    first = np.log10(0.25 * 1 / 10 + 0.75 * alone[0])
+    expected = first + sum(np.log10(0.75 * p) for p in alone[1:3]) + np.log10(alone[3])
     assert found["n_known"] == 3 and found["score"] == pytest.approx(expected)
 
 
+def test_scores_learn_from_every_pair(spark):
+    """Pairs seen once count as well, and all that can follow a word has a chance of 1 together at most."""
+    rows = [(i, t) for i, t in enumerate(["c a", "c a", "c b", "c b", "c d", "a c", "b d"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    cut = [["end", *t.split(), "end"] for _, t in rows]
+    seen, before = Counter(w for ws in cut for w in ws[1:]), Counter(w for ws in cut for w in ws[:-1])
+    pairs = Counter(p for ws in cut for p in zip(ws, ws[1:]))
+    assert pairs["c", "d"] == 1 and seen == before
+
+    def chance(word: str, after: str) -> float:
+        count = pairs[after, word]
+        least = 2 ** (count.bit_length() - 1) if count else 0
+        return 0.25 * least / seen[after] + 0.75 * (seen[word] + 1) / (seen.total() + len(seen) + 1)
+
+    found = by_id(ngram_model.score_texts(docs, docs))
+    for (i, _), ws in zip(rows, cut):
+        assert found[i]["score"] == pytest.approx(sum(np.log10(chance(w, p)) for p, w in zip(ws, ws[1:])))
+    assert all(sum(chance(w, after) for w in seen) <= 1 for after in seen)
+
+
 def test_filter_returns_count_classes():
     keys = np.random.default_rng(1).integers(0, 2**56, 4000).astype(np.uint64)  # all in the first row
     counts = np.random.default_rng(2).integers(2, 500, 4000)
