@@ -31,6 +31,19 @@ def _half(seed: int, values: list[Column]) -> Column:
     return F.lpad(F.lower(F.hex(F.xxhash64(F.lit(seed), *values))), 16, "0")
 
 
+def row_digest(cols: Sequence[Column]) -> list[Column]:
+    """128 bits that tell rows apart by the values of `cols`, as two 64-bit numbers; never NULL."""
+    values = [v for c in cols for v in (c, c.isNull())]
+    return [F.xxhash64(F.lit(seed), *values) for seed in SEEDS]
+
+
+def packed_key(key: Column) -> Column:
+    """A key of `scoped_key` in about half its bytes, for shuffles; any other text stays as it is. Equal only for equal keys."""
+    made = key.rlike("^[A-Z]([0-9]{8})?[0-9a-f]{32}$")
+    short = F.concat(F.encode(F.substr(key, F.lit(1), F.length(key) - 32), "UTF-8"), F.unhex(F.right(key, F.lit(32))))
+    return F.when(made, F.concat(F.lit(b"\x01"), short)).otherwise(F.concat(F.lit(b"\x00"), F.encode(key, "UTF-8")))
+
+
 def content_hash(cols: Sequence[tuple[Column, T.DataType]]) -> Column:
     """32 hex digits identifying several typed values; never NULL."""
     values: list[Column] = []

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetstar.functions.keys import packed_key
 from fleetstar.operators.cleaning import first_missing, preview
 from fleetstar.operators.gold import Star
 from fleetstar.operators.profiling import duplicate_summary, null_profile as profile_nulls
@@ -123,38 +124,35 @@ def integrity_over(star: Star) -> DataFrame:
     """NULL keys, unresolved keys and unused dimension keys per fact and key column.
 
     All five checks run in one plan: each fact and each dimension is read once,
-    its keys unpivoted into (key column, key) rows; fact keys are counted, the
-    dimensions' keys made distinct, the two full-outer joined on (fact, key
-    column, key) and aggregated per check. A dimension key belongs to the fact
-    of its fleet family: for-hire keys (letter F) to fhv_info, the others to info.
+    its keys unpivoted into (key column, key) rows, and one aggregation per
+    (fact, key column, key) counts the fact rows and says whether a dimension
+    holds the key; nothing is joined or sorted, and keys are shuffled packed. A
+    dimension key belongs to the fact of its fleet family: for-hire keys (letter
+    F) to fhv_info, the others to info.
     """
-    fact_keys = (
+    facts = (
         _keys_long(star.info, ["PickUpID", "DropOffID", "PaymentID"])
         .withColumn("fact", F.lit("info"))
         .unionByName(_keys_long(star.fhv_info, ["PickUpID", "DropOffID"]).withColumn("fact", F.lit("fhv_info")))
-        .groupBy("fact", "key_column", "k")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumns({"n": F.lit(1), "in_dim": F.lit(False)})
     )
     dims = (
         _keys_long(star.pickup, ["PickUpID"])
         .unionByName(_keys_long(star.dropoff, ["DropOffID"]))
         .unionByName(_keys_long(star.payment, ["PaymentID"]))
         .where(F.col("k").isNotNull())
+        .withColumn("fact", F.when(F.col("k").startswith("F"), F.lit("fhv_info")).otherwise(F.lit("info")))
+        .withColumns({"n": F.lit(0), "in_dim": F.lit(True)})
     )
-    dim_keys = (
-        dims.select(
-            F.when(F.col("k").startswith("F"), F.lit("fhv_info")).otherwise(F.lit("info")).alias("fact"),
-            "key_column",
-            "k",
-        )
-        .distinct()
-        .withColumn("in_dim", F.lit(True))
+    both = (
+        facts.unionByName(dims)
+        .groupBy("fact", "key_column", packed_key(F.col("k")).alias("k"))
+        .agg(F.sum("n").alias("n"), F.max("in_dim").alias("in_dim"))
     )
-    both = fact_keys.join(dim_keys, ["fact", "key_column", "k"], "full_outer")
     checked = both.groupBy("fact", "key_column").agg(
         F.sum(F.when(F.col("k").isNull(), F.col("n"))).alias("null_keys"),
-        F.sum(F.when(F.col("k").isNotNull() & F.col("in_dim").isNull(), F.col("n"))).alias("orphan_keys"),
-        F.count_if(F.col("n").isNull() & F.col("in_dim")).alias("unused_dim_rows"),
+        F.sum(F.when(F.col("k").isNotNull() & ~F.col("in_dim"), F.col("n"))).alias("orphan_keys"),
+        F.count_if((F.col("n") == 0) & F.col("in_dim")).alias("unused_dim_rows"),
     )
     spec = star.info.sparkSession.createDataFrame(INTEGRITY_CHECKS, "fact string, key_column string")
     return spec.join(checked, ["fact", "key_column"], "left").select(
