@@ -10,14 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetstar.functions.keys import row_digest
+
 
 def duplicate_summary(df: DataFrame) -> DataFrame:
     """distinct_rows, repeated_groups and extra_rows of a table; rows equal in every column form a group.
 
-    NULL equals NULL and text compares exactly. A group of copies holding a
+    NULL equals NULL and text compares exactly. Rows are told apart by a 128-bit digest, so tasks hold and
+    shuffle two numbers per row however wide it is. A group of copies holding a
     large share of the table is combined inside each task before the shuffle.
     """
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    digest = row_digest([F.col(f"`{c}`") for c in df.columns])
+    groups = df.groupBy(*digest).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count_if(F.col("_n") >= 2).alias("repeated_groups"),
