@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetstar.operators.gold import GOLD_COLUMNS, Star
 from fleetstar.plans.quality import integrity_over
 from fleetstar.plans.star import run_concurrently
-from fleetstar.sources.lake import Lake
+from fleetstar.sources.lake import Lake, compact_writer
 
 LOG = "release int, table_name string, row_count bigint, passed boolean"
 
@@ -57,7 +57,7 @@ class Releases:
     def _write(self, df: DataFrame, table: str, release: int) -> int:
         rows = Observation(f"{table}.{release}")
         # A stopped run may have left a part of this release.
-        df.observe(rows, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+        compact_writer(df.observe(rows, F.count(F.lit(1)).alias("rows"))).mode("overwrite").parquet(
             os.path.join(self._folder(table), f"release={release}")
         )
         return int(rows.get["rows"])

@@ -185,9 +185,7 @@ def write_silver(
         trips = bronze[fleet.table]
         for name, df in build_fleet_silver(trips, fleet, method).items():
             if fleet.sliced:
-                # After its distinct, every task of a dimension holds all weeks; gathered by week they fill few files.
-                by_week = df if name.endswith("info") else df.hint("rebalance", SLICE)
-                jobs[name] = partial(lake.write_sliced, by_week, "silver", name, calendar)
+                jobs[name] = partial(lake.write_slice_by_slice, df, "silver", name, calendar)
             else:
                 jobs[name] = partial(lake.write, df, "silver", name)
             report.schemas[name] = df.schema

@@ -22,14 +22,16 @@ from fleetstar.functions.calendar import WeekCalendar, as_date, date_lit
 
 SLICE = "slice_start"
 
-# Surrogate key columns hold (nearly) unique 41-character digests, for which a
-# Parquet dictionary never pays off; encoding them plainly saves the writer the
-# attempt.
-KEY_COLUMNS = ("PickUpID", "DropOffID", "PaymentID")
+# Event keys are (nearly) unique 41-character digests, for which a Parquet
+# dictionary never pays off; encoding them plainly saves the writer the
+# attempt. Payment keys repeat, if their dictionary has the room.
+KEY_COLUMNS = ("PickUpID", "DropOffID")
+DICTIONARY_BYTES = 16 * 1024 * 1024
 
 
-def _writer(df: DataFrame):
-    writer = df.write
+def compact_writer(df: DataFrame):
+    """Writer of `df` that stores keys small: Zstandard halves their hex digits, which Snappy leaves as they are."""
+    writer = df.write.option("compression", "zstd").option("parquet.dictionary.page.size", DICTIONARY_BYTES)
     for c in KEY_COLUMNS:
         if c in df.columns:
             writer = writer.option(f"parquet.enable.dictionary#{c}", "false")
@@ -66,7 +68,7 @@ class Lake:
     def write(self, df: DataFrame, layer: str, table: str) -> int:
         """Replace a whole table; returns the rows written."""
         obs = Observation(f"{layer}.{table}")
-        _writer(df.observe(obs, F.count(F.lit(1)).alias("rows"))).mode("overwrite").parquet(self.path(layer, table))
+        compact_writer(df.observe(obs, F.count(F.lit(1)).alias("rows"))).mode("overwrite").parquet(self.path(layer, table))
         return int(obs.get["rows"])
 
     def write_sliced(self, df: DataFrame, layer: str, table: str, calendar: WeekCalendar) -> dict[dt.date, int]:
@@ -78,14 +80,23 @@ class Lake:
         starts = calendar.starts()
         counts = [F.count_if(F.col(SLICE) == date_lit(s)).alias(s.isoformat()) for s in starts]
         obs = Observation(f"{layer}.{table}")
-        _writer(df.observe(obs, *counts)).mode("overwrite").partitionBy(SLICE).parquet(self.path(layer, table))
+        compact_writer(df.observe(obs, *counts)).mode("overwrite").partitionBy(SLICE).parquet(self.path(layer, table))
         got = obs.get
         return {s: int(got[s.isoformat()]) for s in starts}
 
+    def write_slice_by_slice(self, df: DataFrame, layer: str, table: str, calendar: WeekCalendar) -> dict[dt.date, int]:
+        """`write_sliced` for wide rows or rows spread over all tasks: each slice is written on its own.
+
+        No task has to sort its rows by slice or hold a file for each, and nothing is shuffled to gather a slice. `df` is
+        read once per slice; where its source is stored by slice, only that slice's part.
+        """
+        compact_writer(df.limit(0)).mode("overwrite").partitionBy(SLICE).parquet(self.path(layer, table))
+        return {s: self._write_slice(df.where(F.col(SLICE) == date_lit(s)), layer, table, s) for s in calendar.starts()}
+
     def write_partitioned(self, df: DataFrame, layer: str, table: str, column: str) -> int:
         """Replace a whole table stored with one folder per value of `column` (NULL in a folder of its own)."""
         obs = Observation(f"{layer}.{table}")
-        _writer(df.observe(obs, F.count(F.lit(1)).alias("rows"))).mode("overwrite").partitionBy(column).parquet(
+        compact_writer(df.observe(obs, F.count(F.lit(1)).alias("rows"))).mode("overwrite").partitionBy(column).parquet(
             self.path(layer, table)
         )
         return int(obs.get["rows"])
@@ -101,10 +112,13 @@ class Lake:
         start = as_date(start)
         if self.holds(layer, table) and SLICE not in self.spark.read.parquet(self.path(layer, table)).columns:
             raise ValueError(f"{self.path(layer, table)} is not stored by slice; write the whole table again")
+        return self._write_slice(df, layer, table, start)
+
+    def _write_slice(self, df: DataFrame, layer: str, table: str, start: dt.date) -> int:
         body = df.drop(SLICE) if SLICE in df.columns else df
         obs = Observation(f"{layer}.{table}.{start}")
         folder = os.path.join(self.path(layer, table), f"{SLICE}={start.isoformat()}")
-        _writer(body.observe(obs, F.count(F.lit(1)).alias("rows"))).mode("overwrite").parquet(folder)
+        compact_writer(body.observe(obs, F.count(F.lit(1)).alias("rows"))).mode("overwrite").parquet(folder)
         return int(obs.get["rows"])
 
     def read(self, layer: str, table: str, schema: T.StructType) -> DataFrame:

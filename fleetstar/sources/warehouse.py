@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from fleetstar.sources.lake import compact_writer
+
 
 class Warehouse:
     """Tables of one catalog database, stored under `location`."""
@@ -31,7 +33,8 @@ class Warehouse:
     def publish(self, df: DataFrame, table: str) -> None:
         """Replace `table` with the rows of `df`; no key is declared or enforced."""
         (
-            df.write.mode("overwrite")
+            compact_writer(df)
+            .mode("overwrite")
             .format("parquet")
             .option("path", os.path.join(self.location, table))
             .saveAsTable(self.qualified(table))
