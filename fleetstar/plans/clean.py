@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstar.functions.calendar import in_dates
+from fleetstar.functions.keys import row_digest
+from fleetstar.operators.zones import bounded_broadcast
 from fleetstar.plans.star import run_concurrently, run_lake
 from fleetstar.schemas import GREEN, GREEN_SCHEMA, METERED, REQUIRED_CHARGES, YELLOW_SCHEMA, Fleet
 from fleetstar.sources.lake import Lake
@@ -21,6 +23,8 @@ LONGEST_HOURS = 24
 FASTEST_MPH = 100
 # Copies of one row that a single task writes out.
 COPIES_AT_ONCE = 100_000
+# Digests of repeated rows, 16 bytes each, sent whole to every task; more are joined by shuffle.
+REPEATED_AT_ONCE = 1_000_000
 
 COLUMNS = [
     "fleet",
@@ -83,6 +87,21 @@ def first_broken_rule(month: tuple[dt.date, dt.date] = MONTH) -> Column:
     return F.coalesce(*[F.when(broken, F.lit(name)) for name, broken in rules.items()])
 
 
+def counted(rows: DataFrame) -> DataFrame:
+    """The distinct rows and, in `copies`, how often each occurs; NULL equals NULL.
+
+    Only rows whose digest occurs again are grouped by all their columns, so tasks hold digests of most rows instead of the rows.
+    Equal rows are counted in each task first, so a row delivered very often costs one row per task.
+    """
+    digest = dict(zip(("_high", "_low"), row_digest([F.col(c) for c in rows.columns])))
+    marked = rows.withColumns(digest)
+    repeated = marked.groupBy(*digest).count().where("count > 1").select(*digest).checkpoint()
+    repeated = bounded_broadcast(repeated, REPEATED_AT_ONCE)
+    single = marked.join(repeated, [*digest], "left_anti").select(*rows.columns, F.lit(1).cast("bigint").alias("copies"))
+    several = marked.join(repeated, [*digest], "left_semi").groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return single.unionByName(several)
+
+
 def sort_out(sources: Sources, lake: Lake, month: tuple[dt.date, dt.date] = MONTH) -> dict[str, int]:
     """Write `clean/trips` and `clean/quarantine`; rows written to each.
 
@@ -92,8 +111,7 @@ def sort_out(sources: Sources, lake: Lake, month: tuple[dt.date, dt.date] = MONT
     for fleet in METERED:
         trips = conformed(sources[fleet.table], fleet)
         every = trips if every is None else every.unionByName(trips)
-    # Equal rows are counted in each task first, so a row delivered very often costs one row per task.
-    checked = every.groupBy(*COLUMNS).agg(F.count("*").alias("copies")).withColumn("reason", first_broken_rule(month)).checkpoint()
+    checked = counted(every).withColumn("reason", first_broken_rule(month)).checkpoint()
     kept = checked.where("reason IS NULL").select(*COLUMNS)
     broken = checked.where("reason IS NOT NULL").select(*COLUMNS, "reason")
     # Written out in parts, so that no task has to write all copies of one row.

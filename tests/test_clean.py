@@ -67,3 +67,15 @@ def test_every_rule_by_hand(spark, tmp_path, monkeypatch):
     expected = sorted([reason for _, reason in CHANGES if reason] + ["copy of another row"] * 9)
     assert sorted(r.reason for r in spark.read.parquet(lake.path("clean", "quarantine")).collect()) == expected
     assert written == {"trips": 4, "quarantine": len(expected)}
+
+
+@pytest.mark.parametrize("at_once", [0, 10])
+def test_only_repeated_rows_are_grouped_whole(spark, monkeypatch, at_once):
+    """Also when the digests of repeated rows are too many to send to every task."""
+    monkeypatch.setattr(clean, "REPEATED_AT_ONCE", at_once)
+    rows = [(1, None, 0.0), (1, None, -0.0), (None, "1", 0.0), (None, None, float("nan")), (None, None, float("nan")), (2, "1", 0.0)]
+    found = clean.counted(spark.createDataFrame(rows, "number int, text string, size double"))
+    assert sorted(r.copies for r in found.collect()) == [1, 1, 2, 2]
+    assert sum(r.copies for r in found.where("text IS NOT NULL").collect()) == 2
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [number") == 1 and "LeftAnti" in plan and "LeftSemi" in plan
