@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetstar.functions.keys import content_hash, scoped_key
+from fleetstar.functions.keys import content_hash, moment_and_place, scoped_key
 from fleetstar.schemas import REQUIRED_CHARGES, Fleet
 
 SLICE = "slice_start"
@@ -50,8 +50,8 @@ def _slice_col(fleet: Fleet) -> Column | None:
 
 def event_key(fleet: Fleet, side: EventSide, ts: Column, loc: Column) -> Column:
     """Key of the dimension row holding (slice, ts, loc) for this fleet and side."""
-    digest = content_hash([(ts, T.TimestampNTZType()), (loc, T.IntegerType())])
-    return scoped_key(fleet.letter, _slice_col(fleet), digest)
+    event = moment_and_place(ts.cast(T.TimestampNTZType()), loc.cast(T.IntegerType()))
+    return scoped_key(fleet.letter, _slice_col(fleet), event)
 
 
 def event_dim(trips: DataFrame, fleet: Fleet, side: EventSide) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Two equivalent ways to find a trip's keys:
 
-* `computed` (default): the keys are content hashes, so the fact computes the
+* `computed` (default): the keys come from the values alone, so the fact computes the
   key of the dimension row holding its own values, and NULL exactly where a
   lookup would find nothing. The fact is then a single map-only pass over the
   trips, with no shuffle, whatever the size of the table or its skew.

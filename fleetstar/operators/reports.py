@@ -75,7 +75,7 @@ def trip_detail(
 ) -> DataFrame:
     """The rows `event_detail` gives over a star built from `trips`, computed from the trips themselves.
 
-    A fact's keys are digests of its own values, so the event row and payment
+    A fact's keys come from its own values, so the event row and payment
     row it joins to hold exactly the trip's own time, zone and charges: the
     star's two joins are the identity wherever a key is found, and a trip whose
     key is NULL is left out (event) or gets NULL charges (payment). That makes

@@ -89,7 +89,7 @@ WHERE tpep_pickup_datetime >= TIMESTAMP '2023-01-08 00:00:00' AND tpep_pickup_da
 
 
 # The star's tables without their key values: the natural columns of every row, and for facts
-# whether each key is NULL. Key values are digests only Spark computes; these state the rest.
+# whether each key is NULL. Key values are computed by Spark alone; these state the rest.
 _GREEN_TEN_NAMED = _TEN.replace("payment_type", "CAST(trunc(payment_type) AS INTEGER) AS payment_type")
 _PLAIN_DECIMAL = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'"
 

@@ -22,15 +22,14 @@ from fleetstar.functions.calendar import WeekCalendar, as_date, date_lit
 
 SLICE = "slice_start"
 
-# Event keys are (nearly) unique 41-character digests, for which a Parquet
-# dictionary never pays off; encoding them plainly saves the writer the
-# attempt. Payment keys repeat, if their dictionary has the room.
+# Event keys are nearly unique, so a Parquet dictionary never pays off;
+# encoding them plainly saves the writer the attempt. Payment keys repeat, if their dictionary has the room.
 KEY_COLUMNS = ("PickUpID", "DropOffID")
 DICTIONARY_BYTES = 16 * 1024 * 1024
 
 
 def compact_writer(df: DataFrame):
-    """Writer of `df` that stores keys small: Zstandard halves their hex digits, which Snappy leaves as they are."""
+    """Writer of `df` that stores keys small: Zstandard packs their digits, which Snappy leaves as they are."""
     writer = df.write.option("compression", "zstd").option("parquet.dictionary.page.size", DICTIONARY_BYTES)
     for c in KEY_COLUMNS:
         if c in df.columns:

@@ -9,11 +9,14 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from fleetstar.functions.keys import packed_key
+from fleetstar.functions.keys import moment_and_place, packed_key, scoped_key
+from fleetstar.operators.dimensions import PICKUP
+from fleetstar.operators.facts import computed_event_key
 from fleetstar.operators.profiling import duplicate_summary
 from fleetstar.plans.quality import integrity_over
 from fleetstar.operators.gold import Star
 from fleetstar.plans.star import CALENDAR
+from fleetstar.schemas import YELLOW
 from fleetstar.sources.lake import Lake
 
 WEEKS = CALENDAR.starts()
@@ -49,6 +52,36 @@ def test_packed_keys_are_equal_only_for_equal_keys(spark):
     assert len(rows[0].p) == 26 and rows[-1].p is None
 
 
+def test_event_keys_are_exact_and_small(spark, tmp_path):
+    """Made-up events, also ones an hour apart around a change of clocks, and values no trip should have."""
+    times = ["2023-01-05 12:00:00", "2023-01-05 12:00:00.000001", "2023-03-12 02:30:00", "2023-03-12 03:30:00"]
+    times += ["1969-12-31 23:59:59", "1970-01-01 00:00:00", "2106-02-07 06:28:16", "0001-01-01 00:00:00", None]
+    places = [0, 1, 265, 65534, 65535, 65536, -1, 2**31 - 1, None]
+    rows = spark.createDataFrame([(t, p) for t in times for p in places], "t string, place int")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    found = []
+    try:
+        for other in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            key = scoped_key("Y", F.lit(WEEKS[0]), moment_and_place(F.col("t").cast("timestamp_ntz"), F.col("place")))
+            found.append([tuple(r) for r in rows.select(key, packed_key(key)).collect()])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    keys, packed = zip(*found[0])
+    assert None not in keys and len(set(keys)) == len(set(map(bytes, packed))) == len(times) * len(places)
+    assert found[0] == found[1]
+    assert keys[0] == f"Y20230101{1672920000:08x}0000" and len(packed[0]) == 16
+
+    trips = spark.range(0, 50_000, 1, 1).select(
+        F.lit(WEEKS[0]).alias("slice_start"),
+        F.expr("timestamp_ntz'2023-01-01 00:00:00' + make_dt_interval(0, 0, 0, id * 5)").alias(YELLOW.pickup_ts),
+        (F.hash("id") % 130 + 135).alias(YELLOW.pickup_loc),
+    )
+    Lake(spark, str(tmp_path)).write(trips.select(computed_event_key(YELLOW, PICKUP).alias("PickUpID")), "silver", "keys")
+    stored = glob.glob(os.path.join(str(tmp_path), "silver", "keys", "*.parquet"))
+    assert sum(map(os.path.getsize, stored)) < 50_000 * 8
+
+
 def test_integrity_counts_without_joining_keys(spark):
     def keys(name: str, *values):
         return spark.createDataFrame([(v,) for v in values], f"{name} string")
