@@ -115,47 +115,47 @@ INTEGRITY_CHECKS = [
 ]
 
 
-def _keys_long(df: DataFrame, keys: list[str]) -> DataFrame:
-    """(key_column, k) rows: every key of every row of `df`, one row per key column."""
-    return df.select(*[F.col(c) for c in keys]).unpivot([], keys, "key_column", "k")
+def _keys_long(df: DataFrame, fact: str | None = None) -> DataFrame:
+    """(number, k) rows: every key of every row of `df`, with the number of its check in INTEGRITY_CHECKS.
+
+    Dimension keys belong to the fact of their fleet family: for-hire keys (letter F) to fhv_info, the others to info.
+    """
+    numbers = {check: F.lit(i).cast("tinyint") for i, check in enumerate(INTEGRITY_CHECKS)}
+    pairs = []
+    for key in ("PickUpID", "DropOffID", "PaymentID"):
+        if key in df.columns:
+            of_info, of_fhv = numbers["info", key], numbers.get(("fhv_info", key), F.lit(None).cast("tinyint"))
+            family = F.when(F.col(key).startswith("F"), of_fhv).otherwise(of_info)
+            number = family if fact is None else numbers[fact, key]
+            pairs.append(F.struct(number.alias("number"), F.col(key).alias("k")))
+    return df.select(F.inline(F.array(*pairs)))
 
 
 def integrity_over(star: Star) -> DataFrame:
     """NULL keys, unresolved keys and unused dimension keys per fact and key column.
 
     All five checks run in one plan: each fact and each dimension is read once,
-    its keys unpivoted into (key column, key) rows, and one aggregation per
-    (fact, key column, key) counts the fact rows and says whether a dimension
-    holds the key; nothing is joined or sorted, and keys are shuffled packed. A
-    dimension key belongs to the fact of its fleet family: for-hire keys (letter
-    F) to fhv_info, the others to info.
+    its keys turned into (check, key) rows, and one aggregation per check and
+    key counts the fact rows and says whether a dimension holds the key;
+    nothing is joined or sorted, and keys are shuffled packed, with the number
+    of their check instead of its names.
     """
-    facts = (
-        _keys_long(star.info, ["PickUpID", "DropOffID", "PaymentID"])
-        .withColumn("fact", F.lit("info"))
-        .unionByName(_keys_long(star.fhv_info, ["PickUpID", "DropOffID"]).withColumn("fact", F.lit("fhv_info")))
-        .withColumns({"n": F.lit(1), "in_dim": F.lit(False)})
-    )
-    dims = (
-        _keys_long(star.pickup, ["PickUpID"])
-        .unionByName(_keys_long(star.dropoff, ["DropOffID"]))
-        .unionByName(_keys_long(star.payment, ["PaymentID"]))
-        .where(F.col("k").isNotNull())
-        .withColumn("fact", F.when(F.col("k").startswith("F"), F.lit("fhv_info")).otherwise(F.lit("info")))
-        .withColumns({"n": F.lit(0), "in_dim": F.lit(True)})
-    )
+    facts = _keys_long(star.info, "info").unionByName(_keys_long(star.fhv_info, "fhv_info"))
+    dims = _keys_long(star.pickup).unionByName(_keys_long(star.dropoff)).unionByName(_keys_long(star.payment))
     both = (
-        facts.unionByName(dims)
-        .groupBy("fact", "key_column", packed_key(F.col("k")).alias("k"))
+        facts.withColumns({"n": F.lit(1), "in_dim": F.lit(False)})
+        .unionByName(dims.where(F.col("k").isNotNull()).withColumns({"n": F.lit(0), "in_dim": F.lit(True)}))
+        .groupBy("number", packed_key(F.col("k")).alias("k"))
         .agg(F.sum("n").alias("n"), F.max("in_dim").alias("in_dim"))
     )
-    checked = both.groupBy("fact", "key_column").agg(
+    checked = both.groupBy("number").agg(
         F.sum(F.when(F.col("k").isNull(), F.col("n"))).alias("null_keys"),
         F.sum(F.when(F.col("k").isNotNull() & ~F.col("in_dim"), F.col("n"))).alias("orphan_keys"),
         F.count_if((F.col("n") == 0) & F.col("in_dim")).alias("unused_dim_rows"),
     )
-    spec = star.info.sparkSession.createDataFrame(INTEGRITY_CHECKS, "fact string, key_column string")
-    return spec.join(checked, ["fact", "key_column"], "left").select(
+    checks = [(i, *check) for i, check in enumerate(INTEGRITY_CHECKS)]
+    spec = star.info.sparkSession.createDataFrame(checks, "number tinyint, fact string, key_column string")
+    return spec.join(checked, "number", "left").select(
         "fact",
         "key_column",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("null_keys", "orphan_keys", "unused_dim_rows")],
