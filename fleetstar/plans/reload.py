@@ -13,7 +13,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstar.functions.calendar import WeekCalendar
+from fleetstar.functions.calendar import WeekCalendar, in_dates
+from fleetstar.functions.keys import row_digest
 from fleetstar.operators.slicing import SLICE, slice_rows, sliced_trips
 from fleetstar.operators.zones import Zones
 from fleetstar.plans.merge import WEEKLY_FLEETS, GoldStore, gold_of_week, table_sizes
@@ -33,7 +34,8 @@ from fleetstar.sources.tables import Sources
 from fleetstar.sources.validation import require_valid_sources
 
 
-CHANGES = "slice_start date, stored_rows bigint, source_rows bigint, added_rows bigint, removed_rows bigint"
+DAY = "_day"
+COUNTS = "stored_rows bigint, source_rows bigint, added_rows bigint, removed_rows bigint"
 
 
 def reload_layers(
@@ -88,43 +90,47 @@ def reload_week(
     return spark.createDataFrame(named, "layer string, table_name string, row_count bigint")
 
 
-def week_digests(trips: DataFrame) -> dict[dt.date, tuple]:
-    """Rows of each week and a sum over their contents, which no order or split of the rows changes.
+def week_digests(trips: DataFrame, part: str = SLICE) -> dict[dt.date, tuple]:
+    """Rows of each week, or each value of `part`, and a sum over their contents, which no order or split of the rows changes.
 
     Each task adds up its own rows, so nothing but one line per week and task is shuffled.
     """
-    columns = [c for c in trips.columns if c != SLICE]
+    columns = [c for c in trips.columns if c not in (SLICE, part)]
     # A hash of all columns skips NULLs; which ones are NULL is hashed beside them.
     content = F.xxhash64(F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns]), *columns)
     total = F.sum(content.cast("decimal(20,0)"))
-    return {r[0]: tuple(r[1:]) for r in trips.groupBy(SLICE).agg(F.count("*"), total).collect()}
+    return {r[0]: tuple(r[1:]) for r in trips.groupBy(part).agg(F.count("*"), total).collect()}
 
 
 def week_changes(lake: Lake, sources: Sources, fleet: Fleet, calendar: WeekCalendar = CALENDAR) -> DataFrame:
     """slice_start, stored_rows, source_rows, added_rows, removed_rows of every week with trips on either side.
 
-    Rows are matched by all their columns, NULL equal to NULL, each copy of a repeated row with one of its own.
-    Only weeks whose digests differ are compared row by row.
+    Rows are matched by all their columns, NULL equal to NULL, each copy of a repeated row with one of its own. Only
+    days that both sides have and whose digests differ are compared row by row, each row by 128 bits that stand for it.
     """
-    columns = [SLICE, *SOURCE_SCHEMAS[fleet.table].fieldNames()]
-    landed = lake.read_sliced("bronze", fleet.table, SOURCE_SCHEMAS[fleet.table]).select(*columns)
-    current = sliced_trips(sources[fleet.table], fleet, calendar).select(*columns)
-    old, new = week_digests(landed), week_digests(current)
-    differ = F.col(SLICE).isin([s for s in {*old, *new} if old.get(s) != new.get(s)])
-    same = [(s, rows[0], rows[0], 0, 0) for s, rows in old.items() if new.get(s) == rows]
-    unchanged = lake.spark.createDataFrame(same, CHANGES)
-    landed, current = landed.where(differ), current.where(differ)
-    both = landed.withColumns({"_old": F.lit(1), "_new": F.lit(0)}).unionByName(
-        current.withColumns({"_old": F.lit(0), "_new": F.lit(1)})
-    )
-    rows = both.groupBy(*columns).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
-    changed = rows.groupBy(SLICE).agg(
-        F.sum("_old").alias("stored_rows"),
-        F.sum("_new").alias("source_rows"),
-        F.sum(F.greatest(F.col("_new") - F.col("_old"), F.lit(0))).alias("added_rows"),
-        F.sum(F.greatest(F.col("_old") - F.col("_new"), F.lit(0))).alias("removed_rows"),
-    )
-    return changed.unionByName(unchanged)
+    columns = SOURCE_SCHEMAS[fleet.table].fieldNames()
+    ts = F.col(fleet.pickup_ts)
+    landed = lake.read_sliced("bronze", fleet.table, SOURCE_SCHEMAS[fleet.table])
+    current = sliced_trips(sources[fleet.table], fleet, calendar)
+    landed, current = (df.select(F.to_date(ts).alias(DAY), *columns) for df in (landed, current))
+    old, new = week_digests(landed, DAY), week_digests(current, DAY)
+    differ, known = F.lit(False), []
+    for day in {*old, *new}:
+        stored, found = old.get(day, (0,))[0], new.get(day, (0,))[0]
+        if stored and found and old[day] != new[day]:
+            differ |= in_dates(ts, day, day)
+            known.append((day, stored, found, 0, 0))
+        else:
+            known.append((day, stored, found, max(found - stored, 0), max(stored - found, 0)))
+    low, high = row_digest([F.col(c) for c in columns])
+    sides = [df.where(differ).select(DAY, low.alias("_low"), high.alias("_high"), F.lit(n).alias("_more")) for df, n in ((landed, -1), (current, 1))]
+    more = F.col("_more")
+    unmatched = sides[0].unionByName(sides[1]).groupBy(DAY, "_low", "_high").agg(F.sum(more).alias("_more")).where(more != 0)
+    none = F.lit(0).cast("bigint")
+    changed = unmatched.select(DAY, none, none, F.greatest(more, none), F.greatest(-more, none))
+    days = lake.spark.createDataFrame(known, f"{DAY} date, {COUNTS}").union(changed)
+    counts = [part.split()[0] for part in COUNTS.split(", ")]
+    return days.groupBy(calendar.slice_start(DAY).alias(SLICE)).agg(*[F.sum(c).alias(c) for c in counts])
 
 
 def catch_up(lake: Lake, sources: Sources, calendar: WeekCalendar = CALENDAR) -> DataFrame:
@@ -144,6 +150,5 @@ def catch_up(lake: Lake, sources: Sources, calendar: WeekCalendar = CALENDAR) ->
         reload_layers(lake, sources, start, calendar, fleets)
     return lake.spark.createDataFrame(
         rows,
-        "fleet string, slice_start date, stored_rows bigint, source_rows bigint, added_rows bigint,"
-        " removed_rows bigint, reloaded boolean",
+        f"fleet string, slice_start date, {COUNTS}, reloaded boolean",
     )

@@ -8,11 +8,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from fleetstar.operators.slicing import sliced_trips
 from fleetstar.plans.layers import star_schema_month
 from fleetstar.plans.merge import GoldStore, merge_week
-from fleetstar.plans.reload import catch_up, reload_layers, reload_week, week_digests
-from fleetstar.plans.star import GOLD_TABLES, run_lake, run_month
+from fleetstar.plans.reload import catch_up, reload_layers, reload_week, week_changes, week_digests
+from fleetstar.plans.star import CALENDAR, GOLD_TABLES, run_lake, run_month
+from fleetstar.schemas import YELLOW
 from fleetstar.session import new_run_folder
+from fleetstar.sources.lake import Lake
 from fleetstar.sources.tables import Sources
 
 WEEK = "2023-01-08"
@@ -100,3 +103,23 @@ def test_week_digests_tell_contents_apart(spark):
     assert base == digest(("y", "z"), ("x", None), parts=2)
     for other in ([("x", None)], [(None, "x"), ("y", "z")], [("x", ""), ("y", "z")], [("x", None), ("y", "z"), ("y", "z")]):
         assert digest(*other) != base
+
+
+def test_changes_are_counted_without_shuffling_whole_trips(spark, sf001, tmp_path):
+    """Made-up deliveries: a day that came late, one that was withdrawn, one with a corrected tip, and trips stored twice."""
+    trip = Sources.parquet(spark, sf001)["yellow_record"].where("tip_amount > 0").limit(1).checkpoint()
+
+    def trips(*days: tuple[int, float | None]):
+        rows = spark.createDataFrame(days, "_d int, _tip double").crossJoin(trip)
+        moved = F.expr("make_timestamp_ntz(2023, 1, _d, 8, 0, 0)")
+        return rows.withColumns({"tpep_pickup_datetime": moved, "tip_amount": F.col("_tip")}).select(*trip.columns)
+
+    lake = Lake(spark, str(tmp_path))
+    landed = sliced_trips(trips((2, 1.0), (2, 1.0), (3, None), (4, 1.0), (9, 1.0)), YELLOW, CALENDAR)
+    lake.write_slice_by_slice(landed, "bronze", "yellow_record", CALENDAR)
+    current = trips((2, 1.0), (3, 2.0), (3, None), (3, None), (9, 1.0), (17, 1.0), (17, 1.0))
+    changes = week_changes(lake, Sources({"yellow_record": current}), YELLOW)
+    first, second, third = CALENDAR.starts()[:3]
+    assert sorted(map(tuple, changes.collect())) == [(first, 4, 4, 2, 2), (second, 1, 1, 0, 0), (third, 0, 2, 2, 0)]
+    shuffles = [line for line in changes._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hash" in line]
+    assert shuffles and not any("total_amount" in line for line in shuffles)
