@@ -42,8 +42,7 @@ def _written(lake: Lake, df: DataFrame, layer: str, name: str, sliced: bool) ->
     schema = df.schema
     report = LayerReport(schemas={name: schema})
     if sliced:
-        write = lake.write_sliced if layer == "bronze" else lake.write_slice_by_slice
-        report.slices[name] = write(df, layer, name, CALENDAR)
+        report.slices[name] = lake.write_slice_by_slice(df, layer, name, CALENDAR)
         body = type(schema)([f for f in schema.fields if f.name != SLICE])
         return lake.read_sliced(layer, name, body).select(*schema.fieldNames()), report
     report.rows[name] = lake.write(df, layer, name)

@@ -53,7 +53,7 @@ class GoldStore:
 
     def write_all(self, star: Star) -> dict[str, int]:
         """Replace all five tables with a star built with `keep_slice=True`; returns rows written."""
-        report = write_gold(star, self.lake)
+        report = write_gold(star, self.lake, self.calendar)
         self.schemas = report.schemas
         return report.rows
 

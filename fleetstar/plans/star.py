@@ -150,7 +150,7 @@ def land_bronze(sources: Sources, lake: Lake, calendar: WeekCalendar = CALENDAR)
     jobs: dict[str, Callable[[], object]] = {}
     for fleet in (YELLOW, FHV):
         df = sliced_trips(sources[fleet.table], fleet, calendar)
-        jobs[fleet.table] = partial(lake.write_sliced, df, "bronze", fleet.table, calendar)
+        jobs[fleet.table] = partial(lake.write_slice_by_slice, df, "bronze", fleet.table, calendar)
     for table in ("green_record", "long_lat"):
         jobs[table] = partial(lake.write, sources[table], "bronze", table)
     for table, result in run_concurrently(jobs).items():
@@ -212,13 +212,14 @@ def read_silver(lake: Lake, report: LayerReport) -> dict[str, DataFrame]:
     return out
 
 
-def write_gold(star: Star, lake: Lake) -> LayerReport:
+def write_gold(star: Star, lake: Lake, calendar: WeekCalendar = CALENDAR) -> LayerReport:
     """Replace the gold tables with a star built with `keep_slice`: one folder per week, one for green rows."""
     report = LayerReport()
     tables = star.tables()
-    report.rows = run_concurrently(
-        {name: partial(lake.write_partitioned, df, "gold", name, SLICE) for name, df in tables.items()}
+    written = run_concurrently(
+        {name: partial(lake.write_slice_by_slice, df, "gold", name, calendar, unsliced=True) for name, df in tables.items()}
     )
+    report.rows = {name: sum(rows.values()) for name, rows in written.items()}
     report.schemas = {name: df.select(*GOLD_COLUMNS[name]).schema for name, df in tables.items()}
     return report
 
@@ -247,7 +248,7 @@ def run_month(
     landed = read_bronze(lake)
     silver = write_silver(landed, lake, calendar=calendar)
     star = build_gold(read_silver(lake, silver), Zones(landed["long_lat"]), keep_slice=True)
-    gold = write_gold(star, lake)
+    gold = write_gold(star, lake, calendar)
     return MonthRun(lake, bronze, silver, gold, read_gold(lake, gold))
 
 

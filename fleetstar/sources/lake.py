@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 from fleetstar.functions.calendar import WeekCalendar, as_date, date_lit
 
 SLICE = "slice_start"
+# What Spark calls the folder of rows without a value.
+NO_SLICE = "__HIVE_DEFAULT_PARTITION__"
 
 # Event keys are nearly unique, so a Parquet dictionary never pays off;
 # encoding them plainly saves the writer the attempt. Payment keys repeat, if their dictionary has the room.
@@ -70,35 +72,23 @@ class Lake:
         compact_writer(df.observe(obs, F.count(F.lit(1)).alias("rows"))).mode("overwrite").parquet(self.path(layer, table))
         return int(obs.get["rows"])
 
-    def write_sliced(self, df: DataFrame, layer: str, table: str, calendar: WeekCalendar) -> dict[dt.date, int]:
+    def write_slice_by_slice(
+        self, df: DataFrame, layer: str, table: str, calendar: WeekCalendar, unsliced: bool = False
+    ) -> dict[dt.date | None, int]:
         """Replace a whole sliced table, one folder per slice; returns rows written per slice.
 
-        Rows whose `slice_start` is NULL or not a slice of the calendar must
-        have been filtered out by the caller.
-        """
-        starts = calendar.starts()
-        counts = [F.count_if(F.col(SLICE) == date_lit(s)).alias(s.isoformat()) for s in starts]
-        obs = Observation(f"{layer}.{table}")
-        compact_writer(df.observe(obs, *counts)).mode("overwrite").partitionBy(SLICE).parquet(self.path(layer, table))
-        got = obs.get
-        return {s: int(got[s.isoformat()]) for s in starts}
-
-    def write_slice_by_slice(self, df: DataFrame, layer: str, table: str, calendar: WeekCalendar) -> dict[dt.date, int]:
-        """`write_sliced` for wide rows or rows spread over all tasks: each slice is written on its own.
+        With `unsliced`, rows whose `slice_start` is NULL get a folder of their own and are counted under None. Other
+        rows outside the calendar are left out.
 
-        No task has to sort its rows by slice or hold a file for each, and nothing is shuffled to gather a slice. `df` is
-        read once per slice; where its source is stored by slice, only that slice's part.
+        Each slice is written on its own: no task has to sort its rows by slice, which takes memory and spills once the
+        table is large, and nothing is shuffled to gather a slice. `df` is read once per slice; where its source is stored
+        by slice, only that slice's part.
         """
         compact_writer(df.limit(0)).mode("overwrite").partitionBy(SLICE).parquet(self.path(layer, table))
-        return {s: self._write_slice(df.where(F.col(SLICE) == date_lit(s)), layer, table, s) for s in calendar.starts()}
-
-    def write_partitioned(self, df: DataFrame, layer: str, table: str, column: str) -> int:
-        """Replace a whole table stored with one folder per value of `column` (NULL in a folder of its own)."""
-        obs = Observation(f"{layer}.{table}")
-        compact_writer(df.observe(obs, F.count(F.lit(1)).alias("rows"))).mode("overwrite").partitionBy(column).parquet(
-            self.path(layer, table)
-        )
-        return int(obs.get["rows"])
+        rows = {s: df.where(F.col(SLICE) == date_lit(s)) for s in calendar.starts()}
+        if unsliced:
+            rows[None] = df.where(F.col(SLICE).isNull())
+        return {s: self._write_slice(part, layer, table, s) for s, part in rows.items()}
 
     def replace_slice(self, df: DataFrame, layer: str, table: str, start: dt.date | str) -> int:
         """Replace one slice's folder with `df` (with or without its slice column).
@@ -113,10 +103,10 @@ class Lake:
             raise ValueError(f"{self.path(layer, table)} is not stored by slice; write the whole table again")
         return self._write_slice(df, layer, table, start)
 
-    def _write_slice(self, df: DataFrame, layer: str, table: str, start: dt.date) -> int:
+    def _write_slice(self, df: DataFrame, layer: str, table: str, start: dt.date | None) -> int:
         body = df.drop(SLICE) if SLICE in df.columns else df
         obs = Observation(f"{layer}.{table}.{start}")
-        folder = os.path.join(self.path(layer, table), f"{SLICE}={start.isoformat()}")
+        folder = os.path.join(self.path(layer, table), f"{SLICE}={start.isoformat() if start else NO_SLICE}")
         compact_writer(body.observe(obs, F.count(F.lit(1)).alias("rows"))).mode("overwrite").parquet(folder)
         return int(obs.get["rows"])
 

@@ -8,6 +8,7 @@ import os
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrameWriter
 
 from fleetstar.functions.keys import moment_and_place, packed_key, scoped_key
 from fleetstar.operators.dimensions import PICKUP
@@ -15,9 +16,10 @@ from fleetstar.operators.facts import computed_event_key
 from fleetstar.operators.profiling import duplicate_summary
 from fleetstar.plans.quality import integrity_over
 from fleetstar.operators.gold import Star
-from fleetstar.plans.star import CALENDAR
+from fleetstar.plans.star import CALENDAR, run_month
 from fleetstar.schemas import YELLOW
 from fleetstar.sources.lake import Lake
+from fleetstar.sources.tables import Sources
 
 WEEKS = CALENDAR.starts()
 
@@ -44,6 +46,30 @@ def test_slices_are_written_one_by_one_and_small(spark, tmp_path):
     assert sum(map(os.path.getsize, files)) < 3000 * 45
 
 
+def test_rows_without_a_slice_are_stored_beside_the_slices(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    start = F.when(F.col("id") % 3 > 0, F.lit(WEEKS[1]))
+    rows = spark.range(9).select("id", start.alias("slice_start"))
+    assert lake.write_slice_by_slice(rows, "gold", "t", CALENDAR, unsliced=True) == {w: 6 * (w == WEEKS[1]) for w in WEEKS} | {None: 3}
+    stored = spark.read.parquet(lake.path("gold", "t"))
+    assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
+
+
+def test_no_layer_is_sorted_to_be_stored_by_slice(spark, tmp_path, sf001, monkeypatch):
+    """Only an empty table is ever written with a partition column, for which Spark sorts all rows."""
+    split = []
+
+    def partition_by(writer, *columns):
+        split.append(writer._df.count())
+        return plain(writer, *columns)
+
+    plain = DataFrameWriter.partitionBy
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", partition_by)
+    run = run_month(spark, Sources.parquet(spark, sf001), Lake(spark, str(tmp_path)))
+    assert split and not any(split)
+    assert run.gold.rows == {name: df.count() for name, df in run.star.tables().items()}
+
+
 def test_packed_keys_are_equal_only_for_equal_keys(spark):
     digest = "0123456789abcdef" * 2
     keys = ["Y20230101" + digest, "Y20230108" + digest, "G" + digest, "F20230101" + digest[::-1], digest, "Y" + digest.upper(), "", "x", None]
