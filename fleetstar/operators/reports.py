@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetstar.functions.calendar import in_dates
+from fleetstar.functions.keys import packed_key
 from fleetstar.functions.numeric import min_max_scale, round_half_up, rounding_constants
 from fleetstar.operators.cleaning import require
 from fleetstar.operators.dimensions import SIDES, payment_columns
@@ -53,15 +54,18 @@ def event_detail(
     The event join is inner, so a fact with a NULL key is out; charges come
     from the payment row with equal key, NULL when there is none. A zone held
     twice in the zone table gives two rows. For-hire trips never appear.
+    Keys are packed for the joins, which shuffle and sort them with every trip.
     """
     s = SIDES[side]
+    event, paid = packed_key(F.col(s.key)).alias("_event"), packed_key(F.col("PaymentID")).alias("_paid")
+    place = [s.ts_out, s.loc_out, "longitude", "latitude"]
+    kept = [s.key] if keep_key else []
     events = star.pickup if side == "pickup" else star.dropoff
-    events = events.where(in_dates(F.col(s.ts_out), start, end))
-    facts = star.info.select(s.key, "PaymentID", *TRIP_MEASURES)
-    payments = star.payment.select("PaymentID", *CHARGES)
-    joined = left_join_nonnull(facts.join(events, s.key, "inner"), payments, "PaymentID")
-    cols = [s.ts_out, s.loc_out, "longitude", "latitude", *CHARGES, *TRIP_MEASURES]
-    return joined.select(*cols, *([s.key] if keep_key else []))
+    events = events.where(in_dates(F.col(s.ts_out), start, end)).select(event, *place, *kept)
+    facts = star.info.select(event, paid, *TRIP_MEASURES)
+    payments = star.payment.select(paid, *CHARGES)
+    joined = left_join_nonnull(facts.join(events, "_event", "inner"), payments, "_paid")
+    return joined.select(*place, *CHARGES, *TRIP_MEASURES, *kept)
 
 
 def trip_detail(

@@ -14,9 +14,10 @@ from fleetstar.functions.keys import moment_and_place, packed_key, scoped_key
 from fleetstar.operators.dimensions import PICKUP
 from fleetstar.operators.facts import computed_event_key
 from fleetstar.operators.profiling import duplicate_summary
+from fleetstar.operators.reports import event_detail
 from fleetstar.plans.quality import integrity_over
 from fleetstar.operators.gold import Star
-from fleetstar.plans.star import CALENDAR, run_month
+from fleetstar.plans.star import CALENDAR, build_star, run_month
 from fleetstar.schemas import YELLOW
 from fleetstar.sources.lake import Lake
 from fleetstar.sources.tables import Sources
@@ -70,6 +71,13 @@ def test_no_layer_is_sorted_to_be_stored_by_slice(spark, tmp_path, sf001, monkey
     assert run.gold.rows == {name: df.count() for name, df in run.star.tables().items()}
 
 
+def test_the_report_joins_packed_keys(spark, sf001):
+    detail = event_detail(build_star(Sources.parquet(spark, sf001)), "pickup", "2023-01-01", "2023-01-10")
+    joins = [line for line in plan(detail).splitlines() if "Join" in line]
+    assert any("_event" in line for line in joins) and any("_paid" in line for line in joins)
+    assert not any("PickUpID" in line or "PaymentID" in line for line in joins)
+
+
 def test_packed_keys_are_equal_only_for_equal_keys(spark):
     digest = "0123456789abcdef" * 2
     keys = ["Y20230101" + digest, "Y20230108" + digest, "G" + digest, "F20230101" + digest[::-1], digest, "Y" + digest.upper(), "", "x", None]
