@@ -233,6 +233,23 @@ def test_quick_ids_equal_those_of_the_library():
         assert np.frombuffer(ids, "<u2").tolist() == [*made.tokenizer.encode(word, add_special_tokens=False).ids, 1], word
 
 
+@needs_tokenizers
+def test_repeated_words_are_encoded_once():
+    with open(os.path.join(TOKENIZERS, "word_bpe_49k.json"), encoding="utf-8") as file:
+        made = packing.WordTokenizer(file.read(), 1)
+    seen, ranks = [], made.ranks
+
+    class Recorder:
+        def encode_to_numpy(self, text, **options):
+            seen.append(text)
+            return ranks.encode_to_numpy(text, **options)
+
+    made.ranks = Recorder()
+    first, second = made.encode([b"salt and pepper " * 5000, b"pepper\n\nand salt"])
+    assert len(first) == 2 * (3 * 5000 + 1) and first[:6] == second[4:6] + second[2:4] + second[:2]
+    assert len(seen) == 1 and seen[0].count("pepper") == 1
+
+
 def test_language_scores(docs, texts):
     rows = docs.where("doc_id <> 24")
     found = by_id(ngram_model.score_texts(docs, rows))
