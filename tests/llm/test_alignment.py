@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -100,3 +101,16 @@ def test_long_white_space():
     a, b = pair.encode(text)
     assert pair.sizes_a[a].sum() == pair.sizes_b[b].sum() == len(text) + 1
     assert a.tolist()[-3:] == Tokenizer.from_file(FILES[0]).encode("\n\n\n\n b").ids[-3:]
+
+
+def test_texts_encoded_together_equal_single_ones():
+    with open(FILES[0], encoding="utf-8") as first, open(FILES[1], "rb") as second:
+        pair = alignment.TokenizerPair(first.read(), second.read())
+    assert not pair.odd.search("Plain letters, 12 naïve façades\n")
+    letters, chosen = "abet rin'  \n\n\t.|~-<>\x1c\x85\xa0\x00½ßé漢éΣ▁\u3000😀", random.Random(5)
+    # Made up of letters that are easily cut at the wrong place.
+    texts = ["".join(chosen.choices(letters[: chosen.choice([10, 20, 99])], k=chosen.randrange(60))) for _ in range(3000)]
+    texts += ["a | ~ b", "a | ", "| ~", "", " ", "word " * 300]
+    together = zip(*pair.encode_all([t.encode() for t in texts]))
+    for text, sides in zip(texts, together):
+        assert sides == tuple(ids.astype("<u4").tobytes() for ids in pair.encode(text)), text
